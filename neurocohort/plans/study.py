@@ -85,10 +85,23 @@ class CohortBuild:
     several tables reads the numbered admissions only once.
     """
 
-    def __init__(self, reg: Registry, config: StudyConfig | None = None, pin_ids: bool = True):
+    def __init__(
+        self,
+        reg: Registry,
+        config: StudyConfig | None = None,
+        pin_ids: bool = True,
+        admissions: DataFrame | None = None,
+    ):
+        """``admissions``: eligible admissions that already carry a ``HADM_ID``.
+
+        When given, ids are not recomputed and ties between candidate
+        admissions are broken by the admission order itself, so the choice
+        does not depend on how the ids were assigned.
+        """
         self.reg = reg
         self.config = config or StudyConfig()
         self.pin_ids = pin_ids
+        self._given_admissions = admissions
 
     # Admissions -----------------------------------------------------------
     @cached_property
@@ -99,6 +112,8 @@ class CohortBuild:
     @cached_property
     def admissions(self) -> DataFrame:
         c = self.config
+        if self._given_admissions is not None:
+            return self._given_admissions
         return selection.admission_ids(
             self.eligible, list(c.tertiary_centres), c.num_partitions, pin=self.pin_ids
         )
@@ -148,7 +163,13 @@ class CohortBuild:
 
     def top_links(self, ranking: str | None = None) -> DataFrame:
         """The chosen admission of each linked stay, with the carried admission columns."""
-        return linkage.top_link(self.candidate_links, ranking or self.config.ranking)
+        ranking = ranking or self.config.ranking
+        if self._given_admissions is None:
+            return linkage.top_link(self.candidate_links, ranking)
+        tertiary = selection.tertiary_flag(F.col("SJUKHUS"), list(self.config.tertiary_centres))
+        keyed = self.candidate_links.withColumn("_nc_tertiary", tertiary)
+        tie = ("UTDATUM", "_nc_tertiary", "SJUKHUS", "MVO", "Diagnos", "Op", "ALDER", "Kon", "HADM_ID")
+        return linkage.top_link(keyed, ranking, tie).drop("_nc_tertiary")
 
     # Cohort rows ----------------------------------------------------------
     def _assemble(self, chosen: DataFrame) -> DataFrame:
