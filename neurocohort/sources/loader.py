@@ -77,6 +77,8 @@ def load_counts(spark: SparkSession, location: str, out: str) -> DataFrame:
     ]
     for name in TABLE_NAMES:
         table = F.lit(name).alias("table_name")
+        # A zero row per table, so an empty table still gets its line.
+        parts.append(spark.range(1).select(table, zero.alias("rows_in"), zero.alias("rows_kept"), zero.alias("rows_quarantined")))
         parts.append(read_table(spark, location, name).select(
             table, F.lit(1).cast("long").alias("rows_in"), zero.alias("rows_kept"), zero.alias("rows_quarantined")
         ))
