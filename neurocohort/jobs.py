@@ -304,6 +304,11 @@ def cohort_summary(spark: SparkSession, location: str) -> DataFrame:
     return build(spark, location).cohort_summary()
 
 
+def cohort_summary_priority_first(spark: SparkSession, location: str) -> DataFrame:
+    """The cohort with each stay's admission chosen by diagnosis priority before admission day."""
+    return build(spark, location, StudyConfig(ranking=linkage.PRIORITY_FIRST)).cohort_summary()
+
+
 def tbi_30day_mortality(spark: SparkSession, location: str) -> DataFrame:
     return reports.tbi_30day_mortality(build(spark, location))
 

@@ -13,8 +13,12 @@ each group) with a range-partitioned sort instead:
    turned into running offsets. Its size is bounded by the number of
    partitions (or by partitions plus groups), never by the row count.
 
-The partition count is explicit, so adaptive execution does not coalesce the
-range exchange and every consumer sees the same layout.
+The per-partition counts and the positions must come from the same layout.
+Two separate range exchanges would each sample their own bounds, so the
+positioned rows are written once to the checkpoint folder and both read that
+copy. This also cuts the lineage: a lost executor re-reads the stored rows
+instead of re-sampling. The partition count is explicit, so adaptive
+execution does not coalesce the range exchange.
 """
 
 from __future__ import annotations
@@ -54,14 +58,14 @@ def number_rows(
     order: Sequence[Column],
     name: str,
     num_partitions: int | None = None,
-    pin_layout: bool = False,
+    pin_layout: bool = True,
 ) -> DataFrame:
     """Add ``name``: 1..N with no gaps, in ascending ``order``.
 
     Rows that tie on every ordering column get consecutive numbers in an
     unspecified order, so ``order`` should cover every column that can differ.
-    With ``pin_layout`` the positioned rows are written to the checkpoint folder
-    first, so the ids are computed once and stay fixed for every later reader.
+    ``pin_layout`` writes the positioned rows to the checkpoint folder (see the
+    module notes); turn it off only where one exchange is known to be shared.
     """
     positioned = _positioned(df, order, _partition_count(df, num_partitions))
     if pin_layout:
@@ -85,6 +89,7 @@ def number_within(
     order: Sequence[Column],
     name: str,
     num_partitions: int | None = None,
+    pin_layout: bool = True,
 ) -> DataFrame:
     """Add ``name``: 1..n inside each group of ``keys``, in ascending ``order``.
 
@@ -95,6 +100,8 @@ def number_within(
     """
     sort_key = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     positioned = _positioned(df, sort_key, _partition_count(df, num_partitions))
+    if pin_layout:
+        positioned = materialize(positioned)
     blocks = positioned.groupBy(_PART, *keys).agg(
         F.min(_POS).alias("_nc_first"), F.count(F.lit(1)).alias("_nc_rows")
     )

@@ -252,8 +252,9 @@ def _stay_query(columns: str, first_hour: int = 10, null_reading: bool = False)
     return f"WITH {_SOFA},\nfeatures AS ({_stay_select(first_hour, null_reading)})\nSELECT VtfId_LopNr, {columns} FROM features"
 
 
-def _with(body: str) -> str:
-    return f"WITH {_ADMISSIONS},\n{_SOFA},\nfeatures AS ({_stay_select()}),\n{_COHORT_CTES}\n{body}"
+def _with(body: str, ranked: str = "ranked_time") -> str:
+    ctes = _COHORT_CTES.replace("FROM ranked_time k", f"FROM {ranked} k")
+    return f"WITH {_ADMISSIONS},\n{_SOFA},\nfeatures AS ({_stay_select()}),\n{ctes}\n{body}"
 
 
 _COHORT_CTES = f"""stay_rows AS (
@@ -366,6 +367,7 @@ GENERAL_SEVERITY_SQL = _stay_query(
 )
 LINKED_STAY_ROWS_SQL = _with("SELECT * FROM stay_rows")
 COHORT_SUMMARY_SQL = _with("SELECT * FROM cohort")
+COHORT_SUMMARY_PRIORITY_FIRST_SQL = _with("SELECT * FROM cohort", ranked="ranked_priority")
 TBI_30DAY_MORTALITY_SQL = _with(
     "SELECT LopNr, VtfId_LopNr, HADM_ID, par_adm_date, sir_adm_time, age, sex_female, d30, days_alive "
     "FROM cohort WHERE DX_GROUP = 'TBI'"

@@ -55,6 +55,7 @@ CASES = {
     "general_severity": ref.GENERAL_SEVERITY_SQL,
     "linked_stay_rows": ref.LINKED_STAY_ROWS_SQL,
     "cohort_summary": ref.COHORT_SUMMARY_SQL,
+    "cohort_summary_priority_first": ref.COHORT_SUMMARY_PRIORITY_FIRST_SQL,
     "tbi_30day_mortality": ref.TBI_30DAY_MORTALITY_SQL,
     "cohort_group_mortality": ref.COHORT_GROUP_MORTALITY_SQL,
     "cohort_table_one": ref.COHORT_TABLE_ONE_SQL,
