@@ -268,7 +268,7 @@ def ards_flag(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ards_flag_null_reading(spark: SparkSession, location: str) -> DataFrame:
-    return _stay(spark, location, "ards_flag", ards_reading=features.NULL_READING)
+    return _stay(spark, location, "ards_flag", ards_reading=features.NULL_WHEN_UNKNOWN)
 
 
 def respiratory_instability(spark: SparkSession, location: str) -> DataFrame:

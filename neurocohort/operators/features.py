@@ -68,8 +68,12 @@ CONSCIOUSNESS_LEVELS = (
 CONSCIOUSNESS_FALLBACK = "0"
 
 ARDS_PFI_LIMIT = 26.6
-REFERENCE_READING = "reference"
-NULL_READING = "null"
+# Readings of an unmeasured ARDS flag. The study's definition tests the ratio
+# itself as a truth value, so any measured non-zero ratio that is not a case
+# is NULL; the alternative is NULL exactly when the ratio or ventilator
+# status is unknown.
+RATIO_AS_TRUTH = "ratio_as_truth"
+NULL_WHEN_UNKNOWN = "null_when_unknown"
 
 
 def sofa_worst(sofa: DataFrame) -> DataFrame:
@@ -299,10 +303,10 @@ def _oxygenation(**_) -> list[Column]:
     ]
 
 
-def _ards(ards_reading: str = REFERENCE_READING, **_) -> list[Column]:
+def _ards(ards_reading: str = RATIO_AS_TRUTH, **_) -> list[Column]:
     pfi, vent = _pfi(), F.col("SAPS3_Ventilator")
     case = (pfi < ARDS_PFI_LIMIT) & (vent == F.lit(VENTILATED))
-    if ards_reading == NULL_READING:
+    if ards_reading == NULL_WHEN_UNKNOWN:
         unknown = pfi.isNull() | vent.isNull()
     else:
         # A measured ratio that is not zero counts as "unknown": non-cases become NULL.
@@ -397,7 +401,7 @@ def stay_features(reg: Registry, stays: DataFrame | None = None, **options) -> D
     """All 49 stay columns, for every stay of ``stays`` (default: every stay at every unit).
 
     ``options``: ``daytime=(first_hour, last_hour)`` for the discharge flags
-    and ``ards_reading`` (``'reference'`` or ``'null'``).
+    and ``ards_reading`` (``'ratio_as_truth'`` or ``'null_when_unknown'``).
     """
     return stay_variables(reg, list(FEATURE_GROUPS), stays, **options)
 

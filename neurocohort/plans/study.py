@@ -59,7 +59,7 @@ class StudyConfig:
     horizons: tuple[int, ...] = (7, 30, 90, 365)
     ranking: str = linkage.TIME_FIRST
     daytime: tuple[int, int] = (10, 16)
-    ards_reading: str = features.REFERENCE_READING
+    ards_reading: str = features.RATIO_AS_TRUTH
     num_partitions: int | None = None
 
     @property

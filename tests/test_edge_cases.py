@@ -184,7 +184,7 @@ OXYGENATION = [
 ]
 
 
-@pytest.mark.parametrize("reading,index", [(features.REFERENCE_READING, 4), (features.NULL_READING, 5)])
+@pytest.mark.parametrize("reading,index", [(features.RATIO_AS_TRUTH, 4), (features.NULL_WHEN_UNKNOWN, 5)])
 def test_oxygenation_and_ards(spark, reading, index):
     stays = [stay(i, i, DAY) for i in range(len(OXYGENATION))]
     saps = [saps_row(i, vent=v, pao2=p, fio2=f) for i, (p, f, v, *_r) in enumerate(OXYGENATION)]
