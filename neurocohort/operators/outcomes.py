@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neurocohort.functions.dates import days_between, parse_yyyymmdd
+from neurocohort.operators.skew import left_join_lookup
 
 
 def tertiary_center(hospital: Column, names: Mapping[str, str]) -> Column:
@@ -32,14 +33,25 @@ def death_dates(dors: DataFrame) -> DataFrame:
     return dors.select("LopNr", "DODSDAT", parse_yyyymmdd(F.col("DODSDAT")).alias("death_date"))
 
 
-def attach_deaths(admissions: DataFrame, dors: DataFrame, columns: Sequence[str]) -> DataFrame:
+def attach_deaths(
+    admissions: DataFrame, dors: DataFrame, columns: Sequence[str], heavy_rows: int | None = None
+) -> DataFrame:
     """Left-join each admission to its patient's death record.
 
     A patient's admissions all match the same death row; survivors get NULLs.
     A repeated death key would repeat admissions: nothing is de-duplicated.
-    Adaptive execution splits the admission side of a hot patient key.
+
+    With ``heavy_rows=None`` this is one shuffle join; adaptive execution
+    splits the partition of a hot patient key into several tasks at run time
+    (the death side of that key is copied to each). With a number, patients
+    holding at least that many admissions are split off explicitly and joined
+    by broadcast (see :mod:`neurocohort.operators.skew`), at the cost of
+    reading the admissions again.
     """
-    return admissions.join(dors.select("LopNr", *columns), "LopNr", "left")
+    deaths = dors.select("LopNr", *columns)
+    if heavy_rows is None:
+        return admissions.join(deaths, "LopNr", "left")
+    return left_join_lookup(admissions, deaths, "LopNr", heavy_rows)
 
 
 def days_alive(death_date: Column, admission_day: Column) -> Column:
@@ -61,10 +73,11 @@ def admission_outcomes(
     dors: DataFrame,
     tertiary_names: Mapping[str, str],
     horizons: Sequence[int],
+    heavy_rows: int | None = None,
 ) -> DataFrame:
     """One row of age, sex, tertiary centre and mortality per numbered admission."""
     deaths = death_dates(dors).select("LopNr", "death_date")
-    joined = attach_deaths(admissions, deaths, ["death_date"])
+    joined = attach_deaths(admissions, deaths, ["death_date"], heavy_rows)
     alive = days_alive(F.col("death_date"), F.col("INDATUM"))
     return joined.select(
         "HADM_ID",

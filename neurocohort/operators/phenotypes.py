@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from neurocohort.functions.codes import contains_any, starts_with_any
 from neurocohort.functions.dates import parse_yyyymmdd
+from neurocohort.operators.skew import left_join_lookup
 
 # Procedure codes of aneurysm repair (clipping and endovascular coiling).
 ANEURYSM_PROCEDURES = ("AAC00", "AAL00")
@@ -184,8 +185,17 @@ def death_evidence(dors: DataFrame, causes: Sequence[str] = ASAH_DEATH_CAUSES) -
     )
 
 
-def with_death_evidence(admissions: DataFrame, dors: DataFrame) -> DataFrame:
-    return admissions.join(death_evidence(dors), "LopNr", "left")
+def with_death_evidence(admissions: DataFrame, dors: DataFrame, heavy_rows: int | None = None) -> DataFrame:
+    """Admissions with the patient's qualifying death date (NULL when there is none).
+
+    The evidence table is small (one row per patient who died of a listed
+    cause), so adaptive execution normally broadcasts it; ``heavy_rows`` splits
+    hot patient keys off explicitly.
+    """
+    evidence = death_evidence(dors)
+    if heavy_rows is None:
+        return admissions.join(evidence, "LopNr", "left")
+    return left_join_lookup(admissions, evidence, "LopNr", heavy_rows)
 
 
 def rule_inputs(df: DataFrame) -> RuleInputs:
@@ -216,9 +226,11 @@ def needs_death(groups: Sequence[str], rules: Mapping[str, DiagnosisRule] = RULE
     return any(rules[g].needs_death for g in groups)
 
 
-def prepare(admissions: DataFrame, dors: DataFrame, groups: Sequence[str]) -> DataFrame:
+def prepare(
+    admissions: DataFrame, dors: DataFrame, groups: Sequence[str], heavy_rows: int | None = None
+) -> DataFrame:
     """Attach the death evidence when one of ``groups`` needs it."""
-    return with_death_evidence(admissions, dors) if needs_death(groups) else admissions
+    return with_death_evidence(admissions, dors, heavy_rows) if needs_death(groups) else admissions
 
 
 def classify(
@@ -226,9 +238,10 @@ def classify(
     dors: DataFrame,
     order: Sequence[str] = CLASSIFICATION_ORDER,
     rules: Mapping[str, DiagnosisRule] = RULES,
+    heavy_rows: int | None = None,
 ) -> DataFrame:
     """``admissions`` plus ``DX_GROUP`` (one row per admission)."""
-    prepared = prepare(admissions, dors, order)
+    prepared = prepare(admissions, dors, order, heavy_rows)
     return prepared.select(
         *admissions.columns, diagnosis_group(prepared, order, rules).alias("DX_GROUP")
     )

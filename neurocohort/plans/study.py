@@ -61,6 +61,9 @@ class StudyConfig:
     daytime: tuple[int, int] = (10, 16)
     ards_reading: str = features.RATIO_AS_TRUTH
     num_partitions: int | None = None
+    # Patients with at least this many admissions are joined to deaths by
+    # broadcast instead of relying on adaptive skew-join splitting.
+    heavy_rows: int | None = None
 
     @property
     def feature_options(self) -> dict:
@@ -125,11 +128,13 @@ class CohortBuild:
     @cached_property
     def classified(self) -> DataFrame:
         """Study-site admissions with ``DX_GROUP``."""
-        return phenotypes.classify(self.site_admissions, self.reg.dors)
+        return phenotypes.classify(self.site_admissions, self.reg.dors, heavy_rows=self.config.heavy_rows)
 
     def admission_outcomes(self) -> DataFrame:
         c = self.config
-        return outcomes.admission_outcomes(self.admissions, self.reg.dors, c.tertiary_centres, c.horizons)
+        return outcomes.admission_outcomes(
+            self.admissions, self.reg.dors, c.tertiary_centres, c.horizons, c.heavy_rows
+        )
 
     # Stays and links ------------------------------------------------------
     @cached_property
@@ -175,7 +180,8 @@ class CohortBuild:
     def _assemble(self, chosen: DataFrame) -> DataFrame:
         c = self.config
         deaths = outcomes.death_dates(self.reg.dors).select("LopNr", "death_date")
-        with_death = outcomes.attach_deaths(chosen, deaths, ["death_date"])
+        # One chosen row per stay or per patient: no patient key is heavy here.
+        with_death = outcomes.attach_deaths(chosen, deaths, ["death_date"], heavy_rows=None)
         alive = outcomes.days_alive(F.col("death_date"), F.col("INDATUM"))
         head = with_death.select(
             "LopNr", "VtfId_LopNr", "HADM_ID",

@@ -59,3 +59,13 @@ def test_stream_free_reports_are_consistent(spark, medium, cohort):
 def test_registry_load_counts_add_up(spark, medium):
     for r in jobs.registry_load(spark, medium).collect():
         assert r.rows_in == r.rows_kept + r.rows_quarantined
+
+
+def test_explicit_hot_key_split_gives_the_same_tables(spark, medium, cohort):
+    reg = read_registry(spark, medium)
+    default = CohortBuild(reg)
+    # At sf0.01 the placeholder patient holds a few thousand admissions: a threshold of 500 makes it heavy.
+    split = CohortBuild(reg, StudyConfig(heavy_rows=500))
+    assert rows(split.cohort_summary()) == rows(cohort)
+    assert rows(split.admission_outcomes()) == rows(default.admission_outcomes())
+    assert rows(split.classified) == rows(default.classified)

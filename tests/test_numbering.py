@@ -46,3 +46,13 @@ def test_first_per_group_is_the_window_top_row(skewed):
     ranked = skewed.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy("a", "b", "id")))
     want = ranked.where("r = 1").drop("r").select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_left_join_lookup_equals_a_plain_left_join(spark, skewed):
+    from neurocohort.operators.skew import left_join_lookup
+
+    lookup = spark.createDataFrame([(1, "hot"), (2, "cold"), (999, "unused")], "k long, label string")
+    want = skewed.join(lookup, "k", "left")
+    for threshold in (1, 50, 10**9):  # every key heavy, only the hot key heavy, no key heavy
+        got = left_join_lookup(skewed, lookup, "k", heavy_rows=threshold).select(*want.columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
