@@ -333,6 +333,22 @@ def afterhours_discharge_outcomes(spark: SparkSession, location: str) -> DataFra
     return reports.afterhours_discharge_outcomes(build(spark, location))
 
 
+def cohort_attrition(spark: SparkSession, location: str) -> DataFrame:
+    return reports.cohort_attrition(build(spark, location))
+
+
+def icu_readmissions(spark: SparkSession, location: str) -> DataFrame:
+    return reports.icu_readmissions(build(spark, location))
+
+
+def group_outcome_by_hospital_type(spark: SparkSession, location: str) -> DataFrame:
+    return reports.group_outcome_by_hospital_type(build(spark, location))
+
+
+def dx_group_mortality_by_year(spark: SparkSession, location: str) -> DataFrame:
+    return reports.dx_group_mortality_by_year(build(spark, location))
+
+
 def d30_mortality_model(spark: SparkSession, location: str) -> DataFrame:
     cohort = build(spark, location).cohort_summary()
     return model.logistic_model(cohort, "d30", ["SAPS_total_score", "age"])

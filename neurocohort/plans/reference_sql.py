@@ -414,3 +414,27 @@ ORPHAN_CHILD_ROWS_SQL = " UNION ALL ".join(
 FROM {t}"""
     for t in ("sir_saps3", "sir_sofa", "sir_atgarder", "sir_diagnoser", "sir_begransningar")
 )
+COHORT_ATTRITION_SQL = _with("""SELECT * FROM (VALUES (1, 'admissions'), (2, 'eligible_admissions'),
+        (3, 'study_site_admissions'), (4, 'classified_site_admissions'), (5, 'study_unit_stays'),
+        (6, 'linked_stays'), (7, 'stays_with_classified_link'), (8, 'cohort_patients')) AS s(step, stage)
+    JOIN (
+        SELECT 'admissions' AS stage, COUNT(*) AS rows FROM par
+        UNION ALL SELECT 'eligible_admissions', COUNT(*) FROM adm
+        UNION ALL SELECT 'study_site_admissions', COUNT(*) FROM site
+        UNION ALL SELECT 'classified_site_admissions', COUNT(*) FROM classified WHERE DX_GROUP != 'OTHER'
+        UNION ALL SELECT 'study_unit_stays', COUNT(*) FROM sir_basdata WHERE AvdNamn IN ('S-CIVA', 'S-NIVA')
+        UNION ALL SELECT 'linked_stays', COUNT(DISTINCT VtfId_LopNr) FROM links
+        UNION ALL SELECT 'stays_with_classified_link', COUNT(*) FROM ranked_time WHERE DX_ORDER = 1
+        UNION ALL SELECT 'cohort_patients', COUNT(*) FROM cohort
+    ) c USING (stage)""").replace("SELECT * FROM (VALUES", "SELECT CAST(step AS INTEGER) AS step, stage, rows FROM (VALUES")
+ICU_READMISSIONS_SQL = _with("""SELECT c.LopNr, c.VtfId_LopNr AS index_stay, s.VtfId_LopNr AS readmission_stay,
+    (s.InskrTidPunkt - c.sir_dsc_time) / 3600.0 AS hours_after
+FROM cohort c JOIN sir_basdata s ON s.LopNr = c.LopNr
+WHERE s.AvdNamn IN ('S-CIVA', 'S-NIVA') AND c.sir_dsc_time IS NOT NULL
+  AND s.InskrTidPunkt - c.sir_dsc_time BETWEEN 0 AND 48 * 3600 AND s.VtfId_LopNr != c.VtfId_LopNr""")
+GROUP_OUTCOME_BY_HOSPITAL_TYPE_SQL = _with("""SELECT DX_GROUP, sir_hospital_type, COUNT(*) AS patients,
+    CAST(SUM(d30) AS BIGINT) AS deaths_d30, CAST(SUM(d365) AS BIGINT) AS deaths_d365
+FROM cohort GROUP BY 1, 2""")
+DX_GROUP_MORTALITY_BY_YEAR_SQL = _with("""SELECT CAST(year(DATE '1970-01-01' + par_adm_date) AS INTEGER) AS year, DX_GROUP,
+    COUNT(*) AS patients, CAST(SUM(d30) AS BIGINT) AS deaths_d30
+FROM cohort GROUP BY 1, 2""")

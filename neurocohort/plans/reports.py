@@ -188,3 +188,65 @@ def first_linked_stay(build: CohortBuild) -> DataFrame:
         build.top_links().select("LopNr", "VtfId_LopNr", "InskrTidPunkt"),
         ["LopNr"], ["InskrTidPunkt", "VtfId_LopNr"],
     )
+
+
+def cohort_attrition(build: CohortBuild) -> DataFrame:
+    """Rows left after each selection step of the cohort, in step order (a flow-chart table)."""
+    steps = [
+        (1, "admissions", build.reg.par),
+        (2, "eligible_admissions", build.eligible),
+        (3, "study_site_admissions", build.site_admissions),
+        (4, "classified_site_admissions", build.classified.where(F.col("DX_GROUP") != "OTHER")),
+        (5, "study_unit_stays", build.unit_stays),
+        (6, "linked_stays", build.candidate_links.select("VtfId_LopNr").distinct()),
+        (7, "stays_with_classified_link", build.top_links().select("VtfId_LopNr")),
+        (8, "cohort_patients", build.first_stays().select("LopNr")),
+    ]
+    parts = [
+        df.agg(_count().alias("rows")).select(F.lit(i).alias("step"), F.lit(name).alias("stage"), "rows")
+        for i, name, df in steps
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def icu_readmissions(build: CohortBuild, hours: int = 48) -> DataFrame:
+    """Study-unit stays of cohort patients starting within ``hours`` after the cohort stay's discharge.
+
+    Written as an equi-join on (patient, admission day): the cohort stay is
+    expanded to the days its window touches, so a patient with many stays is
+    spread over day keys instead of one join key.
+    """
+    index = build.cohort_summary().select(
+        "LopNr", F.col("VtfId_LopNr").alias("index_stay"), F.col("sir_dsc_time").alias("_dsc")
+    ).where(F.col("_dsc").isNotNull())
+    limit = hours * 3600
+    first_day = F.floor(F.col("_dsc") / 86400).cast("int")
+    last_day = F.floor((F.col("_dsc") + limit) / 86400).cast("int")
+    expanded = index.select("*", F.explode(F.sequence(first_day, last_day)).alias("_day"))
+    stays = build.unit_stays.select(
+        "LopNr", F.col("VtfId_LopNr").alias("readmission_stay"), "InskrTidPunkt",
+        F.floor(F.col("InskrTidPunkt") / 86400).cast("int").alias("_day"),
+    )
+    pairs = expanded.join(stays, ["LopNr", "_day"])
+    gap = F.col("InskrTidPunkt") - F.col("_dsc")
+    return pairs.where((gap >= 0) & (gap <= limit) & (F.col("readmission_stay") != F.col("index_stay"))).select(
+        "LopNr", "index_stay", "readmission_stay", (gap / 3600.0).alias("hours_after")
+    )
+
+
+def group_outcome_by_hospital_type(build: CohortBuild) -> DataFrame:
+    """Patients and 30- and 365-day deaths per diagnosis group and hospital type of the cohort stay."""
+    return build.cohort_summary().groupBy("DX_GROUP", "sir_hospital_type").agg(
+        _count().alias("patients"), _sum("d30").alias("deaths_d30"), _sum("d365").alias("deaths_d365")
+    )
+
+
+def dx_group_mortality_by_year(build: CohortBuild) -> DataFrame:
+    """Cohort patients and 30-day deaths per admission year and diagnosis group."""
+    year = F.year(F.date_from_unix_date(F.col("par_adm_date")))
+    return build.cohort_summary().groupBy(year.alias("year"), "DX_GROUP").agg(
+        _count().alias("patients"), _sum("d30").alias("deaths_d30")
+    )

@@ -64,6 +64,10 @@ CASES = {
     "afterhours_discharge_outcomes": ref.AFTERHOURS_DISCHARGE_OUTCOMES_SQL,
     "death_record_anomalies": ref.DEATH_RECORD_ANOMALIES_SQL,
     "orphan_child_rows": ref.ORPHAN_CHILD_ROWS_SQL,
+    "cohort_attrition": ref.COHORT_ATTRITION_SQL,
+    "icu_readmissions": ref.ICU_READMISSIONS_SQL,
+    "group_outcome_by_hospital_type": ref.GROUP_OUTCOME_BY_HOSPITAL_TYPE_SQL,
+    "dx_group_mortality_by_year": ref.DX_GROUP_MORTALITY_BY_YEAR_SQL,
 }
 
 
