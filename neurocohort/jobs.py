@@ -16,7 +16,7 @@ from neurocohort.plans import model, quality, reports
 from neurocohort.plans.study import CohortBuild, StudyConfig
 from neurocohort.session import new_run_folder
 from neurocohort.sources.loader import load_registry
-from neurocohort.sources.registry import read_registry
+from neurocohort.sources.registry import TABLE_NAMES, read_registry
 
 
 def build(spark: SparkSession, location: str, config: StudyConfig | None = None) -> CohortBuild:
@@ -36,6 +36,21 @@ def registry_load(spark: SparkSession, location: str) -> DataFrame:
     return counts
 
 
+def registry_scan(spark: SparkSession, location: str) -> DataFrame:
+    """Rows and declared columns of each typed extract under ``location``."""
+    reg = read_registry(spark, location)
+    parts = [
+        reg.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows", F.lit(len(reg.table(name).columns)).alias("columns")
+        )
+        for name in TABLE_NAMES
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # Admissions ---------------------------------------------------------------
 def eligible_admissions(spark: SparkSession, location: str) -> DataFrame:
     return build(spark, location).eligible
@@ -182,6 +197,11 @@ def links_with_diagnosis(spark: SparkSession, location: str) -> DataFrame:
     return build(spark, location).links_with_diagnosis()
 
 
+def classified_links(spark: SparkSession, location: str) -> DataFrame:
+    """Candidate links whose admission belongs to a diagnosis group (OTHER dropped)."""
+    return linkage.classified_links(build(spark, location).links_with_diagnosis())
+
+
 def rank_links_time_first(spark: SparkSession, location: str) -> DataFrame:
     return build(spark, location).ranked_links(linkage.TIME_FIRST)
 
@@ -219,6 +239,22 @@ def _stay(spark: SparkSession, location: str, *groups: str, **config) -> DataFra
     return build(spark, location, StudyConfig(**config)).stay_variables(list(groups))
 
 
+def stay_descriptors(spark: SparkSession, location: str) -> DataFrame:
+    return _stay(spark, location, "unit_name", "stay_times")
+
+
+def consciousness_scores(spark: SparkSession, location: str) -> DataFrame:
+    return _stay(spark, location, "consciousness_scores")
+
+
+def membership_flags(spark: SparkSession, location: str) -> DataFrame:
+    """Every 0/1 stay variable that comes from the presence of child rows."""
+    stays = _stay(spark, location, "dnr_flag", "ventilation_flags", "respiratory_instability",
+                  "hemodynamic_instability", "high_norepinephrine")
+    return stays.select("VtfId_LopNr", "DNR", "KVA_IMV", "KVA_NIV", "respiratory_instability_markers",
+                        "hemodynamic_instability_markers", "SOFA_high_norepi_dose")
+
+
 def hospital_type(spark: SparkSession, location: str) -> DataFrame:
     return _stay(spark, location, "hospital_type")
 
@@ -300,6 +336,18 @@ def linked_stay_rows(spark: SparkSession, location: str) -> DataFrame:
     return build(spark, location).linked_stay_rows()
 
 
+def assemble_stay_rows(spark: SparkSession, location: str) -> DataFrame:
+    """The same rows as :func:`linked_stay_rows`: chosen admission, outcomes and stay variables per stay."""
+    return build(spark, location).linked_stay_rows()
+
+
+def first_stay_per_patient(spark: SparkSession, location: str) -> DataFrame:
+    """Each patient's earliest linked stay and its chosen admission, before stay variables are attached."""
+    return build(spark, location).first_stays().select(
+        "LopNr", "VtfId_LopNr", "HADM_ID", "InskrTidPunkt", "INDATUM", "DX_GROUP", "DX_ORDER"
+    )
+
+
 def cohort_summary(spark: SparkSession, location: str) -> DataFrame:
     return build(spark, location).cohort_summary()
 

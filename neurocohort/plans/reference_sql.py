@@ -438,3 +438,20 @@ FROM cohort GROUP BY 1, 2""")
 DX_GROUP_MORTALITY_BY_YEAR_SQL = _with("""SELECT CAST(year(DATE '1970-01-01' + par_adm_date) AS INTEGER) AS year, DX_GROUP,
     COUNT(*) AS patients, CAST(SUM(d30) AS BIGINT) AS deaths_d30
 FROM cohort GROUP BY 1, 2""")
+REGISTRY_SCAN_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows, {n} AS columns FROM {t}"
+    for t, n in (("par", 9), ("dors", 3), ("sir_basdata", 9), ("sir_saps3", 12), ("sir_sofa", 6),
+                 ("sir_atgarder", 2), ("sir_diagnoser", 2), ("sir_begransningar", 1))
+)
+CLASSIFIED_LINKS_SQL = _adm_query("SELECT * FROM links WHERE DX_GROUP != 'OTHER'")
+STAY_DESCRIPTORS_SQL = _stay_query("sir_icu_name, sir_adm_time, sir_dsc_time, sir_total_time")
+CONSCIOUSNESS_SCORES_SQL = _stay_query(
+    "SAPS_GCS, SAPS_GCSm, SAPS_RLS85, SOFA_worst_RLS85, SOFA_worst_GCS, SOFA_worst_GCSm"
+)
+MEMBERSHIP_FLAGS_SQL = _stay_query(
+    "DNR, KVA_IMV, KVA_NIV, respiratory_instability_markers, hemodynamic_instability_markers, SOFA_high_norepi_dose"
+)
+ASSEMBLE_STAY_ROWS_SQL = LINKED_STAY_ROWS_SQL
+FIRST_STAY_PER_PATIENT_SQL = _adm_query("""SELECT LopNr, VtfId_LopNr, HADM_ID, InskrTidPunkt, INDATUM, DX_GROUP, DX_ORDER
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY LopNr ORDER BY InskrTidPunkt, VtfId_LopNr) AS first_stay
+      FROM ranked_time WHERE DX_ORDER = 1) WHERE first_stay = 1""")

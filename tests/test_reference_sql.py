@@ -10,6 +10,12 @@ from tests.helpers import assert_matches_sql
 
 CASES = {
     "eligible_admissions": ref.ELIGIBLE_ADMISSIONS_SQL,
+    "registry_scan": ref.REGISTRY_SCAN_SQL,
+    "classified_links": ref.CLASSIFIED_LINKS_SQL,
+    "stay_descriptors": ref.STAY_DESCRIPTORS_SQL,
+    "consciousness_scores": ref.CONSCIOUSNESS_SCORES_SQL,
+    "membership_flags": ref.MEMBERSHIP_FLAGS_SQL,
+    "first_stay_per_patient": ref.FIRST_STAY_PER_PATIENT_SQL,
     "admission_ids": ref.ADMISSION_IDS_SQL,
     "site_admissions": ref.SITE_ADMISSIONS_SQL,
     "attach_deaths": ref.ATTACH_DEATHS_SQL,
