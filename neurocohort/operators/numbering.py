@@ -15,8 +15,8 @@ each group) with a range-partitioned sort instead:
 
 The per-partition counts and the positions must come from the same layout.
 Two separate range exchanges would each sample their own bounds, so the
-positioned rows are written once to the checkpoint folder and both read that
-copy. This also cuts the lineage: a lost executor re-reads the stored rows
+positioned rows are written once as a Parquet table under the checkpoint
+folder and both read that copy. This also cuts the lineage: a lost executor re-reads the stored rows
 instead of re-sampling. The partition count is explicit, so adaptive
 execution does not coalesce the range exchange.
 """
@@ -69,7 +69,7 @@ def number_rows(
     """
     positioned = _positioned(df, order, _partition_count(df, num_partitions))
     if pin_layout:
-        positioned = materialize(positioned)
+        positioned = materialize(positioned, "numbered")
     counts = positioned.groupBy(_PART).agg(F.count(F.lit(1)).alias("_nc_rows"))
     # One row per partition: a bounded table, so a global running sum is cheap.
     earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -101,7 +101,7 @@ def number_within(
     sort_key = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     positioned = _positioned(df, sort_key, _partition_count(df, num_partitions))
     if pin_layout:
-        positioned = materialize(positioned)
+        positioned = materialize(positioned, "numbered")
     blocks = positioned.groupBy(_PART, *keys).agg(
         F.min(_POS).alias("_nc_first"), F.count(F.lit(1)).alias("_nc_rows")
     )

@@ -27,15 +27,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a DataFrame reading it back.
+def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and return a DataFrame reading it.
 
     Used where every consumer must see exactly the same rows (for example the
-    dense admission ids), and to cut long lineage so that a lost executor
-    recomputes from the stored table rather than from the raw extracts.
+    dense admission ids), and to cut lineage so that a lost executor re-reads
+    the stored table rather than recomputing from the raw extracts. A Parquet
+    table (unlike an RDD checkpoint) keeps column pruning and filter pushdown
+    for every reader. Each call writes a new folder; nothing is overwritten.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_folder(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
