@@ -397,6 +397,19 @@ def stay_variables(
     return ctx.select(KEY, *cols)
 
 
+def restrict_to_stays(reg: Registry, stay_ids: DataFrame) -> Registry:
+    """The stay table and its child tables reduced to the stays in ``stay_ids``.
+
+    Used when variables are needed for a small set of stays (the cohort): the
+    semi-joins run before any per-stay aggregation, so the large child tables
+    are filtered where they are read (adaptive execution broadcasts a small
+    key set) instead of being aggregated in full.
+    """
+    keys = stay_ids.select(KEY)
+    names = ("sir_basdata", "sir_saps3", "sir_sofa", "sir_atgarder", "sir_diagnoser", "sir_begransningar")
+    return reg.replace(**{name: reg.table(name).join(keys, KEY, "left_semi") for name in names})
+
+
 def stay_features(reg: Registry, stays: DataFrame | None = None, **options) -> DataFrame:
     """All 49 stay columns, for every stay of ``stays`` (default: every stay at every unit).
 

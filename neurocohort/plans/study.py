@@ -15,8 +15,10 @@ The cohort has one row per patient. It is built as follows:
    chosen stay are attached.
 
 Choosing the stay before attaching variables is valid because every join
-after step 4 is on a unique key, and it keeps those joins as small as the
-cohort itself.
+after step 4 is on a unique key. The chosen rows are stored once, and the
+stay table and its child tables are reduced to the chosen stays before any
+per-stay aggregation, so the variables cost as much as the cohort, not as
+much as the whole intensive-care registry.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 
 from neurocohort.operators import features, linkage, outcomes, phenotypes, selection
 from neurocohort.operators.numbering import first_per_group
+from neurocohort.session import materialize
 from neurocohort.sources.registry import Registry
 
 # Tertiary referral hospitals by hospital code, with the centre's name.
@@ -179,6 +182,9 @@ class CohortBuild:
     # Cohort rows ----------------------------------------------------------
     def _assemble(self, chosen: DataFrame) -> DataFrame:
         c = self.config
+        # The chosen rows (one per stay or per patient) are stored once: they feed
+        # both the outcome columns and the stay filter below.
+        chosen = materialize(chosen, "chosen_links")
         deaths = outcomes.death_dates(self.reg.dors).select("LopNr", "death_date")
         # One chosen row per stay or per patient: no patient key is heavy here.
         with_death = outcomes.attach_deaths(chosen, deaths, ["death_date"], heavy_rows=None)
@@ -194,7 +200,8 @@ class CohortBuild:
             *outcomes.mortality_columns(alive, c.horizons),
             alive.alias("days_alive"),
         )
-        stay_vars = features.stay_features(self.reg, **c.feature_options)
+        chosen_stays = features.restrict_to_stays(self.reg, chosen)
+        stay_vars = features.stay_features(chosen_stays, **c.feature_options)
         joined = head.join(stay_vars, "VtfId_LopNr", "left")
         stay_cols = [col for col in stay_vars.columns if col != "VtfId_LopNr"]
         tail = [f"d{h}" for h in c.horizons] + ["days_alive"]
