@@ -398,7 +398,7 @@ def dx_group_mortality_by_year(spark: SparkSession, location: str) -> DataFrame:
 
 
 def d30_mortality_model(spark: SparkSession, location: str) -> DataFrame:
-    cohort = build(spark, location).cohort_summary()
+    cohort = build(spark, location).cohort(["general_severity"])
     return model.logistic_model(cohort, "d30", ["SAPS_total_score", "age"])
 
 

@@ -102,12 +102,21 @@ def top_link(
     links: DataFrame,
     ranking: str = TIME_FIRST,
     tie_break: Sequence[str] = ("HADM_ID",),
+    keys: Sequence[str] = ("VtfId_LopNr",),
+    lead: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``DX_ORDER = 1`` candidate of each stay, as one aggregate per stay."""
+    """The best classified candidate per group of ``keys``, as one aggregate per group.
+
+    With the default keys this is the ``DX_ORDER = 1`` candidate of each stay.
+    ``lead`` puts columns before the candidate order: with ``keys=["LopNr"]``
+    and ``lead=["InskrTidPunkt", "VtfId_LopNr"]`` the result is each patient's
+    earliest stay that has a classified candidate, with that stay's best
+    candidate, in a single aggregation.
+    """
     keyed = classified_links(links).withColumn("_nc_priority", link_priority(F.col("DX_GROUP")))
     head = ["INDATUM", "_nc_priority"] if ranking == TIME_FIRST else ["_nc_priority", "INDATUM"]
-    order = [*head, *tie_break]
-    best = first_per_group(keyed, ["VtfId_LopNr"], order, carry=links.columns)
+    order = [*lead, *head, *tie_break]
+    best = first_per_group(keyed, list(keys), order, carry=links.columns)
     return best.select(*links.columns, F.lit(1).cast("long").alias("DX_ORDER"))
 
 

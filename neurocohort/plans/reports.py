@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neurocohort.operators import linkage
-from neurocohort.operators.numbering import first_per_group
 from neurocohort.plans.study import CohortBuild
 
 
@@ -25,7 +24,7 @@ def _sum(col: str) -> F.Column:
 
 def tbi_30day_mortality(build: CohortBuild) -> DataFrame:
     """Cohort patients whose first surviving stay links to a traumatic brain injury admission."""
-    cohort = build.cohort_summary()
+    cohort = build.cohort(["stay_times"])
     return cohort.where(F.col("DX_GROUP") == "TBI").select(
         "LopNr", "VtfId_LopNr", "HADM_ID", "par_adm_date", "sir_adm_time",
         "age", "sex_female", "d30", "days_alive",
@@ -34,7 +33,7 @@ def tbi_30day_mortality(build: CohortBuild) -> DataFrame:
 
 def cohort_group_mortality(build: CohortBuild) -> DataFrame:
     """Patients and deaths within each horizon per diagnosis group."""
-    cohort = build.cohort_summary()
+    cohort = build.cohort([])
     horizons = build.config.horizons
     agg = cohort.groupBy("DX_GROUP").agg(
         _count().alias("patients"), *[_sum(f"d{h}").alias(f"deaths_d{h}") for h in horizons]
@@ -44,7 +43,7 @@ def cohort_group_mortality(build: CohortBuild) -> DataFrame:
 
 def cohort_table_one(build: CohortBuild) -> DataFrame:
     """Size, sex, age, severity, ventilation, limits of care and ICU time per diagnosis group."""
-    cohort = build.cohort_summary()
+    cohort = build.cohort(["stay_times", "dnr_flag", "ventilation_flags", "general_severity"])
     return cohort.groupBy("DX_GROUP").agg(
         _count().alias("patients"),
         _sum("sex_female").alias("female"),
@@ -58,7 +57,10 @@ def cohort_table_one(build: CohortBuild) -> DataFrame:
 
 def group_severity_profile(build: CohortBuild) -> DataFrame:
     """Counts of severity and treatment markers per diagnosis group."""
-    cohort = build.cohort_summary()
+    cohort = build.cohort([
+        "unconscious_flags", "ventilation_flags", "ards_flag", "respiratory_instability",
+        "hemodynamic_instability", "high_norepinephrine",
+    ])
     return cohort.groupBy("DX_GROUP").agg(
         _count().alias("patients"),
         F.count(F.when(F.col("ARDS") == 1, True)).alias("ards"),
@@ -73,7 +75,7 @@ def group_severity_profile(build: CohortBuild) -> DataFrame:
 
 def saps_score_band_mortality(build: CohortBuild, width: int = 10) -> DataFrame:
     """Observed 30-day mortality by band of the admission severity score."""
-    cohort = build.cohort_summary().where(F.col("SAPS_total_score").isNotNull())
+    cohort = build.cohort(["general_severity"]).where(F.col("SAPS_total_score").isNotNull())
     band = (F.floor(F.col("SAPS_total_score") / width) * width).cast("int")
     agg = cohort.groupBy(band.alias("band")).agg(
         _count().alias("patients"), _sum("d30").alias("deaths_d30")
@@ -83,7 +85,7 @@ def saps_score_band_mortality(build: CohortBuild, width: int = 10) -> DataFrame:
 
 def afterhours_discharge_outcomes(build: CohortBuild) -> DataFrame:
     """Mortality by diagnosis group and whether the ICU discharge was after hours."""
-    cohort = build.cohort_summary()
+    cohort = build.cohort(["discharge_timing"])
     return cohort.groupBy("DX_GROUP", "icu_discharge_afterhours").agg(
         _count().alias("patients"), _sum("d30").alias("deaths_d30"), _sum("d90").alias("deaths_d90")
     )
@@ -182,14 +184,6 @@ def approx_icu_minutes_quantiles(build: CohortBuild, accuracy: int = 10000) -> D
     )
 
 
-def first_linked_stay(build: CohortBuild) -> DataFrame:
-    """Each patient's kept stay id, from the per-stay chosen links."""
-    return first_per_group(
-        build.top_links().select("LopNr", "VtfId_LopNr", "InskrTidPunkt"),
-        ["LopNr"], ["InskrTidPunkt", "VtfId_LopNr"],
-    )
-
-
 def cohort_attrition(build: CohortBuild) -> DataFrame:
     """Rows left after each selection step of the cohort, in step order (a flow-chart table)."""
     steps = [
@@ -219,7 +213,7 @@ def icu_readmissions(build: CohortBuild, hours: int = 48) -> DataFrame:
     expanded to the days its window touches, so a patient with many stays is
     spread over day keys instead of one join key.
     """
-    index = build.cohort_summary().select(
+    index = build.cohort(["stay_times"]).select(
         "LopNr", F.col("VtfId_LopNr").alias("index_stay"), F.col("sir_dsc_time").alias("_dsc")
     ).where(F.col("_dsc").isNotNull())
     limit = hours * 3600
@@ -239,7 +233,7 @@ def icu_readmissions(build: CohortBuild, hours: int = 48) -> DataFrame:
 
 def group_outcome_by_hospital_type(build: CohortBuild) -> DataFrame:
     """Patients and 30- and 365-day deaths per diagnosis group and hospital type of the cohort stay."""
-    return build.cohort_summary().groupBy("DX_GROUP", "sir_hospital_type").agg(
+    return build.cohort(["hospital_type"]).groupBy("DX_GROUP", "sir_hospital_type").agg(
         _count().alias("patients"), _sum("d30").alias("deaths_d30"), _sum("d365").alias("deaths_d365")
     )
 
@@ -247,6 +241,6 @@ def group_outcome_by_hospital_type(build: CohortBuild) -> DataFrame:
 def dx_group_mortality_by_year(build: CohortBuild) -> DataFrame:
     """Cohort patients and 30-day deaths per admission year and diagnosis group."""
     year = F.year(F.date_from_unix_date(F.col("par_adm_date")))
-    return build.cohort_summary().groupBy(year.alias("year"), "DX_GROUP").agg(
+    return build.cohort([]).groupBy(year.alias("year"), "DX_GROUP").agg(
         _count().alias("patients"), _sum("d30").alias("deaths_d30")
     )

@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neurocohort.operators import features, linkage, outcomes, phenotypes, selection
-from neurocohort.operators.numbering import first_per_group
 from neurocohort.session import materialize
 from neurocohort.sources.registry import Registry
 
@@ -169,19 +168,36 @@ class CohortBuild:
             num_partitions=self.config.num_partitions,
         )
 
-    def top_links(self, ranking: str | None = None) -> DataFrame:
-        """The chosen admission of each linked stay, with the carried admission columns."""
+    def _best_links(self, ranking: str | None, keys: Sequence[str], lead: Sequence[str]) -> DataFrame:
         ranking = ranking or self.config.ranking
         if self._given_admissions is None:
-            return linkage.top_link(self.candidate_links, ranking)
+            return linkage.top_link(self.candidate_links, ranking, keys=keys, lead=lead)
         tertiary = selection.tertiary_flag(F.col("SJUKHUS"), list(self.config.tertiary_centres))
         keyed = self.candidate_links.withColumn("_nc_tertiary", tertiary)
         tie = ("UTDATUM", "_nc_tertiary", "SJUKHUS", "MVO", "Diagnos", "Op", "ALDER", "Kon", "HADM_ID")
-        return linkage.top_link(keyed, ranking, tie).drop("_nc_tertiary")
+        return linkage.top_link(keyed, ranking, tie, keys=keys, lead=lead).drop("_nc_tertiary")
+
+    def top_links(self, ranking: str | None = None) -> DataFrame:
+        """The chosen admission of each linked stay, with the carried admission columns."""
+        return self._best_links(ranking, ["VtfId_LopNr"], [])
+
+    def first_stays(self, ranking: str | None = None) -> DataFrame:
+        """Each patient's earliest linked stay (ties to the smaller stay id) with its chosen admission.
+
+        One aggregation per patient over all classified candidates, ordered by
+        stay admission time and stay id first and by the candidate order after.
+        """
+        return self._best_links(ranking, ["LopNr"], ["InskrTidPunkt", "VtfId_LopNr"])
 
     # Cohort rows ----------------------------------------------------------
-    def _assemble(self, chosen: DataFrame) -> DataFrame:
+    def _assemble(self, chosen: DataFrame, groups: Sequence[str] | None = None) -> DataFrame:
+        """Outcome columns and the stay variables of ``groups`` (default all) for chosen links.
+
+        The rows never depend on ``groups``: every variable is joined on the
+        unique stay id, so a report can ask only for the variables it reads.
+        """
         c = self.config
+        groups = list(features.FEATURE_GROUPS) if groups is None else list(groups)
         # The chosen rows (one per stay or per patient) are stored once: they feed
         # both the outcome columns and the stay filter below.
         chosen = materialize(chosen, "chosen_links")
@@ -200,24 +216,26 @@ class CohortBuild:
             *outcomes.mortality_columns(alive, c.horizons),
             alive.alias("days_alive"),
         )
+        tail = [f"d{h}" for h in c.horizons] + ["days_alive"]
+        if not groups:
+            return head.select(*COHORT_HEAD, *tail)
         chosen_stays = features.restrict_to_stays(self.reg, chosen)
-        stay_vars = features.stay_features(chosen_stays, **c.feature_options)
+        stay_vars = features.stay_variables(chosen_stays, groups, **c.feature_options)
         joined = head.join(stay_vars, "VtfId_LopNr", "left")
         stay_cols = [col for col in stay_vars.columns if col != "VtfId_LopNr"]
-        tail = [f"d{h}" for h in c.horizons] + ["days_alive"]
         return joined.select(*COHORT_HEAD, *stay_cols, *tail)
 
     def linked_stay_rows(self) -> DataFrame:
         """One row per linked stay: its chosen admission, outcomes and stay variables."""
         return self._assemble(self.top_links())
 
-    def first_stays(self) -> DataFrame:
-        """Each patient's earliest linked stay (ties to the smaller stay id), before variables."""
-        return first_per_group(self.top_links(), ["LopNr"], ["InskrTidPunkt", "VtfId_LopNr"])
+    def cohort(self, groups: Sequence[str] | None = None) -> DataFrame:
+        """The cohort rows with the stay variables of ``groups`` only (default all 48)."""
+        return self._assemble(self.first_stays(), groups)
 
     def cohort_summary(self) -> DataFrame:
         """The study cohort: one row of 63 columns per patient."""
-        return self._assemble(self.first_stays())
+        return self.cohort()
 
     # Stay tables ----------------------------------------------------------
     def stay_features(self) -> DataFrame:
