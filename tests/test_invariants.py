@@ -69,3 +69,12 @@ def test_explicit_hot_key_split_gives_the_same_tables(spark, medium, cohort):
     assert rows(split.cohort_summary()) == rows(cohort)
     assert rows(split.admission_outcomes()) == rows(default.admission_outcomes())
     assert rows(split.classified) == rows(default.classified)
+
+
+def test_cohort_does_not_depend_on_session_time_zone(spark, medium, cohort):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = rows(jobs.cohort_summary(spark, medium))
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+    assert shifted == rows(cohort)

@@ -30,3 +30,11 @@ def test_bad_rows_are_set_aside(spark, scratch):
     assert reasons == {("par", "null_key"), ("dors", "repeated_key"), ("sir_basdata", "repeated_key")}
     kept = read_loaded(spark, out, "par")
     assert kept.where(F.col("Op") == "").count() == 2  # empty strings stay empty strings
+
+
+def test_command_line_runs_a_job(spark, small, scratch):
+    from neurocohort.__main__ import available, main
+
+    assert {"cohort_summary", "registry_load", "sofa_worst_stream"} <= set(available())
+    main(["stay_features", small, f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").count() == spark.read.parquet(f"{small}/sir_basdata.parquet").count()
