@@ -397,6 +397,14 @@ def dx_group_mortality_by_year(spark: SparkSession, location: str) -> DataFrame:
     return reports.dx_group_mortality_by_year(build(spark, location))
 
 
+def length_of_stay_by_group(spark: SparkSession, location: str) -> DataFrame:
+    return reports.length_of_stay_by_group(build(spark, location))
+
+
+def treatment_limitation_by_severity(spark: SparkSession, location: str) -> DataFrame:
+    return reports.treatment_limitation_by_severity(build(spark, location))
+
+
 def d30_mortality_model(spark: SparkSession, location: str) -> DataFrame:
     cohort = build(spark, location).cohort(["general_severity"])
     return model.logistic_model(cohort, "d30", ["SAPS_total_score", "age"])

@@ -455,3 +455,6 @@ ASSEMBLE_STAY_ROWS_SQL = LINKED_STAY_ROWS_SQL
 FIRST_STAY_PER_PATIENT_SQL = _adm_query("""SELECT LopNr, VtfId_LopNr, HADM_ID, InskrTidPunkt, INDATUM, DX_GROUP, DX_ORDER
 FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY LopNr ORDER BY InskrTidPunkt, VtfId_LopNr) AS first_stay
       FROM ranked_time WHERE DX_ORDER = 1) WHERE first_stay = 1""")
+TREATMENT_LIMITATION_BY_SEVERITY_SQL = _with("""SELECT CAST(floor(SAPS_total_score / 10) * 10 AS INTEGER) AS band,
+    COUNT(*) AS patients, CAST(SUM(DNR) AS BIGINT) AS dnr, CAST(SUM(DNR) AS DOUBLE) / COUNT(*) AS dnr_share
+FROM cohort WHERE SAPS_total_score IS NOT NULL GROUP BY 1""")

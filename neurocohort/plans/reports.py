@@ -244,3 +244,21 @@ def dx_group_mortality_by_year(build: CohortBuild) -> DataFrame:
     return build.cohort([]).groupBy(year.alias("year"), "DX_GROUP").agg(
         _count().alias("patients"), _sum("d30").alias("deaths_d30")
     )
+
+
+def length_of_stay_by_group(build: CohortBuild, accuracy: int = 10000) -> DataFrame:
+    """ICU length of stay of the cohort stays per diagnosis group: count, approximate median and 90th percentile."""
+    cohort = build.cohort(["stay_times"]).where(F.col("sir_total_time").isNotNull())
+    q = F.percentile_approx("sir_total_time", [0.5, 0.9], accuracy)
+    agg = cohort.groupBy("DX_GROUP").agg(_count().alias("stays"), q.alias("_q"))
+    return agg.select(
+        "DX_GROUP", "stays", F.col("_q")[0].cast("int").alias("p50_minutes"), F.col("_q")[1].cast("int").alias("p90_minutes")
+    )
+
+
+def treatment_limitation_by_severity(build: CohortBuild, width: int = 10) -> DataFrame:
+    """Cohort stays with a limitation-of-care record per band of the admission severity score."""
+    cohort = build.cohort(["dnr_flag", "general_severity"]).where(F.col("SAPS_total_score").isNotNull())
+    band = (F.floor(F.col("SAPS_total_score") / width) * width).cast("int")
+    agg = cohort.groupBy(band.alias("band")).agg(_count().alias("patients"), _sum("DNR").alias("dnr"))
+    return agg.select("*", (F.col("dnr") / F.col("patients")).alias("dnr_share"))

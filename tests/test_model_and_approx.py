@@ -63,3 +63,19 @@ def test_approx_quantiles_rank_within_one_percent(spark, medium):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_length_of_stay_quantiles_rank_within_one_percent(spark, medium):
+    cohort = CohortBuild(read_registry(spark, medium)).cohort_summary()
+    values = {}
+    for r in cohort.where(F.col("sir_total_time").isNotNull()).select("DX_GROUP", "sir_total_time").collect():
+        values.setdefault(r.DX_GROUP, []).append(r.sir_total_time)
+    got = jobs.length_of_stay_by_group(spark, medium).collect()
+    assert {r.DX_GROUP for r in got} == set(values)
+    for r in got:
+        vals = sorted(values[r.DX_GROUP])
+        n = len(vals)
+        assert r.stays == n
+        for q, v in ((0.5, r.p50_minutes), (0.9, r.p90_minutes)):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= max(1, 0.01 * n)

@@ -74,6 +74,7 @@ CASES = {
     "icu_readmissions": ref.ICU_READMISSIONS_SQL,
     "group_outcome_by_hospital_type": ref.GROUP_OUTCOME_BY_HOSPITAL_TYPE_SQL,
     "dx_group_mortality_by_year": ref.DX_GROUP_MORTALITY_BY_YEAR_SQL,
+    "treatment_limitation_by_severity": ref.TREATMENT_LIMITATION_BY_SEVERITY_SQL,
 }
 
 
