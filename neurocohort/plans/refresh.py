@@ -14,6 +14,12 @@ and the child rows of those stays. Each delivery therefore recomputes only
 the patients it touches, and merges them into the stored table: their rows
 are replaced and patients that no longer qualify disappear.
 
+Delivered rows are stored partitioned by a hash bucket of their patient key
+(admissions, deaths, stays) or stay key (child tables). Rebuilding the touched
+patients semi-joins the stored rows on (key, bucket), so dynamic partition
+pruning reads only the buckets that hold touched patients instead of every
+row delivered so far.
+
 Progress is a commit log. Every attempt at a delivery writes into its own
 folder; only after the new cohort snapshot is written does a commit record
 name that folder. A restart reads the commit log, ignores uncommitted
@@ -38,6 +44,8 @@ from neurocohort.plans.study import CohortBuild, StudyConfig
 from neurocohort.sources.registry import TABLE_NAMES, Registry
 
 ID_BITS_PER_DELIVERY = 40
+DEFAULT_BUCKETS = 16  # raise for large registries, so that one bucket stays a small share of the rows
+_BUCKET = "_nc_bucket"
 
 _COMMIT = StructType([
     StructField("delivery", LongType(), False),
@@ -51,10 +59,24 @@ _PATIENT_TABLES = ("dors", "sir_basdata")
 class CohortStore:
     """A stored cohort under ``root`` that is refreshed one delivery at a time."""
 
-    def __init__(self, spark: SparkSession, root: str, config: StudyConfig | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, config: StudyConfig | None = None, buckets: int = DEFAULT_BUCKETS
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.config = config or StudyConfig()
+        self.buckets = buckets
+
+    def _bucket(self, key: str) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
+
+    def _write_bucketed(self, df: DataFrame, key: str, path: str) -> None:
+        df.withColumn(_BUCKET, self._bucket(key)).write.partitionBy(_BUCKET).parquet(path)
+
+    def _keep(self, stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+        """Stored rows whose ``key`` is in ``keys``; the bucket column lets the scan skip other buckets."""
+        wanted = keys.select(key).distinct().withColumn(_BUCKET, self._bucket(key))
+        return stored.join(wanted, [key, _BUCKET], "left_semi").drop(_BUCKET)
 
     # Commit log -----------------------------------------------------------
     def commits(self) -> list[tuple[int, str]]:
@@ -70,8 +92,9 @@ class CohortStore:
         return f"{self.root}/attempts/{attempt}"
 
     def _committed(self, name: str, commits: Sequence[tuple[int, str]]) -> DataFrame | None:
-        paths = [f"{self._attempt(a)}/{name}" for _, a in commits]
-        return self.spark.read.parquet(*paths) if paths else None
+        # Each committed attempt is its own partitioned table root; read each and union them.
+        parts = [self.spark.read.parquet(f"{self._attempt(a)}/{name}") for _, a in commits]
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def current(self) -> DataFrame | None:
         """The stored cohort after the last committed delivery."""
@@ -96,10 +119,11 @@ class CohortStore:
             return
         attempt = uuid.uuid4().hex
         folder = self._attempt(attempt)
-        self._number(delivery_no, delivery.par).write.parquet(f"{folder}/admissions")
+        self._write_bucketed(self._number(delivery_no, delivery.par), "LopNr", f"{folder}/admissions")
         for name in TABLE_NAMES:
             if name != "par":
-                delivery.table(name).write.parquet(f"{folder}/{name}")
+                key = "LopNr" if name in _PATIENT_TABLES else "VtfId_LopNr"
+                self._write_bucketed(delivery.table(name), key, f"{folder}/{name}")
 
         everything = commits + [(delivery_no, attempt)]
         tables = {name: self._committed(name, everything) for name in TABLE_NAMES if name != "par"}
@@ -118,12 +142,10 @@ class CohortStore:
             tables["sir_basdata"].join(touched_stays, "VtfId_LopNr", "left_semi").select("LopNr"),
         ]).distinct()
 
-        restricted = {
-            name: tables[name].join(patients, "LopNr", "left_semi") for name in _PATIENT_TABLES
-        }
+        restricted = {name: self._keep(tables[name], patients, "LopNr") for name in _PATIENT_TABLES}
         stays = restricted["sir_basdata"].select("VtfId_LopNr")
-        restricted.update({name: tables[name].join(stays, "VtfId_LopNr", "left_semi") for name in _CHILD_TABLES})
-        adm = admissions.join(patients, "LopNr", "left_semi")
+        restricted.update({name: self._keep(tables[name], stays, "VtfId_LopNr") for name in _CHILD_TABLES})
+        adm = self._keep(admissions, patients, "LopNr")
         restricted["par"] = adm.drop("HADM_ID")
         rebuilt = CohortBuild(Registry(**restricted), self.config, admissions=adm).cohort_summary()
 
