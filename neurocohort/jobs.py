@@ -20,6 +20,7 @@ from neurocohort.sources.registry import TABLE_NAMES, read_registry
 
 
 def build(spark: SparkSession, location: str, config: StudyConfig | None = None) -> CohortBuild:
+    """A lazy cohort build over the extracts under ``location``."""
     return CohortBuild(read_registry(spark, location), config)
 
 
@@ -32,6 +33,7 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
 
 # Loading ------------------------------------------------------------------
 def registry_load(spark: SparkSession, location: str) -> DataFrame:
+    """Type and check the eight extracts; write kept and quarantined rows; return per-table counts."""
     _, counts = load_registry(spark, location)
     return counts
 
@@ -53,20 +55,24 @@ def registry_scan(spark: SparkSession, location: str) -> DataFrame:
 
 # Admissions ---------------------------------------------------------------
 def eligible_admissions(spark: SparkSession, location: str) -> DataFrame:
+    """Admissions of adults from 2010-01-01 on, all hospitals, repeated rows kept."""
     return build(spark, location).eligible
 
 
 def admission_ids(spark: SparkSession, location: str) -> DataFrame:
+    """Eligible admissions with the dense id ``HADM_ID`` (1..N in the global admission order)."""
     return build(spark, location).admissions
 
 
 def site_admissions(spark: SparkSession, location: str) -> DataFrame:
+    """Numbered eligible admissions at the two study hospitals (exact hospital code text)."""
     return build(spark, location).site_admissions.select(
         "HADM_ID", "LopNr", "INDATUM", "UTDATUM", "SJUKHUS", "MVO", "Diagnos", "Op"
     )
 
 
 def attach_deaths(spark: SparkSession, location: str) -> DataFrame:
+    """Each numbered admission with its patient's death record, NULL for survivors."""
     b = build(spark, location)
     adm = b.admissions.select("HADM_ID", "LopNr", "INDATUM")
     return outcomes.attach_deaths(adm, b.reg.dors, ["Ulorsak", "DODSDAT"]).select(
@@ -75,6 +81,7 @@ def attach_deaths(spark: SparkSession, location: str) -> DataFrame:
 
 
 def tertiary_center(spark: SparkSession, location: str) -> DataFrame:
+    """Tertiary centre name for each numbered admission's hospital code."""
     b = build(spark, location)
     names = b.config.tertiary_centres
     return b.admissions.select(
@@ -83,30 +90,36 @@ def tertiary_center(spark: SparkSession, location: str) -> DataFrame:
 
 
 def demographics(spark: SparkSession, location: str) -> DataFrame:
+    """Age and female-sex flag per numbered admission."""
     return build(spark, location).admissions.select(
         "HADM_ID", F.col("ALDER").alias("age"), outcomes.sex_female(F.col("Kon")).alias("sex_female")
     )
 
 
 def death_dates(spark: SparkSession, location: str) -> DataFrame:
+    """Calendar death date parsed from each death record's ``YYYYMMDD`` text."""
     return outcomes.death_dates(build(spark, location).reg.dors)
 
 
 def days_alive(spark: SparkSession, location: str) -> DataFrame:
+    """Days from hospital admission to death per numbered admission (NULL without a valid date)."""
     return build(spark, location).admission_outcomes().select("HADM_ID", "days_alive")
 
 
 def mortality_flags(spark: SparkSession, location: str) -> DataFrame:
+    """7-, 30-, 90- and 365-day mortality flags per numbered admission."""
     b = build(spark, location)
     return b.admission_outcomes().select("HADM_ID", *[f"d{h}" for h in b.config.horizons])
 
 
 def admission_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    """Age, sex, tertiary centre and mortality per numbered admission, stored as a table."""
     return store(build(spark, location).admission_outcomes(), "admission_outcomes")
 
 
 # Diagnosis groups ---------------------------------------------------------
 def classify_admissions(spark: SparkSession, location: str) -> DataFrame:
+    """Diagnosis group of every study-site admission (first matching rule), stored as a table."""
     classified = build(spark, location).classified.select("HADM_ID", "LopNr", "Diagnos", "DX_GROUP")
     return store(classified, "classified_admissions")
 
@@ -120,80 +133,99 @@ def _dx(spark: SparkSession, location: str, group: str) -> DataFrame:
 
 
 def dx_asah(spark: SparkSession, location: str) -> DataFrame:
+    """Study-site eligible admissions meeting the aneurysmal subarachnoid haemorrhage (ASAH) rule (with the patient's age)."""
     return _dx(spark, location, "ASAH")
 
 
 def dx_tbi(spark: SparkSession, location: str) -> DataFrame:
+    """Study-site eligible admissions meeting the traumatic brain injury (TBI) rule."""
     return _dx(spark, location, "TBI")
 
 
 def dx_cvt(spark: SparkSession, location: str) -> DataFrame:
+    """Study-site eligible admissions meeting the cerebral venous thrombosis (CVT) rule."""
     return _dx(spark, location, "CVT")
 
 
 def dx_ich(spark: SparkSession, location: str) -> DataFrame:
+    """Study-site eligible admissions meeting the intracerebral haemorrhage (ICH) rule."""
     return _dx(spark, location, "ICH")
 
 
 def dx_avm(spark: SparkSession, location: str) -> DataFrame:
+    """Study-site eligible admissions meeting the arteriovenous malformation (AVM) rule."""
     return _dx(spark, location, "AVM")
 
 
 def dx_ais(spark: SparkSession, location: str) -> DataFrame:
+    """Study-site eligible admissions meeting the acute ischaemic stroke (AIS) rule."""
     return _dx(spark, location, "AIS")
 
 
 def dx_abm(spark: SparkSession, location: str) -> DataFrame:
+    """Study-site eligible admissions meeting the bacterial meningitis or brain abscess (ABM) rule."""
     return _dx(spark, location, "ABM")
 
 
 def dx_enc(spark: SparkSession, location: str) -> DataFrame:
+    """Study-site eligible admissions meeting the encephalitis (ENC) rule."""
     return _dx(spark, location, "ENC")
 
 
 def dx_sep(spark: SparkSession, location: str) -> DataFrame:
+    """Study-site eligible admissions meeting the status epilepticus or epilepsy (SEP) rule."""
     return _dx(spark, location, "SEP")
 
 
 def dx_cfx(spark: SparkSession, location: str) -> DataFrame:
+    """Study-site eligible admissions meeting the isolated cervical spine injury (CFX) rule."""
     return _dx(spark, location, "CFX")
 
 
 def dx_sdh(spark: SparkSession, location: str) -> DataFrame:
+    """Study-site eligible admissions meeting the non-traumatic subdural haemorrhage (SDH) rule."""
     return _dx(spark, location, "SDH")
 
 
 def dx_hc(spark: SparkSession, location: str) -> DataFrame:
+    """Study-site eligible admissions meeting the hydrocephalus (HC) rule."""
     return _dx(spark, location, "HC")
 
 
 def dx_tum(spark: SparkSession, location: str) -> DataFrame:
+    """Study-site eligible admissions meeting the brain tumour (TUM) rule."""
     return _dx(spark, location, "TUM")
 
 
 def dx_rule_matrix(spark: SparkSession, location: str) -> DataFrame:
+    """Which diagnosis rules each study-site admission meets, with the first-match group."""
     b = build(spark, location)
     return phenotypes.rule_matrix(b.site_admissions, b.reg.dors)
 
 
 def dx_group_by_year(spark: SparkSession, location: str) -> DataFrame:
+    """Classified study-site admissions and distinct patients per year and group."""
     return reports.dx_group_by_year(build(spark, location))
 
 
 def approx_patients_per_group(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate distinct patients and exact admissions per diagnosis group."""
     return reports.approx_patients_per_group(build(spark, location))
 
 
 # Stays and links ----------------------------------------------------------
 def unit_stays(spark: SparkSession, location: str) -> DataFrame:
+    """ICU stays at the two study units (exact unit names)."""
     return build(spark, location).unit_stays
 
 
 def link_stays_to_admissions(spark: SparkSession, location: str) -> DataFrame:
+    """Every stay-admission pair of one patient within 14 days of the ICU admission day."""
     return build(spark, location).links()
 
 
 def links_with_diagnosis(spark: SparkSession, location: str) -> DataFrame:
+    """Candidate links with the admission's diagnosis and procedure text and group."""
     return build(spark, location).links_with_diagnosis()
 
 
@@ -203,35 +235,43 @@ def classified_links(spark: SparkSession, location: str) -> DataFrame:
 
 
 def rank_links_time_first(spark: SparkSession, location: str) -> DataFrame:
+    """Each stay's classified candidates numbered by earliest day, then diagnosis priority."""
     return build(spark, location).ranked_links(linkage.TIME_FIRST)
 
 
 def rank_links_priority_first(spark: SparkSession, location: str) -> DataFrame:
+    """Each stay's classified candidates numbered by diagnosis priority, then earliest day."""
     return build(spark, location).ranked_links(linkage.PRIORITY_FIRST)
 
 
 def ranking_disagreement(spark: SparkSession, location: str) -> DataFrame:
+    """Stays whose chosen admission differs between the two rankings."""
     return reports.ranking_disagreement(build(spark, location))
 
 
 def link_candidate_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Per study-unit stay: candidates, classified candidates and ties on the earliest day."""
     return reports.link_candidate_profile(build(spark, location))
 
 
 def unlinked_study_stays(spark: SparkSession, location: str) -> DataFrame:
+    """Study-unit stays without a study-site admission in the window, for linkage review."""
     return reports.unlinked_study_stays(build(spark, location))
 
 
 def repeat_linked_stays(spark: SparkSession, location: str) -> DataFrame:
+    """Patients with several linked stays, the stay kept and the groups involved."""
     return reports.repeat_linked_stays(build(spark, location))
 
 
 # Stay variables -----------------------------------------------------------
 def sofa_worst(spark: SparkSession, location: str) -> DataFrame:
+    """Worst daily consciousness values per stay over its organ-failure rows."""
     return features.sofa_worst(build(spark, location).reg.sir_sofa)
 
 
 def attach_severity(spark: SparkSession, location: str) -> DataFrame:
+    """Every stay with its admission severity score row and worst daily consciousness values."""
     return features.attach_severity(build(spark, location).reg)
 
 
@@ -240,10 +280,12 @@ def _stay(spark: SparkSession, location: str, *groups: str, **config) -> DataFra
 
 
 def stay_descriptors(spark: SparkSession, location: str) -> DataFrame:
+    """Unit name and ICU admission, discharge and length-of-stay values per stay."""
     return _stay(spark, location, "unit_name", "stay_times")
 
 
 def consciousness_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Admission and worst daily consciousness scores per stay."""
     return _stay(spark, location, "consciousness_scores")
 
 
@@ -256,83 +298,103 @@ def membership_flags(spark: SparkSession, location: str) -> DataFrame:
 
 
 def hospital_type(spark: SparkSession, location: str) -> DataFrame:
+    """English hospital category of each stay."""
     return _stay(spark, location, "hospital_type")
 
 
 def body_measures(spark: SparkSession, location: str) -> DataFrame:
+    """Height, weight and body-mass index at ICU admission."""
     return _stay(spark, location, "body_measures")
 
 
 def dnr_flag(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each stay has a limitation-of-care record."""
     return _stay(spark, location, "dnr_flag")
 
 
 def discharge_timing(spark: SparkSession, location: str) -> DataFrame:
+    """Daytime (10-16), night and after-hours flags of each ICU discharge, by UTC time."""
     return _stay(spark, location, "discharge_timing")
 
 
 def discharge_timing_8_16(spark: SparkSession, location: str) -> DataFrame:
+    """Discharge flags with daytime covering hours 8 to 16."""
     return _stay(spark, location, "discharge_timing", daytime=(8, 16))
 
 
 def worst_consciousness(spark: SparkSession, location: str) -> DataFrame:
+    """Admission and worst daily consciousness scores per stay, and the worse of each pair."""
     return _stay(spark, location, "consciousness_scores", "worst_consciousness")
 
 
 def obtunded_flags(spark: SparkSession, location: str) -> DataFrame:
+    """Whether any recorded consciousness score of a stay is below normal."""
     return _stay(spark, location, "obtunded_flags")
 
 
 def unconscious_flags(spark: SparkSession, location: str) -> DataFrame:
+    """Whether any recorded consciousness score of a stay is in the unconscious range."""
     return _stay(spark, location, "unconscious_flags")
 
 
 def consciousness_level(spark: SparkSession, location: str) -> DataFrame:
+    """Five-level consciousness category from the admission scores."""
     return _stay(spark, location, "consciousness_level")
 
 
 def ventilation_flags(spark: SparkSession, location: str) -> DataFrame:
+    """Assisted, invasive and non-invasive ventilation flags per stay."""
     return _stay(spark, location, "ventilation_flags")
 
 
 def oxygenation(spark: SparkSession, location: str) -> DataFrame:
+    """Oxygenation ratio, oxygen pressure and hypoxia flag at ICU admission."""
     return _stay(spark, location, "oxygenation")
 
 
 def ards_flag(spark: SparkSession, location: str) -> DataFrame:
+    """ARDS flag with the definition's reading of unmeasured cases."""
     return _stay(spark, location, "ards_flag")
 
 
 def ards_flag_null_reading(spark: SparkSession, location: str) -> DataFrame:
+    """ARDS flag that is NULL exactly when the ratio or ventilator status is unknown."""
     return _stay(spark, location, "ards_flag", ards_reading=features.NULL_WHEN_UNKNOWN)
 
 
 def respiratory_instability(spark: SparkSession, location: str) -> DataFrame:
+    """Whether a stay has a diagnosis or procedure marking respiratory failure."""
     return _stay(spark, location, "respiratory_instability")
 
 
 def cardiovascular_flags(spark: SparkSession, location: str) -> DataFrame:
+    """Blood pressure and heart rate at ICU admission with threshold flags."""
     return _stay(spark, location, "cardiovascular_flags")
 
 
 def hemodynamic_instability(spark: SparkSession, location: str) -> DataFrame:
+    """Whether a stay has a diagnosis or procedure marking circulatory instability."""
     return _stay(spark, location, "hemodynamic_instability")
 
 
 def high_norepinephrine(spark: SparkSession, location: str) -> DataFrame:
+    """Whether any daily row of a stay records the high norepinephrine dose band."""
     return _stay(spark, location, "high_norepinephrine")
 
 
 def general_severity(spark: SparkSession, location: str) -> DataFrame:
+    """Severity score, lowest pH and highest temperature with acidosis and hypothermia flags."""
     return _stay(spark, location, "general_severity")
 
 
 def stay_features(spark: SparkSession, location: str) -> DataFrame:
+    """All 49 stay variables for every stay at every unit, stored as a table."""
     return store(build(spark, location).stay_features(), "stay_features")
 
 
 # Cohort -------------------------------------------------------------------
 def linked_stay_rows(spark: SparkSession, location: str) -> DataFrame:
+    """One 63-column row per linked stay: chosen admission, outcomes and stay variables."""
     return build(spark, location).linked_stay_rows()
 
 
@@ -349,6 +411,7 @@ def first_stay_per_patient(spark: SparkSession, location: str) -> DataFrame:
 
 
 def cohort_summary(spark: SparkSession, location: str) -> DataFrame:
+    """The study cohort: one 63-column row per patient."""
     return build(spark, location).cohort_summary()
 
 
@@ -358,66 +421,82 @@ def cohort_summary_priority_first(spark: SparkSession, location: str) -> DataFra
 
 
 def tbi_30day_mortality(spark: SparkSession, location: str) -> DataFrame:
+    """Cohort patients whose first stay links to traumatic brain injury, with 30-day death."""
     return reports.tbi_30day_mortality(build(spark, location))
 
 
 def cohort_group_mortality(spark: SparkSession, location: str) -> DataFrame:
+    """Cohort patients and deaths within each horizon per diagnosis group."""
     return reports.cohort_group_mortality(build(spark, location))
 
 
 def cohort_table_one(spark: SparkSession, location: str) -> DataFrame:
+    """Descriptive table of the cohort per diagnosis group."""
     return reports.cohort_table_one(build(spark, location))
 
 
 def group_severity_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Counts of severity and treatment markers per diagnosis group."""
     return reports.group_severity_profile(build(spark, location))
 
 
 def saps_score_band_mortality(spark: SparkSession, location: str) -> DataFrame:
+    """Observed 30-day mortality per ten-point band of the severity score."""
     return reports.saps_score_band_mortality(build(spark, location))
 
 
 def afterhours_discharge_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    """Mortality per diagnosis group and after-hours ICU discharge."""
     return reports.afterhours_discharge_outcomes(build(spark, location))
 
 
 def cohort_attrition(spark: SparkSession, location: str) -> DataFrame:
+    """Rows left after each selection step of the cohort."""
     return reports.cohort_attrition(build(spark, location))
 
 
 def icu_readmissions(spark: SparkSession, location: str) -> DataFrame:
+    """Study-unit stays of cohort patients within 48 hours after the cohort stay's discharge."""
     return reports.icu_readmissions(build(spark, location))
 
 
 def group_outcome_by_hospital_type(spark: SparkSession, location: str) -> DataFrame:
+    """Cohort patients and deaths per diagnosis group and hospital type."""
     return reports.group_outcome_by_hospital_type(build(spark, location))
 
 
 def dx_group_mortality_by_year(spark: SparkSession, location: str) -> DataFrame:
+    """Cohort patients and 30-day deaths per admission year and group."""
     return reports.dx_group_mortality_by_year(build(spark, location))
 
 
 def length_of_stay_by_group(spark: SparkSession, location: str) -> DataFrame:
+    """ICU minutes of cohort stays per diagnosis group: count, median and 90th percentile."""
     return reports.length_of_stay_by_group(build(spark, location))
 
 
 def treatment_limitation_by_severity(spark: SparkSession, location: str) -> DataFrame:
+    """Limitation-of-care records per severity-score band of the cohort."""
     return reports.treatment_limitation_by_severity(build(spark, location))
 
 
 def d30_mortality_model(spark: SparkSession, location: str) -> DataFrame:
+    """Logistic model of 30-day death on severity score and age in the cohort."""
     cohort = build(spark, location).cohort(["general_severity"])
     return model.logistic_model(cohort, "d30", ["SAPS_total_score", "age"])
 
 
 # Validation ---------------------------------------------------------------
 def death_record_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    """Death records missing a date, malformed, rolled over or dated before admission."""
     return quality.death_record_anomalies(build(spark, location).reg)
 
 
 def orphan_child_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Per ICU child table: rows, rows without a stay, and such stay ids."""
     return quality.orphan_child_rows(build(spark, location).reg)
 
 
 def approx_icu_minutes_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of ICU minutes per unit."""
     return reports.approx_icu_minutes_quantiles(build(spark, location))

@@ -47,10 +47,19 @@ def _folder(spark: SparkSession, job: str, location: str) -> str:
     return stable_folder(spark, f"streams/{job}", f"{_LAYOUT_VERSION}:{location}")
 
 
-def run_sofa_worst(stream: DataFrame, folder: str) -> DataFrame:
+def _start(writer, trigger: dict | None):
+    """Start a stream; by default process everything available now, then stop."""
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def run_sofa_worst(stream: DataFrame, folder: str, trigger: dict | None = None) -> DataFrame:
     """Maintain worst daily values per stay from a stream of organ-failure rows.
 
-    Returns the current per-stay table once all available rows are processed.
+    ``trigger`` takes ``DataStreamWriter.trigger`` arguments, for example
+    ``{"processingTime": "1 minute"}`` for a job that keeps running (stop it
+    through ``spark.streams``; the returned table reads the update log as it
+    stands once a first micro-batch is committed). By default all available
+    rows are processed and the current per-stay table is returned.
     """
     spark = stream.sparkSession
     updates = f"{folder}/updates"
@@ -58,15 +67,15 @@ def run_sofa_worst(stream: DataFrame, folder: str) -> DataFrame:
     def append_changes(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(updates)
 
-    query = (
+    writer = (
         sofa_worst(stream)
         .writeStream.outputMode("update")
         .foreachBatch(append_changes)
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    query = _start(writer, trigger)
+    if trigger is None:
+        query.awaitTermination()
     return current_sofa_worst(spark, updates)
 
 
@@ -81,38 +90,44 @@ def current_sofa_worst(spark: SparkSession, updates: str) -> DataFrame:
 
 
 def sofa_worst_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Worst daily consciousness values per stay, kept current from a stream of organ-failure rows."""
     stream = read_stream(spark, location, "sir_sofa")
     return run_sofa_worst(stream, _folder(spark, "sofa_worst", location))
 
 
-def _append_to_table(df: DataFrame, folder: str) -> DataFrame:
-    query = (
+def _append_to_table(df: DataFrame, folder: str, trigger: dict | None = None) -> DataFrame:
+    writer = (
         df.writeStream.outputMode("append")
         .format("parquet")
         .option("path", f"{folder}/table")
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    query = _start(writer, trigger)
+    if trigger is None:
+        query.awaitTermination()
     # Reading the sink folder goes through its metadata log: only committed files are seen.
     return df.sparkSession.read.parquet(f"{folder}/table")
 
 
-def run_stay_links(stays: DataFrame, site_admissions: DataFrame, folder: str, config: StudyConfig) -> DataFrame:
+def run_stay_links(
+    stays: DataFrame, site_admissions: DataFrame, folder: str, config: StudyConfig, trigger: dict | None = None
+) -> DataFrame:
     """Link each arriving stay to the fixed numbered study-site admissions; append the links."""
     units = selection.unit_stays(stays, config.study_units)
     links = linkage.link_stays_to_admissions(units, site_admissions, config.days_before, config.days_after)
-    return _append_to_table(links, folder)
+    return _append_to_table(links, folder, trigger)
 
 
 def stay_link_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Links of arriving ICU stays to the numbered study-site admissions, appended exactly once."""
     build = CohortBuild(read_registry(spark, location))
     stays = read_stream(spark, location, "sir_basdata")
     return run_stay_links(stays, build.site_admissions, _folder(spark, "stay_links", location), build.config)
 
 
-def run_classification(admissions: DataFrame, dors: DataFrame, folder: str, config: StudyConfig) -> DataFrame:
+def run_classification(
+    admissions: DataFrame, dors: DataFrame, folder: str, config: StudyConfig, trigger: dict | None = None
+) -> DataFrame:
     """Classify each arriving eligible study-site admission; append the classified rows.
 
     No admission id is assigned: a dense id needs the whole table, which a
@@ -121,10 +136,11 @@ def run_classification(admissions: DataFrame, dors: DataFrame, folder: str, conf
     eligible = selection.eligible_admissions(admissions, config.min_age, config.first_day)
     site = selection.site_admissions(eligible, config.study_sites)
     classified = phenotypes.classify(site, dors)
-    return _append_to_table(classified.select("LopNr", "INDATUM", "Diagnos", "Op", "DX_GROUP"), folder)
+    return _append_to_table(classified.select("LopNr", "INDATUM", "Diagnos", "Op", "DX_GROUP"), folder, trigger)
 
 
 def classify_admissions_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Diagnosis groups of arriving eligible study-site admissions, appended exactly once."""
     reg = read_registry(spark, location)
     admissions = read_stream(spark, location, "par")
     return run_classification(admissions, reg.dors, _folder(spark, "classify", location), StudyConfig())
