@@ -5,7 +5,8 @@ tables (``par``, ``dors``, ``sir_basdata`` ...). The statements are written
 directly from the study definition with plain window functions, ``IN``
 subqueries and ``CASE`` chains, so they are an independent statement of what
 each job returns. NULLs sort first in every ordering, as in the study's
-definition of the admission order.
+definition of the admission order; ``greatest`` and ``least`` skip NULLs, as
+the worst-value columns require.
 """
 
 from __future__ import annotations
@@ -195,12 +196,9 @@ def _stay_select(first_hour: int = 10, null_reading: bool = False) -> str:
         {_discharge(first_hour)},
         p.SAPS3_GCS AS SAPS_GCS, p.SAPS3_GCS_Motorik AS SAPS_GCSm, p.SAPS3_RLS85 AS SAPS_RLS85,
         o.MAX_RLS85 AS SOFA_worst_RLS85, o.MIN_GCS AS SOFA_worst_GCS, o.MIN_GCS_Motorik AS SOFA_worst_GCSm,
-        CASE WHEN p.SAPS3_RLS85 IS NULL THEN o.MAX_RLS85 WHEN o.MAX_RLS85 IS NULL THEN p.SAPS3_RLS85
-             ELSE greatest(p.SAPS3_RLS85, o.MAX_RLS85) END AS overall_worst_RLS85,
-        CASE WHEN p.SAPS3_GCS IS NULL THEN o.MIN_GCS WHEN o.MIN_GCS IS NULL THEN p.SAPS3_GCS
-             ELSE least(p.SAPS3_GCS, o.MIN_GCS) END AS overall_worst_GCS,
-        CASE WHEN p.SAPS3_GCS_Motorik IS NULL THEN o.MIN_GCS_Motorik WHEN o.MIN_GCS_Motorik IS NULL THEN p.SAPS3_GCS_Motorik
-             ELSE least(p.SAPS3_GCS_Motorik, o.MIN_GCS_Motorik) END AS overall_worst_GCSm,
+        greatest(p.SAPS3_RLS85, o.MAX_RLS85) AS overall_worst_RLS85,
+        least(p.SAPS3_GCS, o.MIN_GCS) AS overall_worst_GCS,
+        least(p.SAPS3_GCS_Motorik, o.MIN_GCS_Motorik) AS overall_worst_GCSm,
         {_any_hit(("p.SAPS3_GCS", "!= 15"), ("p.SAPS3_RLS85", "!= 1"))} AS SAPS_obtunded,
         {_any_hit(("o.MIN_GCS", "!= 15"), ("o.MAX_RLS85", "!= 1"), ("p.SAPS3_GCS", "!= 15"), ("p.SAPS3_RLS85", "!= 1"))} AS overall_obtunded,
         {_any_hit(("p.SAPS3_GCS", "< 9"), ("p.SAPS3_RLS85", "> 3"))} AS SAPS_unconcious,
