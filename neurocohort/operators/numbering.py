@@ -33,6 +33,7 @@ from neurocohort.session import materialize
 
 _PART = "_nc_part"
 _POS = "_nc_pos"
+_TIE = "_nc_tie"
 _ROW_INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -43,11 +44,19 @@ def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def _positioned(df: DataFrame, sort_key: Sequence[Column], num_partitions: int) -> DataFrame:
-    """Range-partition and sort by ``sort_key``; add partition index and in-partition position."""
-    ranged = df.repartitionByRange(num_partitions, *sort_key).sortWithinPartitions(*sort_key)
+    """Range-partition and sort by ``sort_key``; add partition index and in-partition position.
+
+    Rows that are equal in every sort column are interchangeable, so a unique
+    tie-breaker (the row's input position) is appended to the range key: many
+    identical copies of one row are then spread over several partitions
+    instead of all landing in one task.
+    """
+    tie = F.col(_TIE)
+    keyed = df.select("*", F.monotonically_increasing_id().alias(_TIE))
+    ranged = keyed.repartitionByRange(num_partitions, *sort_key, tie).sortWithinPartitions(*sort_key, tie)
     part = F.spark_partition_id()
     return ranged.select(
-        "*",
+        *[F.col(c) for c in df.columns],
         part.alias(_PART),
         (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _ROW_INDEX_BITS)).alias(_POS),
     )

@@ -56,3 +56,18 @@ def test_left_join_lookup_equals_a_plain_left_join(spark, skewed):
     for threshold in (1, 50, 10**9):  # every key heavy, only the hot key heavy, no key heavy
         got = left_join_lookup(skewed, lookup, "k", heavy_rows=threshold).select(*want.columns)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_identical_copies_are_spread_over_partitions(spark):
+    from neurocohort.operators.numbering import _positioned
+
+    # Half of the rows are copies of one row; the rest are distinct.
+    copies = [(1, "same")] * 2000 + [(i, f"r{i}") for i in range(2000)]
+    df = spark.createDataFrame(copies, "k long, v string").repartition(4)
+    order = [F.col("k"), F.col("v")]
+    sizes = [r["count"] for r in _positioned(df, order, 8).groupBy("_nc_part").count().collect()]
+    assert max(sizes) < 0.3 * len(copies)
+    numbered = number_rows(df, order, "n", num_partitions=8)
+    assert sorted(r.n for r in numbered.collect()) == list(range(1, len(copies) + 1))
+    want = df.withColumn("n", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    assert numbered.exceptAll(want).count() == 0 and want.exceptAll(numbered).count() == 0
