@@ -38,3 +38,12 @@ def test_command_line_runs_a_job(spark, small, scratch):
     assert {"cohort_summary", "registry_load", "sofa_worst_stream"} <= set(available())
     main(["stay_features", small, f"{scratch}/out"])
     assert spark.read.parquet(f"{scratch}/out").count() == spark.read.parquet(f"{small}/sir_basdata.parquet").count()
+
+
+def test_rerun_writes_the_same_tables_without_repeats(spark, small, scratch):
+    first_out, first = load_registry(spark, small, f"{scratch}/first")
+    second_out, second = load_registry(spark, small, f"{scratch}/second")
+    assert sorted(first.collect()) == sorted(second.collect())
+    for name in ("par", "dors", "sir_sofa"):
+        a, b = read_loaded(spark, first_out, name), read_loaded(spark, second_out, name)
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0
