@@ -39,3 +39,15 @@ def test_filters_reach_the_parquet_scan(spark, small):
     plan = physical_plan(jobs.unit_stays(spark, small))
     assert "PushedFilters: [In(AvdNamn" in plan
     assert "ReadSchema: struct<VtfId_LopNr:bigint,LopNr:bigint,InskrTidPunkt:bigint,UtskrTidPunkt:bigint,AvdNamn:string>" in plan
+
+
+def test_cohort_reads_stay_tables_only_for_chosen_stays(spark, small):
+    plan = jobs.cohort_summary(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    # sir_basdata and the five child tables are each semi-joined to the chosen stays.
+    assert plan.count("LeftSemi") == 6
+
+
+def test_group_mortality_reads_no_stay_child_tables(spark, small):
+    plan = physical_plan(jobs.cohort_group_mortality(spark, small))
+    for table in ("sir_saps3", "sir_sofa", "sir_atgarder", "sir_diagnoser", "sir_begransningar"):
+        assert f"{table}.parquet" not in plan
