@@ -67,6 +67,20 @@ class StudyConfig:
     # broadcast instead of relying on adaptive skew-join splitting.
     heavy_rows: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.ranking not in (linkage.TIME_FIRST, linkage.PRIORITY_FIRST):
+            raise ValueError(f"ranking must be {linkage.TIME_FIRST!r} or {linkage.PRIORITY_FIRST!r}")
+        if self.ards_reading not in (features.RATIO_AS_TRUTH, features.NULL_WHEN_UNKNOWN):
+            raise ValueError(
+                f"ards_reading must be {features.RATIO_AS_TRUTH!r} or {features.NULL_WHEN_UNKNOWN!r}"
+            )
+        if self.days_before < 0 or self.days_after < 0:
+            raise ValueError("the link window cannot be negative")
+        if not 0 <= self.daytime[0] <= self.daytime[1] <= 23:
+            raise ValueError("daytime must be (first_hour, last_hour) within 0-23")
+        if self.heavy_rows is not None and self.heavy_rows < 1:
+            raise ValueError("heavy_rows must be at least 1")
+
     @property
     def feature_options(self) -> dict:
         return {"daytime": self.daytime, "ards_reading": self.ards_reading}

@@ -293,3 +293,10 @@ def test_study_parameters_change_selection(spark):
     config = StudyConfig(min_age=16, study_sites=("51001", "11001"))
     b = CohortBuild(registry_from_frames(frames(spark, {"par": par})), config)
     assert sorted(r.LopNr for r in b.classified.where(F.col("DX_GROUP") == "TBI").collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("bad", [{"ranking": "nearest"}, {"ards_reading": "strict"}, {"days_before": -1},
+                                 {"daytime": (17, 8)}, {"heavy_rows": 0}])
+def test_study_config_rejects_bad_parameters(bad):
+    with pytest.raises(ValueError):
+        StudyConfig(**bad)
