@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from neurocohort.session import materialize
+
 _COEFFICIENTS = StructType([
     StructField("term", StringType(), False),
     StructField("coefficient", DoubleType(), True),
@@ -18,20 +20,25 @@ _COEFFICIENTS = StructType([
 
 
 def logistic_model(
-    rows: DataFrame, outcome: str, predictors: Sequence[str], max_iter: int = 200
+    rows: DataFrame, outcome: str, predictors: Sequence[str], max_iter: int = 50
 ) -> DataFrame:
     """Unpenalised maximum-likelihood logistic regression, fitted with Spark ML.
 
-    Rows with a NULL outcome or predictor are left out. The fit is
-    distributed: each L-BFGS iteration is one aggregation over the rows.
-    Returns one row per term ('intercept' first) with its coefficient and
-    the number of rows used.
+    Rows with a NULL outcome or predictor are left out. The fit is a binomial
+    generalized linear model solved by iteratively reweighted least squares:
+    each iteration is one distributed aggregation of a small normal-equation
+    system, and a handful of iterations reach the maximum. Returns one row
+    per term ('intercept' first) with its coefficient and the number of rows
+    used.
     """
     used = rows.select(F.col(outcome).cast("double").alias("_label"), *predictors).dropna()
+    # Every solver iteration reads its input again: store the few model columns
+    # once instead of re-running the whole cohort build per iteration.
+    used = materialize(used, "model_input")
     vectors = VectorAssembler(inputCols=list(predictors), outputCol="_features").transform(used)
-    fitter = LogisticRegression(
-        featuresCol="_features", labelCol="_label", regParam=0.0, elasticNetParam=0.0,
-        standardization=True, maxIter=max_iter, tol=1e-10, family="binomial",
+    fitter = GeneralizedLinearRegression(
+        featuresCol="_features", labelCol="_label", family="binomial", link="logit",
+        regParam=0.0, maxIter=max_iter, tol=1e-10,
     )
     fitted = fitter.fit(vectors)
     n = int(used.count())
