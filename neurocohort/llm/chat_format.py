@@ -71,8 +71,8 @@ def assemble(columns: list[pa.Array | str], rows: int) -> tuple[pa.LargeStringAr
     source, out = np.concatenate(sources), np.empty(offsets[-1], np.uint8)
     for at in range(0, len(start), 1 << 16):
         part = slice(at, at + (1 << 16))
-        n, to = length.ravel()[part], offsets[part]
-        gather = np.repeat(start[part] - to, n) + np.arange(to[0] if len(to) else 0, to[0] + n.sum() if len(to) else 0)
+        n, to = length.ravel()[part], offsets[:-1][part]
+        gather = np.repeat(start[part] - to, n) + np.arange(to[0], to[0] + n.sum())
         out[to[0] : to[0] + len(gather)] = source[gather]
     ends = np.ascontiguousarray(offsets[:: len(columns)])
     return pa.LargeStringArray.from_buffers(rows, pa.py_buffer(ends), pa.py_buffer(out)), length

@@ -28,14 +28,9 @@ from pyspark.sql import functions as F
 SPACE = "▁"  # stands for a space in tokens
 LENGTH_BITS, LENGTH = 10, 1023  # an automaton match is a token id and, in the lowest bits, its length
 REMEMBERED = 250_000  # words kept in each of two generations
-LETTER, OTHER = r"[^\W\d_]", rf"[^\w{SPACE}]|[\d_]"  # every character but the space mark is one or the other
 PROBES = ["a  b", "  x\ty ", "ä一\U0001f600", "1\n2", " "]
 
 
-def _is_letter(character: str) -> bool:
-    return bool(re.match(LETTER, character))
-
-
 class _Fits(dict):
     """Whether merging the characters of two tokens, given as matches, gives just these two.
 
@@ -82,16 +77,22 @@ class PieceModel:
             self._surface[i] = name.replace(SPACE, " ").encode()
         if len(self._byte_ids) != 256 or any(re.search(f"[^{SPACE}]{SPACE}", name) for name in self._ids):
             raise ValueError("the model has no byte fallback, or tokens that go on after a word's end")
-        self._words = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        if not any(_is_letter(a) != _is_letter(b) for t in self._ids for a, b in zip(t, t[1:]) if a != SPACE):
-            # No token joins letters to other characters, so those need not be remembered together.
-            self._words = re.compile(rf"{SPACE}+(?:{LETTER}+|(?:{OTHER})+)?|{LETTER}+|(?:{OTHER})+")
+        apart = re.escape("".join(sorted(self._separators())))
+        self._words = re.compile(f"{SPACE}*[{apart}]+|{SPACE}*[^{SPACE}{apart}]+|{SPACE}+" if apart else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
         self._prepare()
         self._recent, self._older = {}, {}
         for text in PROBES:
             if self.encode(text).tolist() != library.encode(text):
                 raise ValueError("the model normalises text in a way that this encoder does not")
 
+    def _separators(self) -> set[str]:
+        """Characters other than letters that no token joins to a letter; the space mark is not one of them."""
+        apart = {c for c in set().union(*self._ids, map(chr, range(128))) - {SPACE} if not c.isalpha()}
+        joined = {(a, b) for t in self._ids for a, b in zip(t, t[1:]) if a != SPACE}
+        while mixed := {c for pair in joined if (pair[0] in apart) != (pair[1] in apart) for c in pair if c in apart}:
+            apart -= mixed
+        return apart
+
     def _prepare(self) -> None:
         """Rank the tokens and find, for each, its outer parts and when merging uses them up."""
         words = [t for t in self._ids if t.strip(SPACE)]

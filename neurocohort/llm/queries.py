@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neurocohort.llm import decontaminate, lattice, pieces, sharding, simhash, url_filter, warc
+from neurocohort.llm import (
+    chat_format,
+    decontaminate,
+    language_model,
+    lattice,
+    pieces,
+    sharding,
+    simhash,
+    toxicity,
+    url_filter,
+    warc,
+)
 
 URL_RULES = [
     ("allow", "com", "/"),
@@ -20,12 +35,18 @@ PHRASE_WORDS = 10
 SHINGLE_WORDS = 3
 SIMHASH_BITS = 3
 SHARDS = 40
+TOXIC = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(id_col: str, n: int) -> Column:
+    """Which of ``n`` folds a row is in, by the checksum of its id as text."""
+    return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(n))
+
+
 def _unsigned_hex(number: Column) -> Column:
     return F.lpad(F.lower(F.hex(number)), 16, "0")
 
@@ -100,3 +121,55 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of every document under a model of four fifths of them, and under plain token counts."""
+    held_out = _fold("doc_id", 5) == 1
+    found = language_model.score_texts(_table(spark, folder, "documents"), ~held_out)
+    return found.select(
+        F.col("id").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+        (-F.col("score") * math.log2(10) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
+    )
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, by a network trained on three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = _fold("doc_id", 4) == 2
+    network = toxicity.fit(docs, _table(spark, folder, "labels"), ~held_out)
+    return toxicity.score_documents(docs, network).select(
+        F.col("id").alias("doc_id"), (_fold("id", 4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    )
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training, then digest the turns and loss texts parsed back from the result."""
+
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("conv_id", pa.int64()), *((n, pa.int64()) for n in ("n_turns", "loss_chars", "formatted_chars")), ("turns_sha256", pa.string()), ("loss_sha256", pa.string())])
+        conv_id, counts, digests = None, [0, 0, 0], [hashlib.sha256(), hashlib.sha256()]
+        ended = lambda: {"conv_id": conv_id, **dict(zip(schema.names[1:4], counts)), **dict(zip(schema.names[4:], (d.hexdigest() for d in digests)))}
+        for batch in batches:
+            done = []
+            for row in batch.to_pylist():
+                if row["conv_id"] != conv_id:
+                    if conv_id is not None:
+                        done.append(ended())
+                    conv_id, counts, digests = row["conv_id"], [0, 0, 0], [hashlib.sha256(), hashlib.sha256()]
+                for role, text in chat_format.parse(row["formatted"]):
+                    counts[0] += 1
+                    digests[0].update(f"{role}\n{text}\n".encode())
+                for start, stop in row["loss_spans"]:
+                    text = chat_format.unescape(row["formatted"][start:stop])
+                    counts[1] += len(text)
+                    digests[1].update(text.encode())
+                counts[2] += len(row["formatted"])
+            yield pa.RecordBatch.from_pylist(done, schema)
+        if conv_id is not None:
+            yield pa.RecordBatch.from_pylist([ended()], schema)
+
+    found = chat_format.format_conversations(conversations).mapInArrow(
+        read_back, "conv_id long, n_turns long, loss_chars long, formatted_chars long, turns_sha256 string, loss_sha256 string"
+    )
+    return found.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
