@@ -37,8 +37,8 @@ FREQUENT = 300_000  # tokens whose counts are broadcast at most; the others are
 CACHE_BITS = 20  # grams a scoring worker remembers
 LEVELS = np.concatenate([np.arange(64), 64 * 2 ** (np.arange(192) / 8)])  # counts are stored as one of these
 PRIOR = 0.3  # added to the count of either bit
-KNOWN = (0.5, 3.5)  # an order is unknown, little known or well known by how much it has seen
-GATES, STEPS, REACH = len(KNOWN) + 1, 24, 8.0  # steps of the correcting table, between logits of -REACH and REACH
+KNOWN = (0.5, 3.5, 30.5)  # how much an order has seen says whether it is unknown or how well it is known
+GATES, STEPS, REACH = len(KNOWN) + 1, 25, 8.0  # steps of the correcting table, between logits of -REACH and REACH
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 

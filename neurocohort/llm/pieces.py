@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import ahocorasick
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space in tokens
 LENGTH_BITS, LENGTH = 10, 1023  # an automaton match is a token id and, in the lowest bits, its length
+DOCUMENTS = 1000  # encoded at once
 REMEMBERED = 250_000  # words kept in each of two generations
 PROBES = ["a  b", "  x\ty ", "ä一\U0001f600", "1\n2", " "]
 
@@ -202,27 +203,35 @@ def load_model(model: bytes) -> PieceModel:
 
 
 def encode_documents(
-    docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", add_end: bool = True
+    docs: DataFrame,
+    model_path: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    add_end: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """(id, ids, decoded) of every row: its token ids, and the text that they decode to.
+    """(id, ids, decoded, carried) of every row: its token ids, and the text that they decode to.
 
     ``model_path`` is read on the machine that calls this and sent along with
-    the tasks. A null text is encoded as an empty one, which has only the end id.
+    the tasks. A null text is encoded as an empty one, which has only the end
+    id. ``carried`` is a struct of the columns named in ``carry``.
     """
     with open(model_path, "rb") as file:
         stored = docs.sparkSession.sparkContext.broadcast(file.read())
+    carried = F.struct(*carry) if carry else F.lit(None).cast("string")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), carried.alias("carried"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(stored.value)
         end = np.array([model.end_id] if add_end else [], np.int32)
         for batch in batches:
-            ids = [np.concatenate([model.encode(t.as_py() or ""), end]) for t in batch.column(1)]
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-            flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)), pa.array([model.decode(x) for x in ids], pa.string())],
-                ["id", "ids", "decoded"],
-            )
-
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "id long, ids array<int>, decoded string")
+            for at in range(0, batch.num_rows, DOCUMENTS):
+                part = batch.slice(at, DOCUMENTS)
+                ids = [np.concatenate([model.encode(t.as_py() or ""), end]) for t in part.column(1)]
+                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+                decoded = pa.array([model.decode(x) for x in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([part.column(0), lists, decoded, part.column(2)], ["id", "ids", "decoded", "carried"])
+
+    carried_type = rows.schema["carried"].dataType.simpleString()
+    return rows.mapInArrow(run, f"id long, ids array<int>, decoded string, carried {carried_type}")
