@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import ahocorasick
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"  # stands for a space in tokens
 LENGTH_BITS, LENGTH = 10, 1023  # an automaton match is a token id and, in the lowest bits, its length
 DOCUMENTS = 1000  # encoded at once
-REMEMBERED = 250_000  # words kept in each of two generations
+REMEMBERED = 500_000  # words kept in each of two generations
 PROBES = ["a  b", "  x\ty ", "ä一\U0001f600", "1\n2", " "]
 
 
@@ -54,6 +55,24 @@ class _Fits(dict):
         return fit
 
 
+class _Recent(dict):
+    """Results of ``compute`` for recent words, in two generations: what the younger lacks may be in the older."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self._compute, self._older = compute, {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self._older.get(word)
+        if found is None:
+            found = self._compute(word)
+        if len(self) >= REMEMBERED:
+            self._older = dict(self)
+            self.clear()
+        self[word] = found
+        return found
+
+
 class PieceModel:
     """Encodes and decodes with the vocabulary of one SentencePiece byte-pair model.
 
@@ -78,21 +97,25 @@ class PieceModel:
             self._surface[i] = name.replace(SPACE, " ").encode()
         if len(self._byte_ids) != 256 or any(re.search(f"[^{SPACE}]{SPACE}", name) for name in self._ids):
             raise ValueError("the model has no byte fallback, or tokens that go on after a word's end")
-        apart = re.escape("".join(sorted(self._separators())))
-        self._words = re.compile(f"{SPACE}*[{apart}]+|{SPACE}*[^{SPACE}{apart}]+|{SPACE}+" if apart else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+        self._words = self._word_pattern()
         self._prepare()
-        self._recent, self._older = {}, {}
+        self._recent = _Recent(self._ids_of)
         for text in PROBES:
             if self.encode(text).tolist() != library.encode(text):
                 raise ValueError("the model normalises text in a way that this encoder does not")
 
-    def _separators(self) -> set[str]:
-        """Characters other than letters that no token joins to a letter; the space mark is not one of them."""
-        apart = {c for c in set().union(*self._ids, map(chr, range(128))) - {SPACE} if not c.isalpha()}
-        joined = {(a, b) for t in self._ids for a, b in zip(t, t[1:]) if a != SPACE}
-        while mixed := {c for pair in joined if (pair[0] in apart) != (pair[1] in apart) for c in pair if c in apart}:
-            apart -= mixed
-        return apart
+    def _word_pattern(self) -> re.Pattern:
+        """Splits a text where no token can join what stands on both sides.
+
+        That is before every run of space marks, and between letters and other
+        characters if no token of the model joins the two.
+        """
+        numbers = "".join(c for c in sorted(set().union(*self._ids)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+        letter, other = rf"[^\W\d_{numbers}]", rf"(?:[^\w{SPACE}]|[\d_{numbers}])"
+        joined = re.compile(f"{letter}{other}|{other}{letter}")
+        if any(joined.search(token) for token in self._ids):
+            return re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+        return re.compile(f"{SPACE}*{letter}+|{SPACE}*{other}+|{SPACE}+")
 
     def _prepare(self) -> None:
         """Rank the tokens and find, for each, its outer parts and when merging uses them up."""
@@ -167,28 +190,18 @@ class PieceModel:
             end -= match & LENGTH or 1
         return ids[::-1]
 
-    def _remember(self, word: str) -> bytes:
-        found = self._older.get(word)
-        if found is None:
-            if word.startswith(SPACE * 2):  # runs of spaces have tokens with equal scores: merge them directly
-                ids = [i for t in self._merge(word)[0] for i in ([self._ids[t]] if t in self._ids else [self._byte_ids[b] for b in t.encode()])]
-            else:
-                ids = self._word_ids(word)
-            found = np.array(ids, np.int32).tobytes()
-        if len(self._recent) >= REMEMBERED:
-            self._older, self._recent = self._recent, {}
-        self._recent[word] = found
-        return found
+    def _ids_of(self, word: str) -> bytes:
+        if word.startswith(SPACE * 2):  # runs of spaces have tokens with equal scores: merge them directly
+            tokens = self._merge(word)[0]
+            ids = [i for t in tokens for i in ([self._ids[t]] if t in self._ids else [self._byte_ids[b] for b in t.encode()])]
+        else:
+            ids = self._word_ids(word)
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without an end id."""
-        if not text:
-            return np.empty(0, np.int32)
-        words = self._words.findall(SPACE + text.replace(" ", SPACE))
-        recent, found = self._recent.get, []
-        for word in words:
-            found.append(recent(word) or self._remember(word))
-        return np.frombuffer(b"".join(found), np.int32)
+        words = self._words.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        return np.frombuffer(b"".join(map(self._recent.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; control ids have none, and the space added before the text is taken off again."""
