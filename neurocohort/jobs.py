@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from neurocohort.operators import features, linkage, outcomes, phenotypes
 from neurocohort.plans import model, quality, reports
 from neurocohort.plans.study import CohortBuild, StudyConfig
-from neurocohort.session import new_run_folder
+from neurocohort.session import materialize
 from neurocohort.sources.loader import load_registry
 from neurocohort.sources.registry import TABLE_NAMES, read_registry
 
@@ -24,11 +24,9 @@ def build(spark: SparkSession, location: str, config: StudyConfig | None = None)
     return CohortBuild(read_registry(spark, location), config)
 
 
-def store(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as a Parquet table in a new folder of this run and return the stored table."""
-    path = new_run_folder(df.sparkSession, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def build_without_ids(spark: SparkSession, location: str) -> CohortBuild:
+    """A build for reports that return no admission ids, so that none are computed."""
+    return CohortBuild.without_ids(read_registry(spark, location))
 
 
 # Loading ------------------------------------------------------------------
@@ -114,14 +112,14 @@ def mortality_flags(spark: SparkSession, location: str) -> DataFrame:
 
 def admission_outcomes(spark: SparkSession, location: str) -> DataFrame:
     """Age, sex, tertiary centre and mortality per numbered admission, stored as a table."""
-    return store(build(spark, location).admission_outcomes(), "admission_outcomes")
+    return materialize(build(spark, location).admission_outcomes(), "admission_outcomes")
 
 
 # Diagnosis groups ---------------------------------------------------------
 def classify_admissions(spark: SparkSession, location: str) -> DataFrame:
     """Diagnosis group of every study-site admission (first matching rule), stored as a table."""
     classified = build(spark, location).classified.select("HADM_ID", "LopNr", "Diagnos", "DX_GROUP")
-    return store(classified, "classified_admissions")
+    return materialize(classified, "classified_admissions")
 
 
 def _dx(spark: SparkSession, location: str, group: str) -> DataFrame:
@@ -205,12 +203,12 @@ def dx_rule_matrix(spark: SparkSession, location: str) -> DataFrame:
 
 def dx_group_by_year(spark: SparkSession, location: str) -> DataFrame:
     """Classified study-site admissions and distinct patients per year and group."""
-    return reports.dx_group_by_year(build(spark, location))
+    return reports.dx_group_by_year(build_without_ids(spark, location))
 
 
 def approx_patients_per_group(spark: SparkSession, location: str) -> DataFrame:
     """Approximate distinct patients and exact admissions per diagnosis group."""
-    return reports.approx_patients_per_group(build(spark, location))
+    return reports.approx_patients_per_group(build_without_ids(spark, location))
 
 
 # Stays and links ----------------------------------------------------------
@@ -251,17 +249,17 @@ def ranking_disagreement(spark: SparkSession, location: str) -> DataFrame:
 
 def link_candidate_profile(spark: SparkSession, location: str) -> DataFrame:
     """Per study-unit stay: candidates, classified candidates and ties on the earliest day."""
-    return reports.link_candidate_profile(build(spark, location))
+    return reports.link_candidate_profile(build_without_ids(spark, location))
 
 
 def unlinked_study_stays(spark: SparkSession, location: str) -> DataFrame:
     """Study-unit stays without a study-site admission in the window, for linkage review."""
-    return reports.unlinked_study_stays(build(spark, location))
+    return reports.unlinked_study_stays(build_without_ids(spark, location))
 
 
 def repeat_linked_stays(spark: SparkSession, location: str) -> DataFrame:
     """Patients with several linked stays, the stay kept and the groups involved."""
-    return reports.repeat_linked_stays(build(spark, location))
+    return reports.repeat_linked_stays(build_without_ids(spark, location))
 
 
 # Stay variables -----------------------------------------------------------
@@ -389,7 +387,7 @@ def general_severity(spark: SparkSession, location: str) -> DataFrame:
 
 def stay_features(spark: SparkSession, location: str) -> DataFrame:
     """All 49 stay variables for every stay at every unit, stored as a table."""
-    return store(build(spark, location).stay_features(), "stay_features")
+    return materialize(build(spark, location).stay_features(), "stay_features")
 
 
 # Cohort -------------------------------------------------------------------
@@ -427,62 +425,62 @@ def tbi_30day_mortality(spark: SparkSession, location: str) -> DataFrame:
 
 def cohort_group_mortality(spark: SparkSession, location: str) -> DataFrame:
     """Cohort patients and deaths within each horizon per diagnosis group."""
-    return reports.cohort_group_mortality(build(spark, location))
+    return reports.cohort_group_mortality(build_without_ids(spark, location))
 
 
 def cohort_table_one(spark: SparkSession, location: str) -> DataFrame:
     """Descriptive table of the cohort per diagnosis group."""
-    return reports.cohort_table_one(build(spark, location))
+    return reports.cohort_table_one(build_without_ids(spark, location))
 
 
 def group_severity_profile(spark: SparkSession, location: str) -> DataFrame:
     """Counts of severity and treatment markers per diagnosis group."""
-    return reports.group_severity_profile(build(spark, location))
+    return reports.group_severity_profile(build_without_ids(spark, location))
 
 
 def saps_score_band_mortality(spark: SparkSession, location: str) -> DataFrame:
     """Observed 30-day mortality per ten-point band of the severity score."""
-    return reports.saps_score_band_mortality(build(spark, location))
+    return reports.saps_score_band_mortality(build_without_ids(spark, location))
 
 
 def afterhours_discharge_outcomes(spark: SparkSession, location: str) -> DataFrame:
     """Mortality per diagnosis group and after-hours ICU discharge."""
-    return reports.afterhours_discharge_outcomes(build(spark, location))
+    return reports.afterhours_discharge_outcomes(build_without_ids(spark, location))
 
 
 def cohort_attrition(spark: SparkSession, location: str) -> DataFrame:
     """Rows left after each selection step of the cohort."""
-    return reports.cohort_attrition(build(spark, location))
+    return reports.cohort_attrition(build_without_ids(spark, location))
 
 
 def icu_readmissions(spark: SparkSession, location: str) -> DataFrame:
     """Study-unit stays of cohort patients within 48 hours after the cohort stay's discharge."""
-    return reports.icu_readmissions(build(spark, location))
+    return reports.icu_readmissions(build_without_ids(spark, location))
 
 
 def group_outcome_by_hospital_type(spark: SparkSession, location: str) -> DataFrame:
     """Cohort patients and deaths per diagnosis group and hospital type."""
-    return reports.group_outcome_by_hospital_type(build(spark, location))
+    return reports.group_outcome_by_hospital_type(build_without_ids(spark, location))
 
 
 def dx_group_mortality_by_year(spark: SparkSession, location: str) -> DataFrame:
     """Cohort patients and 30-day deaths per admission year and group."""
-    return reports.dx_group_mortality_by_year(build(spark, location))
+    return reports.dx_group_mortality_by_year(build_without_ids(spark, location))
 
 
 def length_of_stay_by_group(spark: SparkSession, location: str) -> DataFrame:
     """ICU minutes of cohort stays per diagnosis group: count, median and 90th percentile."""
-    return reports.length_of_stay_by_group(build(spark, location))
+    return reports.length_of_stay_by_group(build_without_ids(spark, location))
 
 
 def treatment_limitation_by_severity(spark: SparkSession, location: str) -> DataFrame:
     """Limitation-of-care records per severity-score band of the cohort."""
-    return reports.treatment_limitation_by_severity(build(spark, location))
+    return reports.treatment_limitation_by_severity(build_without_ids(spark, location))
 
 
 def d30_mortality_model(spark: SparkSession, location: str) -> DataFrame:
     """Logistic model of 30-day death on severity score and age in the cohort."""
-    cohort = build(spark, location).cohort(["general_severity"])
+    cohort = build_without_ids(spark, location).cohort(["general_severity"])
     return model.logistic_model(cohort, "d30", ["SAPS_total_score", "age"])
 
 

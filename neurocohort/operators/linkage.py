@@ -120,6 +120,18 @@ def top_link(
     return best.select(*links.columns, F.lit(1).cast("long").alias("DX_ORDER"))
 
 
+def best_admission_per_day(admissions: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+    """Each patient's best classified admission per day: by diagnosis priority, then ``tie_break``.
+
+    Both rankings order a stay's candidates of one day this way, so a stay
+    that keeps one candidate needs no other. It then meets at most one
+    admission for each day of the link window, however many a patient has.
+    """
+    keyed = classified_links(admissions).withColumn("_nc_priority", link_priority(F.col("DX_GROUP")))
+    best = first_per_group(keyed, ["LopNr", "INDATUM"], ["_nc_priority", *tie_break], carry=admissions.columns)
+    return best.select(*admissions.columns)
+
+
 def membership_flags(
     df: DataFrame, child: DataFrame, key: str, flags: Mapping[str, Column]
 ) -> DataFrame:

@@ -31,17 +31,18 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from neurocohort.operators import selection
 from neurocohort.operators.numbering import number_rows
 from neurocohort.plans.study import CohortBuild, StudyConfig
-from neurocohort.sources.registry import TABLE_NAMES, Registry
+from neurocohort.sources.registry import SCHEMAS, TABLE_NAMES, Registry
 
 ID_BITS_PER_DELIVERY = 40
 DEFAULT_BUCKETS = 16  # raise for large registries, so that one bucket stays a small share of the rows
@@ -50,6 +51,8 @@ _BUCKET = "_nc_bucket"
 _COMMIT = StructType([
     StructField("delivery", LongType(), False),
     StructField("attempt", StringType(), False),
+    StructField("buckets", LongType(), True),
+    StructField("study", StringType(), True),
 ])
 
 _CHILD_TABLES = ("sir_saps3", "sir_sofa", "sir_atgarder", "sir_diagnoser", "sir_begransningar")
@@ -57,7 +60,12 @@ _PATIENT_TABLES = ("dors", "sir_basdata")
 
 
 class CohortStore:
-    """A stored cohort under ``root`` that is refreshed one delivery at a time."""
+    """A stored cohort under ``root`` that is refreshed one delivery at a time.
+
+    The number of buckets and the study definition are stored with the first
+    delivery. A store that exists keeps its number of buckets, whatever
+    ``buckets`` says, and refuses another study definition.
+    """
 
     def __init__(
         self, spark: SparkSession, root: str, config: StudyConfig | None = None, buckets: int = DEFAULT_BUCKETS
@@ -65,7 +73,12 @@ class CohortStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.config = config or StudyConfig()
+        self.study = repr(replace(self.config, num_partitions=None, heavy_rows=None))
         self.buckets = buckets
+        for stored in self._log()[:1]:
+            self.buckets = stored.buckets or buckets
+            if stored.study not in (None, self.study):
+                raise ValueError(f"the cohort stored in {self.root} has another study definition: {stored.study}")
 
     def _bucket(self, key: str) -> F.Column:
         return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
@@ -79,21 +92,29 @@ class CohortStore:
         return stored.join(wanted, [key, _BUCKET], "left_semi").drop(_BUCKET)
 
     # Commit log -----------------------------------------------------------
-    def commits(self) -> list[tuple[int, str]]:
-        """(delivery, attempt) of every committed delivery, in delivery order."""
+    def _log(self) -> list[Row]:
         try:
             log = self.spark.read.schema(_COMMIT).parquet(f"{self.root}/commits")
         except AnalysisException:
             return []
         # One small row per delivery: the log itself, not data.
-        return sorted((int(r.delivery), str(r.attempt)) for r in log.collect())
+        return sorted(log.collect(), key=lambda r: r.delivery)
+
+    def commits(self) -> list[tuple[int, str]]:
+        """(delivery, attempt) of every committed delivery, in delivery order."""
+        return [(int(r.delivery), str(r.attempt)) for r in self._log()]
 
     def _attempt(self, attempt: str) -> str:
         return f"{self.root}/attempts/{attempt}"
 
     def _committed(self, name: str, commits: Sequence[tuple[int, str]]) -> DataFrame | None:
         # Each committed attempt is its own partitioned table root; read each and union them.
-        parts = [self.spark.read.parquet(f"{self._attempt(a)}/{name}") for _, a in commits]
+        reader = self.spark.read
+        if name != "cohort":  # a delivery without rows of a table leaves a folder without files to infer from
+            extra = [StructField("HADM_ID", LongType())] if name == "admissions" else []
+            columns = SCHEMAS["par" if name == "admissions" else name].fields
+            reader = reader.schema(StructType([*columns, *extra, StructField(_BUCKET, IntegerType())]))
+        parts = [reader.parquet(f"{self._attempt(a)}/{name}") for _, a in commits]
         return reduce(DataFrame.unionByName, parts) if parts else None
 
     def current(self) -> DataFrame | None:
@@ -130,7 +151,7 @@ class CohortStore:
         admissions = self._committed("admissions", everything)
 
         def new(name: str) -> DataFrame:
-            return self.spark.read.parquet(f"{folder}/{name}")
+            return self._committed(name, [(delivery_no, attempt)])
 
         touched_stays = reduce(
             DataFrame.unionByName, [new(t).select("VtfId_LopNr") for t in _CHILD_TABLES]
@@ -156,7 +177,7 @@ class CohortStore:
         else:
             snapshot = rebuilt
         snapshot.write.parquet(f"{folder}/cohort")
-        commit = self.spark.createDataFrame([(delivery_no, attempt)], _COMMIT)
+        commit = self.spark.createDataFrame([(delivery_no, attempt, self.buckets, self.study)], _COMMIT)
         commit.coalesce(1).write.parquet(f"{self.root}/commits/delivery={delivery_no:06d}")
 
     def refresh(self, deliveries: Sequence[Registry]) -> DataFrame:
@@ -164,3 +185,22 @@ class CohortStore:
         for number, delivery in enumerate(deliveries):
             self.apply(number, delivery)
         return self.current()
+
+    def undelivered(self, extracts: Registry) -> Registry:
+        """The rows of ``extracts`` that no committed delivery holds, repeated rows counted."""
+        commits, c = self.commits(), self.config
+        if not commits:
+            return extracts
+        given = {name: extracts.table(name) for name in TABLE_NAMES}
+        given["par"] = selection.eligible_admissions(extracts.par, c.min_age, c.first_day)
+        for name, table in given.items():
+            stored = self._committed("admissions" if name == "par" else name, commits)
+            given[name] = table.exceptAll(stored.select(*table.columns))
+        return Registry(**given)
+
+    def catch_up(self, extracts: Registry) -> DataFrame:
+        """Apply whatever ``extracts`` holds beyond the deliveries so far; return the stored cohort."""
+        rest = self.undelivered(extracts)
+        if any(not rest.table(name).isEmpty() for name in TABLE_NAMES):
+            self.apply(max([-1, *(d for d, _ in self.commits())]) + 1, rest)
+        return self.current()

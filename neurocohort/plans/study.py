@@ -122,6 +122,13 @@ class CohortBuild:
         self.pin_ids = pin_ids
         self._given_admissions = admissions
 
+    @classmethod
+    def without_ids(cls, reg: Registry, config: StudyConfig | None = None) -> CohortBuild:
+        """A build whose ``HADM_ID`` is NULL, for reports that do not return it: nothing is sorted or stored to number admissions."""
+        c = config or StudyConfig()
+        eligible = selection.eligible_admissions(reg.par, c.min_age, c.first_day)
+        return cls(reg, c, admissions=eligible.withColumn("HADM_ID", F.lit(None).cast("long")))
+
     # Admissions -----------------------------------------------------------
     @cached_property
     def eligible(self) -> DataFrame:
@@ -183,13 +190,16 @@ class CohortBuild:
         )
 
     def _best_links(self, ranking: str | None, keys: Sequence[str], lead: Sequence[str]) -> DataFrame:
-        ranking = ranking or self.config.ranking
-        if self._given_admissions is None:
-            return linkage.top_link(self.candidate_links, ranking, keys=keys, lead=lead)
-        tertiary = selection.tertiary_flag(F.col("SJUKHUS"), list(self.config.tertiary_centres))
-        keyed = self.candidate_links.withColumn("_nc_tertiary", tertiary)
-        tie = ("UTDATUM", "_nc_tertiary", "SJUKHUS", "MVO", "Diagnos", "Op", "ALDER", "Kon", "HADM_ID")
-        return linkage.top_link(keyed, ranking, tie, keys=keys, lead=lead).drop("_nc_tertiary")
+        c = self.config
+        admissions, tie = self.classified, ("HADM_ID",)
+        if self._given_admissions is not None:
+            tertiary = selection.tertiary_flag(F.col("SJUKHUS"), list(c.tertiary_centres))
+            admissions = admissions.withColumn("_nc_tertiary", tertiary)
+            tie = ("UTDATUM", "_nc_tertiary", "SJUKHUS", "MVO", "Diagnos", "Op", "ALDER", "Kon", "HADM_ID")
+        daily = linkage.best_admission_per_day(admissions, tie)
+        carry = [*_CARRY, *(col for col in tie if col not in (*_CARRY, *linkage.LINK_COLUMNS))]
+        links = linkage.link_stays_to_admissions(self.unit_stays, daily, c.days_before, c.days_after, carry=carry)
+        return linkage.top_link(links, ranking or c.ranking, tie, keys=keys, lead=lead).drop("_nc_tertiary")
 
     def top_links(self, ranking: str | None = None) -> DataFrame:
         """The chosen admission of each linked stay, with the carried admission columns."""

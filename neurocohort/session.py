@@ -47,10 +47,13 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stable_folder(spark: SparkSession, purpose: str, identity: str) -> str:
-    """A folder under the checkpoint root that is the same for every run of one job.
+    """A folder that is the same for every run of one job, also in later applications.
 
     Restartable jobs (streams, incremental refreshes) keep their progress here
-    so that a rerun resumes instead of starting over.
+    so that a rerun resumes instead of starting over. It lies directly in the
+    folder that ``spark.checkpoint.dir`` names, because Spark gives each
+    application a new folder of its own below that. Where only
+    ``setCheckpointDir`` was called, progress lasts as long as the application.
     """
-    digest = uuid.uuid5(uuid.NAMESPACE_URL, identity).hex
-    return f"{checkpoint_root(spark)}/{purpose}/{digest}"
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+    return f"{root}/{purpose}/{uuid.uuid5(uuid.NAMESPACE_URL, identity).hex}"

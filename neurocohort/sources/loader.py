@@ -14,6 +14,8 @@ complete and self-contained.
 
 from __future__ import annotations
 
+import time
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,12 +52,17 @@ def split_bad_rows(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
 
 
 def load_registry(spark: SparkSession, location: str, output: str | None = None) -> tuple[str, DataFrame]:
-    """Type, check and write all eight extracts; return (run folder, per-table counts).
+    """Type, check and write all eight extracts; return (folder of this load, per-table counts).
+
+    Each load writes to a new folder below ``output`` and is recorded there
+    only when it is complete, so a load that was stopped can simply be run
+    again; :func:`latest_load` finds the last complete one.
 
     The counts table has ``table_name``, ``rows_in``, ``rows_kept`` and
     ``rows_quarantined`` and is computed from the written tables.
     """
-    out = output or new_run_folder(spark, "registry")
+    output = output or new_run_folder(spark, "registry")
+    out = f"{output.rstrip('/')}/load-{uuid.uuid4().hex}"
     quarantine_parts = []
     for name in TABLE_NAMES:
         kept, bad = split_bad_rows(read_table(spark, location, name), name)
@@ -64,9 +71,16 @@ def load_registry(spark: SparkSession, location: str, output: str | None = None)
     reduce(DataFrame.unionByName, quarantine_parts).write.mode("errorifexists").parquet(
         f"{out}/quarantine"
     )
+    record = spark.createDataFrame([(out, time.time())], "folder string, finished double")
+    record.coalesce(1).write.mode("append").parquet(f"{output.rstrip('/')}/finished")
     return out, load_counts(spark, location, out)
 
 
+def latest_load(spark: SparkSession, output: str) -> str:
+    """The folder of the last complete load that :func:`load_registry` wrote below ``output``."""
+    return spark.read.parquet(f"{output.rstrip('/')}/finished").orderBy(F.desc("finished")).first()["folder"]
+
+
 def load_counts(spark: SparkSession, location: str, out: str) -> DataFrame:
     """Rows read, kept and quarantined per table, counted from the source and the written tables."""
     zero = F.lit(0).cast("long")

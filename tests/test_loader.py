@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from neurocohort.sources.loader import load_registry, read_loaded
+from neurocohort.sources.loader import latest_load, load_registry, read_loaded
 from tests.helpers import write_location
 
 
@@ -42,7 +42,9 @@ def test_command_line_runs_a_job(spark, small, scratch):
 
 def test_rerun_writes_the_same_tables_without_repeats(spark, small, scratch):
     first_out, first = load_registry(spark, small, f"{scratch}/first")
-    second_out, second = load_registry(spark, small, f"{scratch}/second")
+    spark.range(1).write.parquet(f"{scratch}/first/load-stopped/typed/par")  # what a stopped load leaves
+    second_out, second = load_registry(spark, small, f"{scratch}/first")
+    assert first_out != second_out == latest_load(spark, f"{scratch}/first")
     assert sorted(first.collect()) == sorted(second.collect())
     for name in ("par", "dors", "sir_sofa"):
         a, b = read_loaded(spark, first_out, name), read_loaded(spark, second_out, name)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neurocohort.plans.refresh import CohortStore
-from neurocohort.plans.study import CohortBuild
+from neurocohort.plans.study import CohortBuild, StudyConfig
 from neurocohort.sources.registry import TABLE_NAMES, Registry, read_registry
 from tests.helpers import rows
 
@@ -54,3 +56,23 @@ def test_restart_resumes_and_ids_stay_stable(spark, small, scratch):
     assert rows(without_id(resumed)) == rows(without_id(full))
     unchanged = [p for p in before if p in after]
     assert unchanged  # patients present after both deliveries keep an id chosen from stored admissions
+
+
+def test_a_store_keeps_its_bucket_count_and_study(spark, small, scratch):
+    parts = deliveries(read_registry(spark, small), 2)
+    CohortStore(spark, scratch, buckets=4).apply(0, parts[0])
+    stored = CohortStore(spark, scratch, buckets=8).refresh(parts)
+    assert rows(without_id(stored)) == rows(without_id(CohortBuild(union(parts)).cohort_summary()))
+    with pytest.raises(ValueError, match="another study definition"):
+        CohortStore(spark, scratch, StudyConfig(min_age=30))
+
+
+def test_catching_up_takes_only_new_rows(spark, small, scratch):
+    reg = read_registry(spark, small)
+    half = replace(reg, sir_basdata=reg.sir_basdata.where("VtfId_LopNr % 2 = 0"), par=reg.par.where("LopNr % 3 > 0"))
+    store = CohortStore(spark, scratch)
+    assert rows(without_id(store.catch_up(half))) == rows(without_id(CohortBuild(half).cohort_summary()))
+    assert store.undelivered(reg).sir_basdata.count() == reg.sir_basdata.where("VtfId_LopNr % 2 != 0").count()
+    for _ in range(2):  # the second time there is nothing new
+        assert rows(without_id(store.catch_up(reg))) == rows(without_id(CohortBuild(reg).cohort_summary()))
+        assert [d for d, _ in store.commits()] == [0, 1]

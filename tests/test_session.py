@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from pathlib import Path
+
 from neurocohort.session import checkpoint_root, materialize, new_run_folder, stable_folder
 
 
@@ -21,3 +25,26 @@ def test_materialize_round_trips_rows(spark):
     stored = materialize(df, "roundtrip")
     assert sorted(stored.collect()) == sorted(df.collect())
     assert stored.schema == df.schema
+
+
+ONE_APPLICATION = """
+import sys
+from pyspark.sql import SparkSession
+from neurocohort.session import stable_folder
+from neurocohort.streaming.jobs import sofa_worst_stream
+spark = SparkSession.builder.master("local[2]").config("spark.checkpoint.dir", sys.argv[1]).config("spark.ui.enabled", "false").getOrCreate()
+result = sofa_worst_stream(spark, sys.argv[2])
+print("FOUND", stable_folder(spark, "s", "a"), result.count(), result.select(result.VtfId_LopNr).distinct().count())
+"""
+
+
+def test_a_later_application_resumes_in_the_same_folder(small, scratch):
+    def run() -> str:
+        command = [sys.executable, "-c", ONE_APPLICATION, scratch, small]
+        found = subprocess.run(command, capture_output=True, text=True, check=True, timeout=300, cwd=Path(__file__).parent.parent)
+        return found.stdout.partition("FOUND")[2]
+
+    first = run()
+    states = set(Path(scratch).glob("streams/*/*"))
+    assert first == run() and scratch in first
+    assert set(Path(scratch).glob("streams/*/*")) == states and len(states) == 1
