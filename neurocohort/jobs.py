@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neurocohort.operators import features, linkage, outcomes, phenotypes
-from neurocohort.plans import model, quality, reports
+from neurocohort.plans import care_flow, model, quality, reports
 from neurocohort.plans.study import CohortBuild, StudyConfig
 from neurocohort.session import materialize
 from neurocohort.sources.loader import load_registry
-from neurocohort.sources.registry import TABLE_NAMES, read_registry
+from neurocohort.sources.registry import TABLE_NAMES, read_registry, table_path
 
 
 def build(spark: SparkSession, location: str, config: StudyConfig | None = None) -> CohortBuild:
@@ -498,3 +498,20 @@ def orphan_child_rows(spark: SparkSession, location: str) -> DataFrame:
 def approx_icu_minutes_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of ICU minutes per unit."""
     return reports.approx_icu_minutes_quantiles(build(spark, location))
+
+
+# Care flow ----------------------------------------------------------------
+def care_episodes(spark: SparkSession, location: str) -> DataFrame:
+    """Transfers and back-to-back admissions joined into episodes, so that follow-up can start at the first hospital."""
+    return care_flow.care_episodes(read_registry(spark, location).par)
+
+
+def unit_occupancy(spark: SparkSession, location: str) -> DataFrame:
+    """How long each ICU had how many patients at once, for planning beds and staff."""
+    return care_flow.unit_occupancy(read_registry(spark, location).sir_basdata)
+
+
+def discharge_destination_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    """Mortality of cohort patients by where they went after the ICU."""
+    destinations = spark.read.parquet(table_path(location, "sir_utskrivning"))
+    return care_flow.discharge_destination_outcomes(build_without_ids(spark, location), destinations)
