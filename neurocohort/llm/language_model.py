@@ -32,7 +32,7 @@ TABLE_BITS = 22  # each order's table has so many address bits
 BLOCK_BITS = 15  # tables are summed in blocks of this size
 END = b"\xff"  # closes every text; UTF-8 never holds this byte
 PAD = b"\0" * (len(ORDERS) - 1)  # stands before the start
-FLUSH = 1 << 20  # different tokens or grams a counting task holds before it passes them on
+FLUSH = 1 << 19  # different tokens or grams a counting task holds before it passes them on
 FREQUENT = 300_000  # tokens whose counts are broadcast at most; the others are joined
 CACHE_BITS = 20  # grams a scoring worker remembers
 LEVELS = np.concatenate([np.arange(64), 64 * 2 ** (np.arange(192) / 8)])  # counts are stored as one of these
@@ -140,8 +140,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.nulls(len(n), pa.binary()), pa.array(n)], names)
 
     for batch in batches:
-        for at in range(0, batch.num_rows, 2000):
-            texts = [x or b"" for x in batch.column(0)[at : at + 2000].to_pylist()]
+        for at in range(0, batch.num_rows, 1000):
+            texts = [x or b"" for x in batch.column(0)[at : at + 1000].to_pylist()]
             for text in texts:
                 tokens.update(text.lower().split())
             tokens[b""] += len(texts)
