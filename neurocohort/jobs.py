@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neurocohort.operators import features, linkage, outcomes, phenotypes
-from neurocohort.plans import care_flow, model, quality, reports
+from neurocohort.plans import care_flow, follow_up, model, quality, reports
 from neurocohort.plans.study import CohortBuild, StudyConfig
 from neurocohort.session import materialize
 from neurocohort.sources.loader import load_registry
@@ -515,3 +515,24 @@ def discharge_destination_outcomes(spark: SparkSession, location: str) -> DataFr
     """Mortality of cohort patients by where they went after the ICU."""
     destinations = spark.read.parquet(table_path(location, "sir_utskrivning"))
     return care_flow.discharge_destination_outcomes(build_without_ids(spark, location), destinations)
+
+
+# Follow-up ----------------------------------------------------------------
+def days_at_home(spark: SparkSession, location: str) -> DataFrame:
+    """Days each cohort patient spent at home, in hospital and dead in the 90 days from hospital admission."""
+    return follow_up.days_at_home(build_without_ids(spark, location))
+
+
+def group_survival_curves(spark: SparkSession, location: str) -> DataFrame:
+    """Kaplan-Meier survival curve of the cohort per diagnosis group."""
+    return follow_up.group_survival_curves(build_without_ids(spark, location))
+
+
+def unit_standardised_mortality(spark: SparkSession, location: str) -> DataFrame:
+    """Observed against expected 30-day deaths per ICU and year, to compare units whose patients differ in severity."""
+    return follow_up.unit_standardised_mortality(read_registry(spark, location))
+
+
+def icu_ward_matched_mortality(spark: SparkSession, location: str) -> DataFrame:
+    """30-day mortality of cohort patients beside that of similar patients who never had an ICU stay."""
+    return follow_up.icu_ward_matched_mortality(build_without_ids(spark, location))

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neurocohort.operators import features, linkage, outcomes, phenotypes, selection
+from neurocohort.operators.numbering import first_per_group
 from neurocohort.session import materialize
 from neurocohort.sources.registry import Registry
 
@@ -189,13 +190,23 @@ class CohortBuild:
             num_partitions=self.config.num_partitions,
         )
 
+    def _classified_in_order(self) -> tuple[DataFrame, tuple[str, ...]]:
+        """Classified admissions, and the columns that put those of one patient and day in the order of their ids."""
+        if self._given_admissions is None:
+            return self.classified, ("HADM_ID",)
+        tertiary = selection.tertiary_flag(F.col("SJUKHUS"), list(self.config.tertiary_centres))
+        tie = ("UTDATUM", "_nc_tertiary", "SJUKHUS", "MVO", "Diagnos", "Op", "ALDER", "Kon", "HADM_ID")
+        return self.classified.withColumn("_nc_tertiary", tertiary), tie
+
+    def first_admissions(self) -> DataFrame:
+        """Each patient's earliest study-site admission that belongs to a diagnosis group."""
+        admissions, tie = self._classified_in_order()
+        first = first_per_group(linkage.classified_links(admissions), ["LopNr"], ["INDATUM", *tie])
+        return first.select(*self.classified.columns)
+
     def _best_links(self, ranking: str | None, keys: Sequence[str], lead: Sequence[str]) -> DataFrame:
         c = self.config
-        admissions, tie = self.classified, ("HADM_ID",)
-        if self._given_admissions is not None:
-            tertiary = selection.tertiary_flag(F.col("SJUKHUS"), list(c.tertiary_centres))
-            admissions = admissions.withColumn("_nc_tertiary", tertiary)
-            tie = ("UTDATUM", "_nc_tertiary", "SJUKHUS", "MVO", "Diagnos", "Op", "ALDER", "Kon", "HADM_ID")
+        admissions, tie = self._classified_in_order()
         daily = linkage.best_admission_per_day(admissions, tie)
         carry = [*_CARRY, *(col for col in tie if col not in (*_CARRY, *linkage.LINK_COLUMNS))]
         links = linkage.link_stays_to_admissions(self.unit_stays, daily, c.days_before, c.days_after, carry=carry)
