@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neurocohort.operators import features, linkage, outcomes, phenotypes
-from neurocohort.plans import care_flow, follow_up, model, quality, reports
+from neurocohort.plans import care_flow, follow_up, model, publication, quality, reports
 from neurocohort.plans.study import CohortBuild, StudyConfig
-from neurocohort.session import materialize
+from neurocohort.session import materialize, stable_folder
 from neurocohort.sources.loader import load_registry
 from neurocohort.sources.registry import TABLE_NAMES, read_registry, table_path
 
@@ -536,3 +536,18 @@ def unit_standardised_mortality(spark: SparkSession, location: str) -> DataFrame
 def icu_ward_matched_mortality(spark: SparkSession, location: str) -> DataFrame:
     """30-day mortality of cohort patients beside that of similar patients who never had an ICU stay."""
     return follow_up.icu_ward_matched_mortality(build_without_ids(spark, location))
+
+
+# Publishing ---------------------------------------------------------------
+def publish_study_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Build every lasting table of the study and publish them together, where later sessions find them.
+
+    Returns each table's name, row count and place. They lie in
+    :func:`publication_folder`, from which ``publication.read_published`` reads the newest.
+    """
+    return publication.publish_study(spark, location, publication_folder(spark, location))
+
+
+def publication_folder(spark: SparkSession, location: str) -> str:
+    """Where :func:`publish_study_tables` publishes the study of the extracts under ``location``."""
+    return stable_folder(spark, "published", location)

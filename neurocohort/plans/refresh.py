@@ -14,15 +14,16 @@ and the child rows of those stays. Each delivery therefore recomputes only
 the patients it touches, and merges them into the stored table: their rows
 are replaced and patients that no longer qualify disappear.
 
-Delivered rows are stored partitioned by a hash bucket of their patient key
-(admissions, deaths, stays) or stay key (child tables). Rebuilding the touched
+Delivered rows are stored in one folder per table, partitioned by the attempt
+that brought them and by a hash bucket of their patient key (admissions,
+deaths, stays) or stay key (child tables). Rebuilding the touched
 patients semi-joins the stored rows on (key, bucket), so dynamic partition
 pruning reads only the buckets that hold touched patients instead of every
 row delivered so far.
 
 Progress is a commit log. Every attempt at a delivery writes into its own
-folder; only after the new cohort snapshot is written does a commit record
-name that folder. A restart reads the commit log, ignores uncommitted
+partitions; only after the new cohort snapshot is written does a commit record
+name that attempt. A restart reads the commit log, ignores uncommitted
 attempts and resumes with the next delivery, so no delivery is lost or
 applied twice. Nothing is deleted.
 """
@@ -47,6 +48,7 @@ from neurocohort.sources.registry import SCHEMAS, TABLE_NAMES, Registry
 ID_BITS_PER_DELIVERY = 40
 DEFAULT_BUCKETS = 16  # raise for large registries, so that one bucket stays a small share of the rows
 _BUCKET = "_nc_bucket"
+_ATTEMPT = "nc_attempt"
 
 _COMMIT = StructType([
     StructField("delivery", LongType(), False),
@@ -83,7 +85,8 @@ class CohortStore:
     def _bucket(self, key: str) -> F.Column:
         return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
 
-    def _write_bucketed(self, df: DataFrame, key: str, path: str) -> None:
+    def _write_bucketed(self, df: DataFrame, key: str, name: str, attempt: str) -> None:
+        path = f"{self.root}/delivered/{name}/{_ATTEMPT}={attempt}"
         df.withColumn(_BUCKET, self._bucket(key)).write.partitionBy(_BUCKET).parquet(path)
 
     def _keep(self, stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -107,15 +110,13 @@ class CohortStore:
     def _attempt(self, attempt: str) -> str:
         return f"{self.root}/attempts/{attempt}"
 
-    def _committed(self, name: str, commits: Sequence[tuple[int, str]]) -> DataFrame | None:
-        # Each committed attempt is its own partitioned table root; read each and union them.
-        reader = self.spark.read
-        if name != "cohort":  # a delivery without rows of a table leaves a folder without files to infer from
-            extra = [StructField("HADM_ID", LongType())] if name == "admissions" else []
-            columns = SCHEMAS["par" if name == "admissions" else name].fields
-            reader = reader.schema(StructType([*columns, *extra, StructField(_BUCKET, IntegerType())]))
-        parts = [reader.parquet(f"{self._attempt(a)}/{name}") for _, a in commits]
-        return reduce(DataFrame.unionByName, parts) if parts else None
+    def _rows(self, name: str, attempts: Sequence[str]) -> DataFrame:
+        """Delivered rows of ``attempts``: one scan of the table's folder, limited to their partitions."""
+        extra = [StructField("HADM_ID", LongType())] if name == "admissions" else []
+        columns = SCHEMAS["par" if name == "admissions" else name].fields
+        schema = StructType([*columns, *extra, StructField(_ATTEMPT, StringType()), StructField(_BUCKET, IntegerType())])
+        stored = self.spark.read.schema(schema).parquet(f"{self.root}/delivered/{name}")
+        return stored.where(F.col(_ATTEMPT).isin(list(attempts))).drop(_ATTEMPT)
 
     def current(self) -> DataFrame | None:
         """The stored cohort after the last committed delivery."""
@@ -139,19 +140,18 @@ class CohortStore:
         if any(d == delivery_no for d, _ in commits):
             return
         attempt = uuid.uuid4().hex
-        folder = self._attempt(attempt)
-        self._write_bucketed(self._number(delivery_no, delivery.par), "LopNr", f"{folder}/admissions")
+        self._write_bucketed(self._number(delivery_no, delivery.par), "LopNr", "admissions", attempt)
         for name in TABLE_NAMES:
             if name != "par":
                 key = "LopNr" if name in _PATIENT_TABLES else "VtfId_LopNr"
-                self._write_bucketed(delivery.table(name), key, f"{folder}/{name}")
+                self._write_bucketed(delivery.table(name), key, name, attempt)
 
-        everything = commits + [(delivery_no, attempt)]
-        tables = {name: self._committed(name, everything) for name in TABLE_NAMES if name != "par"}
-        admissions = self._committed("admissions", everything)
+        everything = [*(a for _, a in commits), attempt]
+        tables = {name: self._rows(name, everything) for name in TABLE_NAMES if name != "par"}
+        admissions = self._rows("admissions", everything)
 
         def new(name: str) -> DataFrame:
-            return self._committed(name, [(delivery_no, attempt)])
+            return self._rows(name, [attempt])
 
         touched_stays = reduce(
             DataFrame.unionByName, [new(t).select("VtfId_LopNr") for t in _CHILD_TABLES]
@@ -170,13 +170,13 @@ class CohortStore:
         restricted["par"] = adm.drop("HADM_ID")
         rebuilt = CohortBuild(Registry(**restricted), self.config, admissions=adm).cohort_summary()
 
-        previous = self._committed("cohort", commits[-1:]) if commits else None
+        previous = self.current()
         if previous is not None:
             kept = previous.join(patients, "LopNr", "left_anti")
             snapshot = kept.unionByName(rebuilt)
         else:
             snapshot = rebuilt
-        snapshot.write.parquet(f"{folder}/cohort")
+        snapshot.write.parquet(f"{self._attempt(attempt)}/cohort")
         commit = self.spark.createDataFrame([(delivery_no, attempt, self.buckets, self.study)], _COMMIT)
         commit.coalesce(1).write.parquet(f"{self.root}/commits/delivery={delivery_no:06d}")
 
@@ -194,7 +194,7 @@ class CohortStore:
         given = {name: extracts.table(name) for name in TABLE_NAMES}
         given["par"] = selection.eligible_admissions(extracts.par, c.min_age, c.first_day)
         for name, table in given.items():
-            stored = self._committed("admissions" if name == "par" else name, commits)
+            stored = self._rows("admissions" if name == "par" else name, [a for _, a in commits])
             given[name] = table.exceptAll(stored.select(*table.columns))
         return Registry(**given)
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -57,3 +59,21 @@ def stable_folder(spark: SparkSession, purpose: str, identity: str) -> str:
     """
     root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
     return f"{root}/{purpose}/{uuid.uuid5(uuid.NAMESPACE_URL, identity).hex}"
+
+
+def stored_once(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table kept in ``folder``: the first run makes and writes it, later ones read it as it was.
+
+    The table is named in a small record only when it is complete, so what a
+    stopped run left behind is passed over.
+    """
+    try:
+        finished = spark.read.schema("table string").parquet(f"{folder}/finished").first()
+    except AnalysisException:
+        finished = None
+    if finished:
+        return spark.read.parquet(f"{folder}/{finished['table']}")
+    name = f"table-{uuid.uuid4().hex}"
+    make().write.mode("errorifexists").parquet(f"{folder}/{name}")
+    spark.createDataFrame([(name,)], "table string").coalesce(1).write.mode("append").parquet(f"{folder}/finished")
+    return spark.read.parquet(f"{folder}/{name}")

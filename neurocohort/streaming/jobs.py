@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from neurocohort.operators import linkage, phenotypes, selection
 from neurocohort.operators.features import sofa_worst
 from neurocohort.plans.study import CohortBuild, StudyConfig
-from neurocohort.session import stable_folder
+from neurocohort.session import stable_folder, stored_once
 from neurocohort.sources.registry import SCHEMAS, read_registry, table_path, typed
 
 _LAYOUT_VERSION = "v1"
@@ -119,10 +119,15 @@ def run_stay_links(
 
 
 def stay_link_stream(spark: SparkSession, location: str) -> DataFrame:
-    """Links of arriving ICU stays to the numbered study-site admissions, appended exactly once."""
+    """Links of arriving ICU stays to the numbered study-site admissions, appended exactly once.
+
+    The numbered admissions are stored beside the progress of the stream, so
+    that an id means the same admission in all links, also after a restart.
+    """
     build = CohortBuild(read_registry(spark, location))
-    stays = read_stream(spark, location, "sir_basdata")
-    return run_stay_links(stays, build.site_admissions, _folder(spark, "stay_links", location), build.config)
+    folder = _folder(spark, "stay_links", location)
+    admissions = stored_once(spark, f"{folder}/admissions", lambda: build.site_admissions)
+    return run_stay_links(read_stream(spark, location, "sir_basdata"), admissions, folder, build.config)
 
 
 def run_classification(

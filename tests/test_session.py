@@ -6,7 +6,7 @@ import subprocess
 import sys
 from pathlib import Path
 
-from neurocohort.session import checkpoint_root, materialize, new_run_folder, stable_folder
+from neurocohort.session import checkpoint_root, materialize, new_run_folder, stable_folder, stored_once
 
 
 def test_run_folders_are_new_and_under_the_checkpoint_root(spark):
@@ -48,3 +48,9 @@ def test_a_later_application_resumes_in_the_same_folder(small, scratch):
     states = set(Path(scratch).glob("streams/*/*"))
     assert first == run() and scratch in first
     assert set(Path(scratch).glob("streams/*/*")) == states and len(states) == 1
+
+
+def test_a_table_stored_once_stays_as_it_was(spark, scratch):
+    spark.range(9).write.parquet(f"{scratch}/kept/table-stopped")  # what a stopped run leaves
+    assert stored_once(spark, f"{scratch}/kept", lambda: spark.range(3)).count() == 3
+    assert stored_once(spark, f"{scratch}/kept", lambda: spark.range(5)).count() == 3

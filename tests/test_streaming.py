@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from neurocohort import jobs
 from neurocohort.plans.study import CohortBuild, StudyConfig
-from neurocohort.sources.registry import read_registry, read_table
+from neurocohort.sources.registry import TABLE_NAMES, read_registry, read_table
 from neurocohort.streaming import jobs as streams
 from tests.helpers import rows
 
@@ -58,3 +58,18 @@ def test_classify_stream_equals_batch_without_ids(spark, medium, scratch):
     out = streams.run_classification(admissions, reg.dors, f"{scratch}/classified", StudyConfig())
     want = CohortBuild(reg).classified.select("LopNr", "INDATUM", "Diagnos", "Op", "DX_GROUP")
     assert rows(out) == rows(want)
+
+
+def test_links_keep_one_numbering_when_admissions_are_added(spark, small, scratch):
+    for name in TABLE_NAMES:
+        table = read_table(spark, small, name)
+        table = table.where("LopNr % 2 = 0") if name == "par" else table.where("VtfId_LopNr % 2 = 0") if name == "sir_basdata" else table
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    fixed = CohortBuild(read_registry(spark, scratch)).site_admissions
+    numbered = rows(fixed.select("HADM_ID", "LopNr", "INDATUM"))
+    streams.stay_link_stream(spark, scratch)
+    read_table(spark, small, "par").where("LopNr % 2 != 0").write.mode("append").parquet(f"{scratch}/par.parquet")
+    read_table(spark, small, "sir_basdata").where("VtfId_LopNr % 2 != 0").write.mode("append").parquet(f"{scratch}/sir_basdata.parquet")
+    links = streams.stay_link_stream(spark, scratch)
+    assert links.where("VtfId_LopNr % 2 != 0").count() > 0
+    assert set(rows(links.select("HADM_ID", "LopNr", "INDATUM"))) <= set(numbered)
