@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from neurocohort.operators import linkage
+from neurocohort.operators import linkage, outcomes
 from neurocohort.plans.study import CohortBuild
 from neurocohort.sources.registry import read_registry
 from tests.helpers import rows
@@ -35,3 +35,27 @@ def test_builds_without_ids_choose_the_same_stays(spark, medium, ranking):
     columns = ["LopNr", "VtfId_LopNr", "INDATUM", "UTDATUM", "DX_GROUP"]
     numbered = CohortBuild(reg).first_stays(ranking).select(columns)
     assert rows(CohortBuild.without_ids(reg).first_stays(ranking).select(columns)) == rows(numbered)
+
+
+def test_the_join_to_deaths_splits_a_heavy_patient(spark):
+    """Adaptive execution deals one patient's many admissions to several tasks."""
+    admissions = spark.range(0, 60000, 1, 8).select(
+        F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id")).cast("long").alias("LopNr"), F.col("id").alias("HADM_ID"),
+        F.lit(15000).alias("INDATUM"), F.lit(50).alias("ALDER"), F.lit("1").alias("Kon"), F.lit("7").alias("SJUKHUS"),
+    )
+    deaths = spark.range(0, 60000, 1, 8).select(F.col("id").alias("LopNr"), F.lit("20110301").alias("DODSDAT"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        result = outcomes.admission_outcomes(admissions, deaths, {}, (30,))
+        assert len(result.collect()) == 60000
+        assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
