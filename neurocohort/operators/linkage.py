@@ -29,6 +29,21 @@ LINK_COLUMNS = (
 _CANDIDATE_DAY = "_nc_candidate_day"
 
 
+def _with_candidate_days(stays: DataFrame, before: int, after: int) -> DataFrame:
+    icu_day = epoch_day(F.col("InskrTidPunkt"))
+    window = F.sequence((icu_day - before).cast("int"), (icu_day + after).cast("int"))
+    return stays.select("*", F.explode(window).alias(_CANDIDATE_DAY))
+
+
+def link_stays_to_days(stays: DataFrame, days: DataFrame, before: int = 14, after: int = 14) -> DataFrame:
+    """Each stay with the rows of ``days`` in its window; ``days`` has one row per ``LopNr`` and ``INDATUM``.
+
+    For counting links without forming every pair of a stay and an admission.
+    """
+    expanded = _with_candidate_days(stays.select("VtfId_LopNr", "LopNr", "InskrTidPunkt"), before, after)
+    return expanded.withColumnRenamed(_CANDIDATE_DAY, "INDATUM").join(days, ["LopNr", "INDATUM"])
+
+
 def link_stays_to_admissions(
     stays: DataFrame,
     admissions: DataFrame,
@@ -42,9 +57,7 @@ def link_stays_to_admissions(
     counts. Stays without a partner are absent. ``carry`` names extra
     admission columns to keep on each pair.
     """
-    icu_day = epoch_day(F.col("InskrTidPunkt"))
-    window = F.sequence((icu_day - before).cast("int"), (icu_day + after).cast("int"))
-    expanded = stays.select("*", F.explode(window).alias(_CANDIDATE_DAY))
+    expanded = _with_candidate_days(stays, before, after)
     adm_columns = ["HADM_ID", "LopNr", "INDATUM", "UTDATUM", "MVO", "SJUKHUS", *carry]
     adm = admissions.select(*dict.fromkeys(adm_columns))
     pairs = expanded.join(
@@ -120,6 +133,19 @@ def top_link(
     return best.select(*links.columns, F.lit(1).cast("long").alias("DX_ORDER"))
 
 
+def top_link_of_each_ranking(links: DataFrame) -> DataFrame:
+    """(VtfId_LopNr, time_first, priority_first): the best classified candidate of each stay under both rankings.
+
+    Each choice is a struct with ``HADM_ID`` and ``DX_GROUP``; one aggregate finds both.
+    """
+    keyed = classified_links(links).withColumn("_nc_priority", link_priority(F.col("DX_GROUP")))
+    rest = ("HADM_ID", "DX_GROUP")
+    return keyed.groupBy("VtfId_LopNr").agg(
+        F.min(F.struct("INDATUM", "_nc_priority", *rest)).alias(TIME_FIRST),
+        F.min(F.struct("_nc_priority", "INDATUM", *rest)).alias(PRIORITY_FIRST),
+    )
+
+
 def best_admission_per_day(admissions: DataFrame, tie_break: Sequence[str]) -> DataFrame:
     """Each patient's best classified admission per day: by diagnosis priority, then ``tie_break``.
 

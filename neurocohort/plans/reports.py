@@ -24,9 +24,9 @@ def _sum(col: str) -> F.Column:
 
 def tbi_30day_mortality(build: CohortBuild) -> DataFrame:
     """Cohort patients whose first surviving stay links to a traumatic brain injury admission."""
-    cohort = build.cohort(["stay_times"])
+    cohort = build.cohort([], keep=["InskrTidPunkt"])
     return cohort.where(F.col("DX_GROUP") == "TBI").select(
-        "LopNr", "VtfId_LopNr", "HADM_ID", "par_adm_date", "sir_adm_time",
+        "LopNr", "VtfId_LopNr", "HADM_ID", "par_adm_date", F.col("InskrTidPunkt").alias("sir_adm_time"),
         "age", "sex_female", "d30", "days_alive",
     )
 
@@ -106,28 +106,23 @@ def repeat_linked_stays(build: CohortBuild) -> DataFrame:
 
 def ranking_disagreement(build: CohortBuild) -> DataFrame:
     """Stays whose chosen admission differs between the two rankings."""
-    time_first = build.top_links(linkage.TIME_FIRST).select(
-        "VtfId_LopNr", F.col("HADM_ID").alias("time_hadm"), F.col("DX_GROUP").alias("time_group")
-    )
-    priority_first = build.top_links(linkage.PRIORITY_FIRST).select(
+    both = linkage.top_link_of_each_ranking(build.daily_links())
+    return both.where("time_first.HADM_ID != priority_first.HADM_ID").select(
         "VtfId_LopNr",
-        F.col("HADM_ID").alias("priority_hadm"),
-        F.col("DX_GROUP").alias("priority_group"),
-    )
-    both = time_first.join(priority_first, "VtfId_LopNr")
-    return both.where(F.col("time_hadm") != F.col("priority_hadm")).select(
-        "VtfId_LopNr", "time_hadm", "time_group", "priority_hadm", "priority_group"
+        F.col("time_first.HADM_ID").alias("time_hadm"), F.col("time_first.DX_GROUP").alias("time_group"),
+        F.col("priority_first.HADM_ID").alias("priority_hadm"), F.col("priority_first.DX_GROUP").alias("priority_group"),
     )
 
 
+def _admissions_per_day(build: CohortBuild) -> DataFrame:
+    """Study-site admissions, and those in a diagnosis group, counted per patient and day."""
+    classified = F.count_if(F.col("DX_GROUP") != linkage.OTHER)
+    return build.classified.groupBy("LopNr", "INDATUM").agg(_count().alias("_n"), classified.alias("_classified"))
+
+
 def link_candidate_profile(build: CohortBuild) -> DataFrame:
     """Per study-unit stay: candidate admissions, classified ones and ties on the earliest day."""
-    links = build.candidate_links.select("VtfId_LopNr", "INDATUM", "DX_GROUP")
-    classified = (F.col("DX_GROUP") != "OTHER").cast("int")
-    per_day = links.groupBy("VtfId_LopNr", "INDATUM").agg(
-        _count().alias("_n"), F.sum(classified).alias("_classified")
-    )
-    per_stay = per_day.groupBy("VtfId_LopNr").agg(
+    per_stay = build.linked_days(_admissions_per_day(build)).groupBy("VtfId_LopNr").agg(
         F.sum("_n").alias("candidates"),
         F.sum("_classified").alias("classified"),
         F.min(F.when(F.col("_classified") > 0, F.struct("INDATUM", "_classified"))).alias("_earliest"),
@@ -145,10 +140,9 @@ def link_candidate_profile(build: CohortBuild) -> DataFrame:
 def unlinked_study_stays(build: CohortBuild) -> DataFrame:
     """Study-unit stays with no study-site admission in the window, and whether the patient has any."""
     stays = build.unit_stays
-    unlinked = stays.join(build.links().select("VtfId_LopNr"), "VtfId_LopNr", "left_anti")
-    patients = build.reg.par.select("LopNr").join(
-        unlinked.select("LopNr"), "LopNr", "left_semi"
-    ).distinct().withColumn("has_admission", F.lit(1))
+    linked = build.linked_days(build.site_admissions.select("LopNr", "INDATUM").distinct())
+    unlinked = stays.join(linked.select("VtfId_LopNr"), "VtfId_LopNr", "left_anti")
+    patients = build.reg.par.select("LopNr").distinct().withColumn("has_admission", F.lit(1))
     joined = unlinked.join(patients, "LopNr", "left")
     return joined.select(
         "VtfId_LopNr", "LopNr", "InskrTidPunkt", "AvdNamn",
@@ -192,14 +186,19 @@ def cohort_attrition(build: CohortBuild) -> DataFrame:
         (3, "study_site_admissions", build.site_admissions),
         (4, "classified_site_admissions", build.classified.where(F.col("DX_GROUP") != "OTHER")),
         (5, "study_unit_stays", build.unit_stays),
-        (6, "linked_stays", build.candidate_links.select("VtfId_LopNr").distinct()),
-        (7, "stays_with_classified_link", build.top_links().select("VtfId_LopNr")),
-        (8, "cohort_patients", build.first_stays().select("LopNr")),
     ]
+    grouped = F.col("_classified") > 0
+    links = build.linked_days(_admissions_per_day(build)).agg(
+        F.countDistinct("VtfId_LopNr").alias("linked"), F.countDistinct(F.when(grouped, F.col("VtfId_LopNr"))).alias("classified"),
+        F.countDistinct(F.when(grouped, F.col("LopNr"))).alias("patients"),
+    )
     parts = [
         df.agg(_count().alias("rows")).select(F.lit(i).alias("step"), F.lit(name).alias("stage"), "rows")
         for i, name, df in steps
     ]
+    parts.append(links.select(F.expr(
+        "stack(3, 6, 'linked_stays', linked, 7, 'stays_with_classified_link', classified, 8, 'cohort_patients', patients) AS (step, stage, rows)"
+    )))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -213,8 +212,8 @@ def icu_readmissions(build: CohortBuild, hours: int = 48) -> DataFrame:
     expanded to the days its window touches, so a patient with many stays is
     spread over day keys instead of one join key.
     """
-    index = build.cohort(["stay_times"]).select(
-        "LopNr", F.col("VtfId_LopNr").alias("index_stay"), F.col("sir_dsc_time").alias("_dsc")
+    index = build.first_stays().select(
+        "LopNr", F.col("VtfId_LopNr").alias("index_stay"), F.col("UtskrTidPunkt").alias("_dsc")
     ).where(F.col("_dsc").isNotNull())
     limit = hours * 3600
     first_day = F.floor(F.col("_dsc") / 86400).cast("int")

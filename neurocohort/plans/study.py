@@ -95,7 +95,8 @@ COHORT_HEAD = (
 LINK_WITH_DIAGNOSIS = (*linkage.LINK_COLUMNS, "DIAGNOS", "OP", "DX_GROUP")
 
 # Admission columns carried along each link so that outcomes need no join back.
-_CARRY = ("Diagnos", "Op", "DX_GROUP", "ALDER", "Kon")
+_CHOSEN = ("DX_GROUP", "ALDER", "Kon")
+_CARRY = ("Diagnos", "Op", *_CHOSEN)
 
 
 class CohortBuild:
@@ -204,16 +205,28 @@ class CohortBuild:
         first = first_per_group(linkage.classified_links(admissions), ["LopNr"], ["INDATUM", *tie])
         return first.select(*self.classified.columns)
 
-    def _best_links(self, ranking: str | None, keys: Sequence[str], lead: Sequence[str]) -> DataFrame:
+    def daily_links(self) -> DataFrame:
+        """Each stay with the best classified admission of each day in its window.
+
+        A stay that keeps one admission needs no other, and no order among
+        admissions of one day is left to settle. Diagnosis and procedure texts
+        are carried only as far as they order admissions.
+        """
         c = self.config
         admissions, tie = self._classified_in_order()
-        daily = linkage.best_admission_per_day(admissions, tie)
-        carry = [*_CARRY, *(col for col in tie if col not in (*_CARRY, *linkage.LINK_COLUMNS))]
-        links = linkage.link_stays_to_admissions(self.unit_stays, daily, c.days_before, c.days_after, carry=carry)
-        return linkage.top_link(links, ranking or c.ranking, tie, keys=keys, lead=lead).drop("_nc_tertiary")
+        needed = ["HADM_ID", "LopNr", "INDATUM", "UTDATUM", "MVO", "SJUKHUS", *_CHOSEN, *tie]
+        daily = linkage.best_admission_per_day(admissions.select(*dict.fromkeys(needed)), tie)
+        return linkage.link_stays_to_admissions(self.unit_stays, daily, c.days_before, c.days_after, carry=_CHOSEN)
+
+    def linked_days(self, days: DataFrame) -> DataFrame:
+        """Study-unit stays with the rows of ``days``, one per patient and day, in their link window."""
+        return linkage.link_stays_to_days(self.unit_stays, days, self.config.days_before, self.config.days_after)
+
+    def _best_links(self, ranking: str | None, keys: Sequence[str], lead: Sequence[str]) -> DataFrame:
+        return linkage.top_link(self.daily_links(), ranking or self.config.ranking, (), keys=keys, lead=lead)
 
     def top_links(self, ranking: str | None = None) -> DataFrame:
-        """The chosen admission of each linked stay, with the carried admission columns."""
+        """The chosen admission of each linked stay, with its group, age and sex."""
         return self._best_links(ranking, ["VtfId_LopNr"], [])
 
     def first_stays(self, ranking: str | None = None) -> DataFrame:
@@ -225,11 +238,12 @@ class CohortBuild:
         return self._best_links(ranking, ["LopNr"], ["InskrTidPunkt", "VtfId_LopNr"])
 
     # Cohort rows ----------------------------------------------------------
-    def _assemble(self, chosen: DataFrame, groups: Sequence[str] | None = None) -> DataFrame:
+    def _assemble(self, chosen: DataFrame, groups: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """Outcome columns and the stay variables of ``groups`` (default all) for chosen links.
 
         The rows never depend on ``groups``: every variable is joined on the
         unique stay id, so a report can ask only for the variables it reads.
+        ``keep`` names columns of the link to return as well.
         """
         c = self.config
         groups = list(features.FEATURE_GROUPS) if groups is None else list(groups)
@@ -249,9 +263,9 @@ class CohortBuild:
             F.col("ALDER").alias("age"),
             "DX_GROUP", "DX_ORDER",
             *outcomes.mortality_columns(alive, c.horizons),
-            alive.alias("days_alive"),
+            alive.alias("days_alive"), *keep,
         )
-        tail = [f"d{h}" for h in c.horizons] + ["days_alive"]
+        tail = [f"d{h}" for h in c.horizons] + ["days_alive", *keep]
         if not groups:
             return head.select(*COHORT_HEAD, *tail)
         chosen_stays = features.restrict_to_stays(self.reg, chosen)
@@ -264,9 +278,9 @@ class CohortBuild:
         """One row per linked stay: its chosen admission, outcomes and stay variables."""
         return self._assemble(self.top_links())
 
-    def cohort(self, groups: Sequence[str] | None = None) -> DataFrame:
-        """The cohort rows with the stay variables of ``groups`` only (default all 48)."""
-        return self._assemble(self.first_stays(), groups)
+    def cohort(self, groups: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+        """The cohort rows with the stay variables of ``groups`` only (default all 48), and the link columns ``keep``."""
+        return self._assemble(self.first_stays(), groups, keep)
 
     def cohort_summary(self) -> DataFrame:
         """The study cohort: one row of 63 columns per patient."""
