@@ -18,26 +18,31 @@ from neurocohort.llm.queries import PHRASE_WORDS, SHINGLE_WORDS, SIMHASH_BITS, T
 from neurocohort.session import materialize
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is not in the column ``dropped`` of ``ids``; columns of ``docs`` may have any names."""
+    return docs.join(ids, docs["doc_id"] == ids["dropped"], "left_anti")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that a network trained on the ``labels`` table does not rate as toxic; those without text stay."""
     network = toxicity.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     scores = toxicity.score_documents(docs, network)
-    rejected = scores.where(F.col("score") >= TOXIC).select(F.col("id").alias("_rejected"))
-    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    rejected = scores.where(F.col("score") >= TOXIC).select(F.col("id").alias("dropped"))
+    return _without(docs, rejected)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group whose fingerprints are linked."""
     groups = simhash.near_duplicate_groups(docs, shingle_words=SHINGLE_WORDS, max_bits=SIMHASH_BITS)
-    copies = groups.where(F.col("id") != F.col("component")).select(F.col("id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    copies = groups.where(F.col("id") != F.col("component")).select(F.col("id").alias("dropped"))
+    return _without(docs, copies)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that repeat no passage of an item in the ``benchmark`` table."""
     found = decontaminate.contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), PHRASE_WORDS)
-    leaks = found.where("n_hit > 0").select(F.col("doc").alias("_leak"))
-    return docs.join(leaks, F.col("doc_id") == F.col("_leak"), "left_anti")
+    leaks = found.where("n_hit > 0").select(F.col("doc").alias("dropped"))
+    return _without(docs, leaks)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
