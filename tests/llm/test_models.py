@@ -41,11 +41,21 @@ def test_language_model_scores(spark, monkeypatch):
 
 def test_probabilities_of_all_next_bytes_sum_to_one():
     grams, _ = language_model.grams_of([b"abcabcabd", b"xyz"])
-    tables = np.random.default_rng(0).integers(0, 9, (6, 1 << language_model.TABLE_BITS)).astype(np.uint16)
-    model = language_model.fresh_model(tables)
-    for gram in grams[:5]:
-        every = (gram & ~np.uint64(255)) + np.arange(256, dtype=np.uint64)
-        assert (2 ** model.log2_probabilities(every)).sum() == pytest.approx(1, abs=1e-4)
+    every = np.unique((grams[:5] & ~np.uint64(255))[:, None] + np.arange(256, dtype=np.uint64))
+    counts = np.random.default_rng(0).integers(0, 9, len(every))
+    seen = language_model.context_counts(every, counts, language_model.short_contexts(every & np.uint64(0xFFFFFF), counts))
+    found = 2 ** language_model.fresh_model().log2_probabilities(every, seen)
+    assert found.reshape(-1, 256).sum(axis=1) == pytest.approx(np.ones(5), abs=1e-4)
+
+
+def test_contexts_stay_apart_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK", 300_000, raising=False)  # so that tasks have several blocks
+    rng = np.random.default_rng(3)
+    # Made-up texts of random letters, each there twice: every context of five bytes is followed by one byte only.
+    texts = [bytes(rng.integers(97, 123, 20_000, np.uint8)).decode() for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate([*texts, *texts, *texts[:3]])), "doc_id long, text string")
+    found = language_model.score_texts(docs, F.col("doc_id") < 80).where("not learned").collect()
+    assert len(found) == 3 and all(-r["score"] * math.log2(10) / r["n_bytes"] < 1 for r in found)
 
 
 def test_language_model_without_training_texts(spark):
