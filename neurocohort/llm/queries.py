@@ -22,6 +22,7 @@ from neurocohort.llm import (
     toxicity,
     url_filter,
     warc,
+    whitening,
 )
 
 URL_RULES = [
@@ -96,6 +97,19 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened coordinates of every embedding, whose entries are first rounded down to 64ths.
+
+    ``deviation`` is null where it exceeds 64 bits; ``deviation_exact`` holds it in any case.
+    """
+    vectors = _table(spark, folder, "embeddings").select("vec_id", whitening.whole_numbers(F.col("embedding"), 64, 1_000_000).alias("vector"))
+    found = whitening.whiten(vectors, components=16)
+    return found.select(
+        F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened", "explained",
+        "identity_error", F.col("deviation").alias("deviation_exact"),
+    )
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and place of every document, such that each shard has the corpus's mixture of sources."""
     text = F.coalesce("text", F.lit("")).cast("binary")
