@@ -17,6 +17,7 @@ from neurocohort.llm import (
     language_model,
     lattice,
     pieces,
+    prefix_trie,
     sharding,
     simhash,
     toxicity,
@@ -157,6 +158,11 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The tree of shared openings of conversations, with the text bytes, as tokens, that prefix sharing saves."""
+    return prefix_trie.prefix_trie(turns, conversations).withColumnRenamed("saved_bytes", "saved_tokens")
+
+
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Format conversations for training, then digest the turns and loss texts parsed back from the result."""
 
