@@ -18,6 +18,7 @@ from neurocohort.llm import (
     lattice,
     pieces,
     prefix_trie,
+    repeated_passages,
     sharding,
     simhash,
     toxicity,
@@ -35,6 +36,7 @@ URL_RULES = [
 ]
 PHRASE_WORDS = 10
 SHINGLE_WORDS = 3
+REPEAT_WORDS = 13
 SIMHASH_BITS = 3
 SHARDS = 40
 TOXIC = 0.3
@@ -89,6 +91,12 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of all documents without the passages of 13 or more words that an earlier document has."""
+    kept = repeated_passages.without_repeats(_table(spark, folder, "documents"), window=REPEAT_WORDS)
+    return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The links of each embedding to near-equal ones of the same label, and whether deduplication keeps it."""
     found = lattice.near_duplicate_vectors(_table(spark, folder, "embeddings"))
