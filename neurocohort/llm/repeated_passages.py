@@ -3,7 +3,7 @@
 A suffix tree has a node for every sequence of words that occurs twice. One
 tree over a corpus fits no machine, so its suffixes are split by the words that
 they begin with, into groups that each give one subtree. Such a prefix has
-three words. Those that begin too many suffixes are lengthened word by word,
+seven words. Those that begin too many suffixes are lengthened word by word,
 until each begins only a small share.
 
 Not every suffix is needed. A window of so many consecutive words as make a
@@ -11,11 +11,13 @@ repeat is looked up through one of the suffixes that begin in it: the one whose
 prefix has the smallest hash. Equal windows choose alike, so they meet in one
 subtree. Their common part from there on is a deep node of it, and the words
 before decide how far the repeat reaches to the left. Windows that follow each
-other and choose the same suffix travel together as one fragment of text.
+other and choose the same suffix travel together as one fragment.
 
-Fragments are sorted by Spark, so a task walks through its subtree in order and
-remembers only the nodes on the path to where it is. Fragments that many
-documents share are reduced to one before they are sent.
+First only the places and prefixes of fragments are sent. A prefix that one
+document alone has begins no repeat, which leaves a small part of the corpus
+whose words are sent and sorted. A task then walks through its subtree in order
+and remembers only the nodes on the path to where it is. Of equal fragments in
+texts that are read together, one is sent.
 """
 
 from __future__ import annotations
@@ -25,22 +27,21 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neurocohort.session import materialize
 
-PREFIX = 3  # words that a suffix is grouped by, unless too many share them
-PIECE = 1 << 23  # bytes of text that are searched at once, besides a single longer text
+PREFIX = 7  # words that a suffix is grouped by, unless too many share them
+PIECE = 1 << 22  # bytes of text that are searched at once, besides a single longer text
 COMMON = 16  # a prefix is counted in a piece that has it so often
 GROUP = 200_000  # suffixes that may share a prefix, or
 SHARE = 5000  # one in so many, if that is more; so no more than this many prefixes of a length are lengthened
 
-FRAGMENT = "prefix long, doc long, place long, windows int, ahead int, text binary, before binary"
-_NAMES = [column.split()[0] for column in FRAGMENT.split(", ")]
-_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+FRAGMENT = "prefix long, doc long, place long, windows int, ahead int"
 _NONE = np.uint64(2**64 - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_SLOT_BITS = 20
 
 
 def _mix(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -48,16 +49,29 @@ def _mix(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list[bytes]], list]]:
+def _runs(hashes: np.ndarray, n: int) -> np.ndarray:
+    """A hash of every ``n`` consecutive hashes."""
+    if n == 1 or len(hashes) < n:
+        return hashes if n == 1 else hashes[:0]
+    half = _runs(hashes, n // 2)
+    both = _mix(half[: len(half) - n // 2], half[n // 2 :])
+    return _mix(both[: len(hashes) - n + 1], hashes[n - 1 :]) if n % 2 else both
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[list[bytes]], np.ndarray]]:
     """(ids, words, checksums) of texts that are searched together, in the order of their ids."""
     for batch in batches:
-        rows = sorted(zip(*(column.to_pylist() for column in batch.columns)), key=lambda row: row[0])
-        start, held = 0, 0
-        for at, row in enumerate(rows):
-            held += len(row[1])
-            if held > PIECE or at == len(rows) - 1:
-                yield [r[0] for r in rows[start : at + 1]], [r[1].split() for r in rows[start : at + 1]], [r[2] for r in rows[start : at + 1]]
-                start, held = at + 1, 0
+        ids, checksums = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2))
+        order, texts = np.argsort(ids, kind="stable"), batch.column(1)
+        start, held, words = 0, 0, []
+        for at, row in enumerate(order.tolist()):
+            text = texts[row].as_py()
+            words.append(text.split())
+            held += len(text)
+            if held > PIECE or at == len(order) - 1:
+                chosen = order[start : at + 1]
+                yield ids[chosen], words, checksums[chosen]
+                start, held, words = at + 1, 0, []
 
 
 class Suffixes:
@@ -66,32 +80,43 @@ class Suffixes:
     def __init__(self, texts: list[list[bytes]], window: int, common: Callable[[int, np.ndarray], np.ndarray]):
         """``common(length, hashes)`` marks the prefixes of a length that have to be longer."""
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        self.words = [word for text in texts for word in text]
+        n = int(sizes.sum())
         self.window, self.first = window, np.cumsum(sizes) - sizes
-        self.left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(self.words))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.words), np.uint64, len(self.words))
-        self.prefix, self.length = hashes.copy(), np.ones(len(hashes), np.int64)
-        at = np.arange(len(hashes))
-        for length in range(1, window):
-            if length >= PREFIX:
-                at = at[common(length, self.prefix[at])]
+        self.left = np.repeat(np.cumsum(sizes), sizes) - np.arange(n)
+        self.hashes = np.fromiter((xxhash.xxh64_intdigest(word) for text in texts for word in text), np.uint64, n)
+        length = min(PREFIX, window)
+        runs = _runs(self.hashes, length)
+        self.prefix, self.length = np.full(n, _NONE), np.full(n, length, np.int8)
+        self.prefix[: len(runs)] = runs
+        self.prefix[self.left < length] = _NONE  # the text ends before the prefix does
+        at = np.flatnonzero(self.left >= length)
+        while length < window and len(at := at[common(length, self.prefix[at])]):
             known, fits = self.prefix[at], self.left[at] > length
-            self.prefix[at] = _NONE  # the text ends before the prefix does
+            self.prefix[at] = _NONE
             at = at[fits]
-            self.prefix[at], self.length[at] = _mix(known[fits], hashes[at + length]), length + 1
+            self.prefix[at] = _mix(known[fits], self.hashes[at + length])
+            length += 1
+            self.length[at] = length
 
-    def fragments(self) -> Iterator[tuple[int, int, int, int]]:
+    def fragments(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(text, start, windows, ahead): windows in a row that choose the suffix ``ahead`` words after the first one's start."""
-        starts = np.flatnonzero(self.left >= self.window)
-        best, chosen = np.full(len(starts), _NONE), starts.copy()
-        for ahead in range(self.window):
-            at = np.minimum(starts + ahead, len(self.left) - 1)
-            prefix = np.where(self.length[at] <= self.window - ahead, self.prefix[at], _NONE)
-            chosen[prefix < best] = at[prefix < best]
+        n = max(len(self.left) - self.window + 1, 0)
+        best, ahead = np.full(n, _NONE), np.zeros(n, np.int8)
+        shortest = min(PREFIX, self.window)
+        longer = np.flatnonzero(self.length > shortest)
+        for at in range(self.window - shortest + 1):
+            prefix = self.prefix[at : at + n]
+            late = longer[self.length[longer] > self.window - at] - at
+            if len(late):
+                prefix = prefix.copy()
+                prefix[late[(late >= 0) & (late < n)]] = _NONE
+            np.copyto(ahead, at, where=prefix < best)
             best = np.minimum(best, prefix)
+        starts = np.flatnonzero(self.left[:n] >= self.window)
+        chosen = starts + ahead[starts]
         new = np.flatnonzero((np.diff(chosen, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
         text = np.searchsorted(self.first, starts[new], side="right") - 1
-        return zip(*(x.tolist() for x in (text, starts[new], np.diff(new, append=len(starts)), chosen[new] - starts[new])))
+        return text, starts[new], np.diff(new, append=len(starts)), chosen[new] - starts[new]
 
 
 def common_prefixes(texts: DataFrame, window: int) -> dict[int, np.ndarray]:
@@ -102,9 +127,11 @@ def common_prefixes(texts: DataFrame, window: int) -> dict[int, np.ndarray]:
             found = [(0, np.zeros(1, np.uint64), np.array([sum(map(len, words))]))]
 
             def often(length: int, hashes: np.ndarray) -> np.ndarray:
-                values, place, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-                found.append((length, values[counts >= COMMON], counts[counts >= COMMON]))
-                return counts[place] >= COMMON
+                slots = (hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+                marked = np.bincount(slots, minlength=1 << _SLOT_BITS)[slots] >= COMMON
+                values, counts = np.unique(hashes[marked], return_counts=True)
+                found.append((length, values, counts))
+                return marked
 
             Suffixes(words, window, often)
             lengths = np.repeat([length for length, *_ in found], [len(values) for _, values, _ in found])
@@ -119,25 +146,48 @@ def common_prefixes(texts: DataFrame, window: int) -> dict[int, np.ndarray]:
     return {int(length): np.sort(hashes[lengths == length]) for length in set(lengths)}
 
 
-def _cut(window: int, common: dict[int, np.ndarray]):
-    """Cut texts into fragments; one that an earlier text of the same piece has is sent without its words."""
+def _choose(window: int, common: dict[int, np.ndarray]):
+    """The fragments of texts, without words. One that an earlier text of its piece has is a repeat, which ``ahead`` -1 tells."""
     marked = lambda length, hashes: np.isin(hashes, common[length]) if length in common else np.zeros(len(hashes), bool)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, words, checksums in _pieces(batches):
             suffixes = Suffixes(words, window, marked)
-            ends = np.cumsum([0, *map(len, suffixes.words)]) + np.arange(len(suffixes.words) + 1)
-            joined, ends, prefix = b" ".join([*suffixes.words, b""]), ends.tolist(), suffixes.prefix.view(np.int64)
-            seen: dict[bytes, int] = {}
+            text, start, windows, ahead = suffixes.fragments()
+            whole = _runs(suffixes.hashes, window)
+            one, two = whole[start], whole[start + windows - 1]
+            order = np.lexsort((two, one, windows))
+            differs = np.ones(len(order), bool)
+            differs[1:] = np.any([np.diff(x[order]) != 0 for x in (one, two, windows)], axis=0)
+            earliest = np.empty(len(order), np.int64)
+            earliest[order] = ids[text[order[np.flatnonzero(differs)]]][np.cumsum(differs) - 1]
+            repeat = earliest != ids[text]
+            prefix = suffixes.prefix[start + ahead]
+            prefix[repeat] = one[repeat] + start[repeat].astype(np.uint64)
+            place = (checksums[text] << 32) + start - suffixes.first[text]
+            columns = [prefix.view(np.int64), ids[text], place, windows.astype(np.int32), np.where(repeat, -1, ahead).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["prefix", "doc", "place", "windows", "ahead"])
+
+    return run
+
+
+def _cut(window: int):
+    """The words of chosen fragments: those from the suffix on, and those before it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             rows = []
-            for text, start, windows, ahead in suffixes.fragments():
-                doc, begin, middle, end = ids[text], ends[start], ends[start + ahead], ends[start + windows + window - 1]
-                known = seen.setdefault(joined[begin:end], doc) != doc
-                parts = (None, None) if known else (joined[middle:end], joined[begin:middle])
-                place = (checksums[text] << 32) + start - int(suffixes.first[text])
-                rows.append((int(prefix[start + ahead]), doc, place, windows, ahead, *parts))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], _NAMES)
+            for doc, text, fragments in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                words = text.as_py().split()
+                for part in fragments.as_py():
+                    start = part["place"] & 0xFFFFFFFF
+                    middle = start + part["ahead"]
+                    after = b" ".join(words[middle : start + part["windows"] + window - 1])
+                    rows.append((part["prefix"], doc, part["place"], part["windows"], part["ahead"], after + b" ", b" ".join([*words[start:middle], b""])))
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+            columns = zip(*rows) if rows else [()] * len(types)
+            names = ["prefix", "doc", "place", "windows", "ahead", "text", "before"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     return run
 
@@ -183,13 +233,10 @@ def _walk(window: int):
         def told() -> pa.RecordBatch:
             columns = [pa.array(c, pa.int64()) for c in (zip(*found) if found else ((), (), ()))]
             found.clear()
-            return pa.RecordBatch.from_arrays(columns, ["_doc", "place", "windows"])
+            return pa.RecordBatch.from_arrays(columns, ["doc", "place", "windows"])
 
         for batch in batches:
             for doc, place, windows, ahead, text, before in zip(*(column.to_pylist() for column in batch.columns)):
-                if text is None:
-                    found.append((doc, place, windows))
-                    continue
                 row = (doc, place, windows, ahead, text.split(), before)
                 common = _shared(last[4], row[4]) if last else 0
                 if last:
@@ -207,17 +254,30 @@ def _checksum(text: str) -> Column:
     return F.crc32(text).bitwiseAND(F.lit(2**31 - 1))
 
 
-def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13) -> DataFrame:
-    """(_doc, place, windows): runs of windows in a text that begin in a text with a smaller id too.
+def _with_texts(docs: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
+    """(id, text, places) of every row of ``docs``, with those rows of ``places`` that lie in its text, or null."""
+    places = places.groupBy(F.col("doc").alias("_doc"), F.shiftright("place", 32).alias("_checksum")).agg(F.collect_list(F.struct(*columns)).alias("places"))
+    return docs.join(places, (F.col("id") == F.col("_doc")) & (_checksum("text") == F.col("_checksum")), "left").select("id", "text", "places")
 
-    ``place`` is the number of words before the first one, plus 2^32 times the
-    text's checksum, which tells texts with the same id apart.
+
+def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
+    """(doc, place, windows): runs of windows in a text that begin in a text with a smaller id too.
+
+    ``docs`` has the columns id and text. ``place`` is the number of words
+    before the first window, plus 2^32 times the text's checksum, which tells
+    texts with the same id apart.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"))
-    texts = texts.where("doc is not null and text is not null").withColumn("checksum", _checksum("text"))
-    fragments = texts.mapInArrow(_cut(window, common_prefixes(texts, window)), FRAGMENT)
-    ordered = fragments.repartition("prefix").sortWithinPartitions("text")
-    return ordered.drop("prefix").mapInArrow(_walk(window), "_doc long, place long, windows long")
+    texts = docs.where("id is not null and text is not null").withColumn("checksum", _checksum("text"))
+    fragments = texts.mapInArrow(_choose(window, common_prefixes(texts, window)), FRAGMENT)
+    same = Window.partitionBy("prefix")
+    fragments = fragments.withColumn("others", F.min("doc").over(same) < F.max("doc").over(same))
+    fragments = materialize(fragments.where("others or ahead < 0").drop("others"), "repeated-prefixes")
+
+    chosen = _with_texts(docs, fragments.where("ahead >= 0"), "prefix", "place", "windows", "ahead").where("places is not null")
+    cut = chosen.mapInArrow(_cut(window), FRAGMENT + ", text binary, before binary")
+    ordered = cut.repartition("prefix").sortWithinPartitions("text").drop("prefix")
+    found = ordered.mapInArrow(_walk(window), "doc long, place long, windows long")
+    return found.unionByName(fragments.where("ahead < 0").select("doc", "place", F.col("windows").cast("long")))
 
 
 def _without(window: int):
@@ -226,9 +286,10 @@ def _without(window: int):
             counts, kept = [], []
             for text, repeated in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 words, stays, at = (text or b"").split(), [], 0
-                for run in sorted(repeated or (), key=lambda r: r["start"]):
-                    stays += words[at : run["start"]]
-                    at = max(at, run["start"] + run["windows"] + window - 1)
+                for run in sorted(repeated or (), key=lambda r: r["place"]):
+                    start = run["place"] & 0xFFFFFFFF
+                    stays += words[at:start]
+                    at = max(at, start + run["windows"] + window - 1)
                 stays += words[at:]
                 counts.append((len(words), len(words) - len(stays)))
                 kept.append(b" ".join(stays))
@@ -250,9 +311,6 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts have no words. Rows without an id keep all words, and take none from
     others. An empty table gives an empty result.
     """
-    runs = materialize(repeated_windows(docs, id_col, text_col, window), "repeated-windows")
-    start = F.col("place").bitwiseAND(F.lit(2**32 - 1))
-    runs = runs.groupBy("_doc", F.shiftright("place", 32).alias("_checksum")).agg(F.collect_list(F.struct(start.alias("start"), "windows")).alias("repeated"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    marked = texts.join(runs, (F.col("id") == F.col("_doc")) & (_checksum("text") == F.col("_checksum")), "left")
-    return marked.select("id", "text", "repeated").mapInArrow(_without(window), "id long, n_words long, n_removed long, kept string")
+    repeated = materialize(repeated_windows(texts, window), "repeated-windows")
+    return _with_texts(texts, repeated, "place", "windows").mapInArrow(_without(window), "id long, n_words long, n_removed long, kept string")

@@ -57,17 +57,18 @@ def test_prefixes_of_any_length_group_the_same_windows():
     rows = corpus(3)
     texts = [(t or "").encode().split() for _, t, *_ in rows]
     suffixes = repeated_passages.Suffixes(texts, 13, lambda length, hashes: hashes % np.uint64(length) != 0)
+    words = [word for text in texts for word in text]
     chosen: dict[tuple, set] = {}
     seen = set()
-    for text, start, windows, ahead in suffixes.fragments():
+    for text, start, windows, ahead in zip(*suffixes.fragments()):
         for at in range(windows):
-            key = tuple(suffixes.words[start + at : start + at + 13])
+            key = tuple(words[start + at : start + at + 13])
             chosen.setdefault(key, set()).add((ahead - at, int(suffixes.prefix[start + ahead])))
-            seen.add((text, start + at - int(suffixes.first[text])))
+            seen.add((text, start + at - suffixes.first[text]))
             assert 0 <= ahead - at <= 13 - suffixes.length[start + ahead]
     assert all(len(c) == 1 for c in chosen.values())
     assert seen == {(i, at) for i, words in enumerate(texts) for at in range(len(words) - 12)}
-    assert suffixes.length.max() > 5
+    assert suffixes.length.max() > 9
 
 
 def test_query_digests_the_kept_words(spark, scratch):
