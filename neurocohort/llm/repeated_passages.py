@@ -26,7 +26,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +40,9 @@ SHARE = 5000  # one in so many, if that is more; so no more than this many prefi
 FRAGMENT = "prefix long, doc long, place long, windows int, ahead int"
 _NONE = np.uint64(2**64 - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_ODD), -1, 2**64))
 _SLOT_BITS = 20
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])  # what bytes.split() takes as white space
 
 
 def _mix(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -58,32 +59,48 @@ def _runs(hashes: np.ndarray, n: int) -> np.ndarray:
     return _mix(both[: len(hashes) - n + 1], hashes[n - 1 :]) if n % 2 else both
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[list[bytes]], np.ndarray]]:
-    """(ids, words, checksums) of texts that are searched together, in the order of their ids."""
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of the texts, one after the other, and the number of words of each text.
+
+    The bytes up to each place are summed with powers of an odd number as
+    weights. A word is the difference of two such sums, divided by the power
+    that it begins with, for which 64-bit arithmetic has an inverse.
+    """
+    data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+    inside = np.concatenate([[False], ~_SPACE[data]])
+    starts, stops = np.flatnonzero(inside[1:] > inside[:-1]), np.flatnonzero(inside[1:] < inside[:-1])
+    powers, inverses = (np.full(len(data), x, np.uint64).cumprod(dtype=np.uint64) for x in (_ODD, _INVERSE))
+    sums = np.cumsum((data + np.uint64(1)) * powers, dtype=np.uint64)
+    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    return (sums[stops - 1] - before) * inverses[starts], np.diff(np.searchsorted(starts, ends), prepend=0)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray]]:
+    """(ids, texts, checksums) of texts that are searched together, in the order of their ids."""
     for batch in batches:
         ids, checksums = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2))
         order, texts = np.argsort(ids, kind="stable"), batch.column(1)
-        start, held, words = 0, 0, []
+        start, held, piece = 0, 0, []
         for at, row in enumerate(order.tolist()):
             text = texts[row].as_py()
-            words.append(text.split())
+            piece.append(text)
             held += len(text)
             if held > PIECE or at == len(order) - 1:
                 chosen = order[start : at + 1]
-                yield ids[chosen], words, checksums[chosen]
-                start, held, words = at + 1, 0, []
+                yield ids[chosen], piece, checksums[chosen]
+                start, held, piece = at + 1, 0, []
 
 
 class Suffixes:
     """The suffixes of some texts, whose words stand one after the other, with a hash and the length of each one's prefix."""
 
-    def __init__(self, texts: list[list[bytes]], window: int, common: Callable[[int, np.ndarray], np.ndarray]):
+    def __init__(self, texts: list[bytes], window: int, common: Callable[[int, np.ndarray], np.ndarray]):
         """``common(length, hashes)`` marks the prefixes of a length that have to be longer."""
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        n = int(sizes.sum())
+        self.hashes, sizes = word_hashes(texts)
+        n = len(self.hashes)
         self.window, self.first = window, np.cumsum(sizes) - sizes
         self.left = np.repeat(np.cumsum(sizes), sizes) - np.arange(n)
-        self.hashes = np.fromiter((xxhash.xxh64_intdigest(word) for text in texts for word in text), np.uint64, n)
         length = min(PREFIX, window)
         runs = _runs(self.hashes, length)
         self.prefix, self.length = np.full(n, _NONE), np.full(n, length, np.int8)
@@ -123,8 +140,8 @@ def common_prefixes(texts: DataFrame, window: int) -> dict[int, np.ndarray]:
     """By length, the hashes of prefixes that begin too many suffixes for one group."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, _ in _pieces(batches):
-            found = [(0, np.zeros(1, np.uint64), np.array([sum(map(len, words))]))]
+        for _, texts, _ in _pieces(batches):
+            found: list[tuple[int, np.ndarray, np.ndarray]] = []
 
             def often(length: int, hashes: np.ndarray) -> np.ndarray:
                 slots = (hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
@@ -133,7 +150,8 @@ def common_prefixes(texts: DataFrame, window: int) -> dict[int, np.ndarray]:
                 found.append((length, values, counts))
                 return marked
 
-            Suffixes(words, window, often)
+            suffixes = Suffixes(texts, window, often)
+            found.append((0, np.zeros(1, np.uint64), np.array([len(suffixes.hashes)])))
             lengths = np.repeat([length for length, *_ in found], [len(values) for _, values, _ in found])
             columns = [lengths, np.concatenate([f[1] for f in found]).view(np.int64), np.concatenate([f[2] for f in found])]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["length", "prefix", "n"])
@@ -151,8 +169,8 @@ def _choose(window: int, common: dict[int, np.ndarray]):
     marked = lambda length, hashes: np.isin(hashes, common[length]) if length in common else np.zeros(len(hashes), bool)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, words, checksums in _pieces(batches):
-            suffixes = Suffixes(words, window, marked)
+        for ids, texts, checksums in _pieces(batches):
+            suffixes = Suffixes(texts, window, marked)
             text, start, windows, ahead = suffixes.fragments()
             whole = _runs(suffixes.hashes, window)
             one, two = whole[start], whole[start + windows - 1]
@@ -171,23 +189,31 @@ def _choose(window: int, common: dict[int, np.ndarray]):
     return run
 
 
+def _places(lists: pa.ListArray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The fields of all structs in some lists, and how many each list has."""
+    rows = lists.flatten()
+    fields = {field.name: rows.field(i).to_numpy(zero_copy_only=False) for i, field in enumerate(rows.type)}
+    return fields, lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+
+
 def _cut(window: int):
     """The words of chosen fragments: those from the suffix on, and those before it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, text, fragments in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            places, counts = _places(batch.column(2))
+            start = places["place"] & 0xFFFFFFFF
+            middle, stop = start + places["ahead"], start + places["windows"] + window - 1
+            after, before, at = [], [], 0
+            for text, count in zip(batch.column(1), counts.tolist()):
                 words = text.as_py().split()
-                for part in fragments.as_py():
-                    start = part["place"] & 0xFFFFFFFF
-                    middle = start + part["ahead"]
-                    after = b" ".join(words[middle : start + part["windows"] + window - 1])
-                    rows.append((part["prefix"], doc, part["place"], part["windows"], part["ahead"], after + b" ", b" ".join([*words[start:middle], b""])))
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-            columns = zip(*rows) if rows else [()] * len(types)
-            names = ["prefix", "doc", "place", "windows", "ahead", "text", "before"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+                for a, b, c in zip(*(x[at : at + count].tolist() for x in (start, middle, stop))):
+                    after.append(b" ".join(words[b:c]) + b" ")
+                    before.append(b" ".join([*words[a:b], b""]))
+                at += count
+            doc = np.repeat(batch.column(0).to_numpy(), counts)
+            columns = [places["prefix"], doc, places["place"], places["windows"], places["ahead"], pa.array(after, pa.binary()), pa.array(before, pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["prefix", "doc", "place", "windows", "ahead", "text", "before"])
 
     return run
 
@@ -218,17 +244,25 @@ def _walk(window: int):
             for depth in range(before + 1, window + 1):
                 if nodes[depth]:
                     nodes[depth] = {}
+            repeated = 0
             for at in range(min(windows, ahead - window + max(before, after) + 1)):
                 node = nodes[window - ahead + at]
-                known = node.setdefault(text, (doc, []))
-                if doc < known[0]:
-                    found.extend((known[0], p, 1) for p in known[1])
-                    known = node[text] = (doc, [])
-                if doc == known[0]:
-                    known[1].append(place + at)
+                known = node.get(text)
+                if known and known[0] < doc:
+                    repeated += 1
                 else:
-                    found.append((doc, place + at, 1))
+                    if known and known[0] == doc:
+                        known[1].append(place + at)
+                    else:
+                        if known:
+                            found.extend((known[0], p, 1) for p in known[1])
+                        node[text] = (doc, [place + at])
+                    if repeated:
+                        found.append((doc, place + at - repeated, repeated))
+                        repeated = 0
                 text = text[text.find(b" ") + 1 :]
+            if repeated:
+                found.append((doc, place + at + 1 - repeated, repeated))
 
         def told() -> pa.RecordBatch:
             columns = [pa.array(c, pa.int64()) for c in (zip(*found) if found else ((), (), ()))]
@@ -283,14 +317,17 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 def _without(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            places, lengths = _places(batch.column(2))
+            start = places["place"] & 0xFFFFFFFF
+            stop, at = start + places["windows"] + window - 1, 0
             counts, kept = [], []
-            for text, repeated in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                words, stays, at = (text or b"").split(), [], 0
-                for run in sorted(repeated or (), key=lambda r: r["place"]):
-                    start = run["place"] & 0xFFFFFFFF
-                    stays += words[at:start]
-                    at = max(at, start + run["windows"] + window - 1)
-                stays += words[at:]
+            for text, length in zip(batch.column(1), lengths.tolist()):
+                words, stays, done = (text.as_py() or b"").split(), [], 0
+                for a, b in sorted(zip(start[at : at + length].tolist(), stop[at : at + length].tolist())):
+                    stays += words[done:a]
+                    done = max(done, b)
+                stays += words[done:]
+                at += length
                 counts.append((len(words), len(words) - len(stays)))
                 kept.append(b" ".join(stays))
             total, removed = zip(*counts) if counts else ((), ())

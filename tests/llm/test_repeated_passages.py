@@ -52,12 +52,20 @@ def test_matches_a_table_of_all_windows(spark, window):
     assert sorted(map(tuple, found), key=order) == sorted(plain(rows, window), key=order)
 
 
+def test_equal_words_alone_have_equal_hashes():
+    texts = [b"", b"ab ba", b" ab\tb a\x00 a ", b"\n", b"ab\x0bba\xff" + b"x" * 5000]
+    hashes, sizes = repeated_passages.word_hashes(texts)
+    words = [word for text in texts for word in text.split()]
+    assert sizes.tolist() == [len(text.split()) for text in texts] and len(hashes) == len(words)
+    assert len(set(zip(words, hashes.tolist()))) == len(set(words)) == len(set(hashes.tolist()))
+
+
 def test_prefixes_of_any_length_group_the_same_windows():
     """With every prefix marked as too common, up to a length that differs by hash, equal windows still choose alike."""
     rows = corpus(3)
-    texts = [(t or "").encode().split() for _, t, *_ in rows]
+    texts = [(t or "").encode() for _, t, *_ in rows]
     suffixes = repeated_passages.Suffixes(texts, 13, lambda length, hashes: hashes % np.uint64(length) != 0)
-    words = [word for text in texts for word in text]
+    words = [word for text in texts for word in text.split()]
     chosen: dict[tuple, set] = {}
     seen = set()
     for text, start, windows, ahead in zip(*suffixes.fragments()):
@@ -67,7 +75,7 @@ def test_prefixes_of_any_length_group_the_same_windows():
             seen.add((text, start + at - suffixes.first[text]))
             assert 0 <= ahead - at <= 13 - suffixes.length[start + ahead]
     assert all(len(c) == 1 for c in chosen.values())
-    assert seen == {(i, at) for i, words in enumerate(texts) for at in range(len(words) - 12)}
+    assert seen == {(i, at) for i, text in enumerate(texts) for at in range(len(text.split()) - 12)}
     assert suffixes.length.max() > 9
 
 
