@@ -26,12 +26,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neurocohort.session import materialize
 
 PREFIX = 7  # words that a suffix is grouped by, unless too many share them
+LONG = 64  # bytes
 PIECE = 1 << 22  # bytes of text that are searched at once, besides a single longer text
 COMMON = 16  # a prefix is counted in a piece that has it so often
 GROUP = 200_000  # suffixes that may share a prefix, or
@@ -40,7 +42,7 @@ SHARE = 5000  # one in so many, if that is more; so no more than this many prefi
 FRAGMENT = "prefix long, doc long, place long, windows int, ahead int"
 _NONE = np.uint64(2**64 - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_ODD), -1, 2**64))
+_FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)  # masks of the first n bytes of eight
 _SLOT_BITS = 20
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])  # what bytes.split() takes as white space
 
@@ -62,18 +64,25 @@ def _runs(hashes: np.ndarray, n: int) -> np.ndarray:
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word of the texts, one after the other, and the number of words of each text.
 
-    The bytes up to each place are summed with powers of an odd number as
-    weights. A word is the difference of two such sums, divided by the power
-    that it begins with, for which 64-bit arithmetic has an inverse.
+    Eight bytes of each word are read at a time, and longer words than
+    ``LONG`` bytes are hashed one by one.
     """
-    data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+    joined = b" ".join([*texts, bytes(8)])
+    data = np.frombuffer(joined, np.uint8)[:-8]
     inside = np.concatenate([[False], ~_SPACE[data]])
     starts, stops = np.flatnonzero(inside[1:] > inside[:-1]), np.flatnonzero(inside[1:] < inside[:-1])
-    powers, inverses = (np.full(len(data), x, np.uint64).cumprod(dtype=np.uint64) for x in (_ODD, _INVERSE))
-    sums = np.cumsum((data + np.uint64(1)) * powers, dtype=np.uint64)
-    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
+    eights = np.ndarray(len(data), "<u8", joined, strides=(1,))  # those that begin at each byte
+    size = stops - starts
+    hashes = _mix((eights[starts] & _FIRST[np.minimum(size, 8)]), size.astype(np.uint64))
+    for done in range(8, LONG, 8):
+        more = np.flatnonzero(size > done)
+        if not len(more):
+            break
+        hashes[more] = _mix(hashes[more], eights[starts[more] + done] & _FIRST[np.minimum(size[more] - done, 8)])
+    for at in np.flatnonzero(size > LONG).tolist():
+        hashes[at] = xxhash.xxh64_intdigest(joined[starts[at] : stops[at]])
     ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-    return (sums[stops - 1] - before) * inverses[starts], np.diff(np.searchsorted(starts, ends), prepend=0)
+    return hashes, np.diff(np.searchsorted(starts, ends), prepend=0)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray]]:
