@@ -21,7 +21,7 @@ from neurocohort.sources.registry import TABLE_NAMES, read_registry, table_path
 
 def build(spark: SparkSession, location: str, config: StudyConfig | None = None) -> CohortBuild:
     """A lazy cohort build over the extracts under ``location``."""
-    return CohortBuild(read_registry(spark, location), config)
+    return CohortBuild(read_registry(spark, location), config, source=table_path(location, "par"))
 
 
 def build_without_ids(spark: SparkSession, location: str) -> CohortBuild:
@@ -65,7 +65,7 @@ def admission_ids(spark: SparkSession, location: str) -> DataFrame:
 def site_admissions(spark: SparkSession, location: str) -> DataFrame:
     """Numbered eligible admissions at the two study hospitals (exact hospital code text)."""
     return build(spark, location).site_admissions.select(
-        "HADM_ID", "LopNr", "INDATUM", "UTDATUM", "SJUKHUS", "MVO", "Diagnos", "Op"
+        "HADM_ID", "LopNr", "INDATUM", "UTDATUM", "SJUKHUS", "ALDER", "Kon", "MVO", "Diagnos", "Op"
     )
 
 

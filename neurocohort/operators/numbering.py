@@ -23,7 +23,7 @@ execution does not coalesce the range exchange.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,6 +68,7 @@ def number_rows(
     name: str,
     num_partitions: int | None = None,
     pin_layout: bool = True,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``name``: 1..N with no gaps, in ascending ``order``.
 
@@ -75,10 +76,12 @@ def number_rows(
     unspecified order, so ``order`` should cover every column that can differ.
     ``pin_layout`` writes the positioned rows to the checkpoint folder (see the
     module notes); turn it off only where one exchange is known to be shared.
+    ``store`` writes them elsewhere and returns the stored rows, or returns
+    those that an earlier run stored, so that nothing is sorted again.
     """
     positioned = _positioned(df, order, _partition_count(df, num_partitions))
     if pin_layout:
-        positioned = materialize(positioned, "numbered")
+        positioned = store(positioned) if store else materialize(positioned, "numbered")
     counts = positioned.groupBy(_PART).agg(F.count(F.lit(1)).alias("_nc_rows"))
     # One row per partition: a bounded table, so a global running sum is cheap.
     earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

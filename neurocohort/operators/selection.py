@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,15 +49,17 @@ def admission_ids(
     tertiary_codes: Sequence[str],
     num_partitions: int | None = None,
     pin: bool = True,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Number eligible admissions 1..N in the global admission order as ``HADM_ID``.
 
     Numbering happens before any hospital filter, so ids of study-site
     admissions have gaps. With ``pin`` the numbered rows are stored once in the
-    checkpoint folder, so every consumer of the ids reads the same values.
+    checkpoint folder, so every consumer of the ids reads the same values;
+    ``store`` may keep them longer, see :func:`number_rows`.
     """
     return number_rows(
-        eligible, admission_order(tertiary_codes), "HADM_ID", num_partitions, pin_layout=pin
+        eligible, admission_order(tertiary_codes), "HADM_ID", num_partitions, pin_layout=pin, store=store
     )
 
 

@@ -277,7 +277,7 @@ def _adm_query(body: str) -> str:
 
 ELIGIBLE_ADMISSIONS_SQL = "SELECT * FROM par WHERE ALDER >= 18 AND INDATUM >= 14610"
 ADMISSION_IDS_SQL = _adm_query("SELECT * FROM adm")
-SITE_ADMISSIONS_SQL = _adm_query("SELECT HADM_ID, LopNr, INDATUM, UTDATUM, SJUKHUS, MVO, Diagnos, Op FROM site")
+SITE_ADMISSIONS_SQL = _adm_query("SELECT HADM_ID, LopNr, INDATUM, UTDATUM, SJUKHUS, ALDER, Kon, MVO, Diagnos, Op FROM site")
 UNIT_STAYS_SQL = (
     "SELECT VtfId_LopNr, LopNr, InskrTidPunkt, UtskrTidPunkt, AvdNamn FROM sir_basdata "
     "WHERE AvdNamn IN ('S-CIVA', 'S-NIVA')"

@@ -3,8 +3,8 @@
 The cohort has one row per patient. It is built as follows:
 
 1. Eligible admissions (adults, from 2010-01-01) get a dense id ``HADM_ID``
-   in a global order; the numbered table is stored once so that every later
-   step reads the same ids.
+   in a global order; the sorted table is stored once for each state of the
+   extract, so every later step and job reads the same ids.
 2. Admissions at the two study hospitals are put in a diagnosis group.
 3. Stays at the two study units are linked to study-site admissions of the
    same patient that start within 14 days of the ICU admission day.
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from neurocohort.operators import features, linkage, outcomes, phenotypes, selection
 from neurocohort.operators.numbering import first_per_group
-from neurocohort.session import materialize
+from neurocohort.session import files_state, materialize, stable_folder, stored_once
 from neurocohort.sources.registry import Registry
 
 # Tertiary referral hospitals by hospital code, with the centre's name.
@@ -112,8 +112,11 @@ class CohortBuild:
         config: StudyConfig | None = None,
         pin_ids: bool = True,
         admissions: DataFrame | None = None,
+        source: str | None = None,
     ):
-        """``admissions``: eligible admissions that already carry a ``HADM_ID``.
+        """``source``: where ``reg.par`` was read from, unchanged. Builds with the same source sort its admissions once.
+
+        ``admissions``: eligible admissions that already carry a ``HADM_ID``.
 
         When given, ids are not recomputed and ties between candidate
         admissions are broken by the admission order itself, so the choice
@@ -123,6 +126,7 @@ class CohortBuild:
         self.config = config or StudyConfig()
         self.pin_ids = pin_ids
         self._given_admissions = admissions
+        self._source = source
 
     @classmethod
     def without_ids(cls, reg: Registry, config: StudyConfig | None = None) -> CohortBuild:
@@ -143,9 +147,16 @@ class CohortBuild:
         if self._given_admissions is not None:
             return self._given_admissions
         return selection.admission_ids(
-            self.eligible, list(c.tertiary_centres), c.num_partitions, pin=self.pin_ids
+            self.eligible, list(c.tertiary_centres), c.num_partitions, self.pin_ids, self._stored_for_all if self._source else None
         )
 
+    def _stored_for_all(self, numbered: DataFrame) -> DataFrame:
+        """The sorted admissions that the first build over this state of the source stored."""
+        spark, c = numbered.sparkSession, self.config
+        chosen = (c.min_age, c.first_day, sorted(c.tertiary_centres), c.num_partitions)
+        state = f"{self._source} {files_state(spark, self._source)} {chosen} {numbered.columns}"
+        return stored_once(spark, stable_folder(spark, "sorted-admissions", state), lambda: numbered)
+
     @cached_property
     def site_admissions(self) -> DataFrame:
         return selection.site_admissions(self.admissions, self.config.study_sites)

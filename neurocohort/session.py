@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -61,6 +62,14 @@ def stable_folder(spark: SparkSession, purpose: str, identity: str) -> str:
     return f"{root}/{purpose}/{uuid.uuid5(uuid.NAMESPACE_URL, identity).hex}"
 
 
+def files_state(spark: SparkSession, path: str) -> str:
+    """A text that stays the same as long as the files under ``path`` do: their names, sizes and times. Their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    found = files.agg(F.count("*"), F.sum("length"), F.sum(file)).first()
+    return " ".join(map(str, found))
+
+
 def stored_once(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> DataFrame:
     """The table kept in ``folder``: the first run makes and writes it, later ones read it as it was.
 
