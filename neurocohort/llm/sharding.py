@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neurocohort.operators.numbering import number_rows, number_within
@@ -39,6 +39,13 @@ def interleave(docs: DataFrame, id_col: str, source_col: str, seed: int = 0, car
     return placed.select("id", "source", "carried", "place")
 
 
+def cut(total: int, n_shards: int) -> tuple[Column, Column]:
+    """``shard`` and ``slot``, both from 0, of the row at ``place`` (from 1) among ``total`` rows in equal runs."""
+    shard = f"(bigint(place) - 1) * {n_shards} div {max(total, 1)}"
+    first = f"(({shard}) * bigint({total}) + {n_shards - 1}) div {n_shards}"
+    return F.expr(f"int({shard}) AS shard"), F.expr(f"bigint(place) - 1 - ({first}) AS slot")
+
+
 def assign_shards(
     docs: DataFrame,
     n_shards: int,
@@ -54,9 +61,4 @@ def assign_shards(
     """
     placed = interleave(docs, id_col, source_col, seed, carry)
     total = docs.count()
-    at = F.col("place") - 1
-    shard = F.expr(f"(place - 1) * {n_shards} div {max(total, 1)}")
-    first = F.expr(f"(shard * {total} + {n_shards - 1}) div {n_shards}")
-    return placed.withColumn("shard", shard.cast("int")).select(
-        "id", "source", "carried", "shard", (at - first).cast("long").alias("slot")
-    )
+    return placed.select("id", "source", "carried", *cut(total, n_shards))

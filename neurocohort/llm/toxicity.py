@@ -1,6 +1,6 @@
 """A small recurrent network that marks toxic documents.
 
-A text is read as overlapping windows of words, all of them. Each word enters
+A text is read as overlapping windows of words, from first to last. Each word enters
 the network twice: as itself and as the sum of its character sequences, so
 that unseen forms of a known insult are recognised. Two gated recurrent
 layers read the window forwards and backwards, attention pools their states,
@@ -21,11 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WINDOW, STEP = 24, 12  # words
+WINDOW, STEP = 24, 12  # words in a window, and from one to the next unless said otherwise
 BUCKETS, WIDTH, HIDDEN = 1 << 14, 8, 8
 SEQUENCES = (3, 4, 5)  # lengths, in bytes, of the character sequences of a word
 CHUNK = 1024  # windows that go through the network together
-SAMPLE_TOXIC, SAMPLE_CLEAN = 1200, 2400  # labelled rows that training reads at most
 
 _TO_WORDS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
 _POWERS = np.power(np.uint64(0x9E3779B97F4A7C15), np.arange(1 << 12, dtype=np.uint64))
@@ -42,13 +41,13 @@ class Vocabulary:
         ]
         self.words = list(numbers)
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, step: int = STEP) -> tuple[np.ndarray, np.ndarray]:
         """(n, WINDOW) word numbers of all windows, and the index of each text's first window."""
         tables, first = [], [0]
         for words in self.texts:
             if len(words) < WINDOW:
                 words = np.concatenate([words, np.zeros(WINDOW - len(words), np.int32)])
-            starts = np.arange(0, len(words) - WINDOW + STEP, STEP)
+            starts = np.arange(0, len(words) - WINDOW + step, step)
             starts[-1] = len(words) - WINDOW
             tables.append(words[starts[:, None] + np.arange(WINDOW)])
             first.append(first[-1] + len(starts))
@@ -143,18 +142,18 @@ class Network:
         pooled = np.einsum("tn,tnd->nd", weight, states)
         return pooled @ self.weights["output"] + self.weights["offset"], states, weight
 
-    def logits(self, texts: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def logits(self, texts: Vocabulary, step: int = STEP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The logits of all windows of all texts, the windows, and the index of each text's first."""
-        windows, first = texts.windows()
+        windows, first = texts.windows(step)
         gates = self.word_inputs(texts.inputs())[1]
         parts = [self.read(gates, windows[i : i + CHUNK])[0] for i in range(0, len(windows), CHUNK)]
         return np.concatenate(parts) if parts else np.zeros(0, np.float32), windows, first
 
-    def score(self, texts: Sequence[bytes | None]) -> np.ndarray:
+    def score(self, texts: Sequence[bytes | None], step: int = STEP) -> np.ndarray:
         """The probability that each text is toxic: that of its most toxic window."""
         if not len(texts):
             return np.zeros(0)
-        logits, _, first = self.logits(Vocabulary(texts))
+        logits, _, first = self.logits(Vocabulary(texts), step)
         return 1 / (1 + np.exp(-np.maximum.reduceat(logits, first).astype(np.float64)))
 
     def gradients(self, inputs: tuple, windows: np.ndarray, share: np.ndarray) -> dict[str, np.ndarray]:
@@ -197,13 +196,17 @@ def train(texts: Sequence[bytes | None], toxic: Sequence[bool], steps: int = 450
     """Fit a network to labelled texts.
 
     Only texts are labelled, not windows, so each text's most toxic windows at
-    the time stand for it. Steps follow Adam with a falling rate.
+    the time stand for it. Steps follow Adam with a falling rate. Without any
+    text, the network rates all alike, at the share of toxic ones it starts from.
     """
     network, random = Network.fresh(seed), np.random.default_rng(seed)
+    if not len(texts):
+        network.weights["output"][:] = 0
+        return network
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.weights.items()}
     truth = np.asarray(toxic, np.float32)
-    order = np.concatenate([random.permutation(len(texts)) for _ in range(-(-steps * batch // len(texts)))]) if len(texts) else []
-    for step in range(1, steps + 1) if len(texts) else []:
+    order = np.concatenate([random.permutation(len(texts)) for _ in range(-(-steps * batch // len(texts)))])
+    for step in range(1, steps + 1):
         chosen = order[(step - 1) * batch : step * batch]
         part = Vocabulary([texts[i] for i in chosen])
         logits, windows, first = network.logits(part)
@@ -223,37 +226,43 @@ def train(texts: Sequence[bytes | None], toxic: Sequence[bool], steps: int = 450
     return network
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str, text_col: str, label_col: str, seed: int) -> tuple[list, list]:
-    """Texts and labels of at most ``SAMPLE_TOXIC`` and ``SAMPLE_CLEAN`` documents, drawn by a seeded hash of the id."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str, text_col: str, label_col: str, seed: int, most: tuple[int, int]) -> tuple[list, list]:
+    """Texts and labels of at most ``most`` toxic and clean documents, drawn by a seeded hash of the id."""
     known = labels.where(learn).select(F.col(id_col).cast("long").alias("_id"), (F.col(label_col) == 1).alias("_toxic"))
     order = (F.xxhash64(F.lit(seed), "_id"), F.col("_id"))
-    chosen = known.where("_toxic").orderBy(*order).limit(SAMPLE_TOXIC).unionByName(known.where("not _toxic").orderBy(*order).limit(SAMPLE_CLEAN))
+    chosen = known.where("_toxic").orderBy(*order).limit(most[0]).unionByName(known.where("not _toxic").orderBy(*order).limit(most[1]))
     rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
     found = rows.select("_id", F.col(text_col).cast("binary").alias("_text"), "_toxic").toArrow().sort_by("_id")
     return found["_text"].to_pylist(), found["_toxic"].to_pylist()
 
 
-def score_documents(docs: DataFrame, network: Network, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, score) of every row: the probability of being toxic. A null text is scored as an empty one."""
+def score_documents(docs: DataFrame, network: Network, id_col: str = "doc_id", text_col: str = "text", step: int = STEP) -> DataFrame:
+    """(id, score) of every row: the probability of being toxic.
+
+    Windows begin every ``step`` words, and one ends each text; with 1, every
+    sequence of so many words is scored, at several times the cost. A null text
+    is scored as an empty one, repeated rows alike. An empty table gives an
+    empty result.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(network)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = []
             for at in range(0, batch.num_rows, 1000):
-                scores.append(sent.value.score(batch.column(1)[at : at + 1000].to_pylist()))
+                scores.append(sent.value.score(batch.column(1)[at : at + 1000].to_pylist(), step))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([np.zeros(0), *scores]))], ["id", "score"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     return rows.mapInArrow(run, "id long, score double")
 
 
-def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", seed: int = 0) -> Network:
-    """Train on a bounded sample of the documents in ``labels`` for which ``learn`` (a condition on ``labels``) holds.
+def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", seed: int = 0, most: tuple[int, int] = (1200, 2400)) -> Network:
+    """Train on at most so many toxic and clean documents in ``labels`` for which ``learn`` (a condition on ``labels``) holds.
 
     Rows with a null label count as not labelled. Without any labelled row the
-    network is untrained and rates every text alike.
+    network rates every text alike, at 0.27.
     """
     labels = labels.where(F.col(label_col).isNotNull())
-    texts, toxic = labelled_sample(docs, labels, F.lit(True) if learn is None else learn, id_col, text_col, label_col, seed)
+    texts, toxic = labelled_sample(docs, labels, F.lit(True) if learn is None else learn, id_col, text_col, label_col, seed, most)
     return train(texts, toxic, seed=seed)

@@ -85,6 +85,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_documents(docs.limit(0), network).count() == 0
 
 
+def test_without_labels_all_texts_are_rated_alike(spark):
+    docs = spark.createDataFrame([(i, sentence(random.Random(i), 30)) for i in range(50)] + [(90, None)], "doc_id long, text string")
+    network = toxicity.fit(docs, spark.createDataFrame([(1, None)], "doc_id long, toxic int"))
+    scores = {r["score"] for r in toxicity.score_documents(docs, network).collect()}
+    assert len(scores) == 1 and scores.pop() < 0.3
+
+
+def test_smaller_steps_score_more_windows():
+    text = b" ".join(b"w%d" % i for i in range(101))
+    assert len(toxicity.Vocabulary([text]).windows(1)[0]) == 101 - toxicity.WINDOW + 1
+
+
 def test_every_word_is_in_a_window():
     text = b" ".join(b"w%d" % i for i in range(101))
     windows, first = toxicity.Vocabulary([b"", text, None, b"a b"]).windows()
@@ -149,6 +161,9 @@ def test_shards_have_the_mixture(spark):
         mixture = Counter(r["source"] for r in rows if r["shard"] == shard)
         for source, share in (("a", 70), ("b", 20), (None, 10)):
             assert abs(mixture[source] - share) <= 2
+    for total in (60_000_000, 3_000_000_000):  # where 32 bits do not do
+        places = spark.createDataFrame([(1,), (total // 2,), (total,)], "place long").select(*sharding.cut(total, 40)).collect()
+        assert [tuple(r) for r in places] == [(0, 0), (19, total // 40 - 1), (39, total // 40 - 1)]
     few = sharding.assign_shards(docs.limit(3), 10).collect()
     assert len({r["shard"] for r in few}) == 3
     assert sharding.assign_shards(docs.limit(0), 10).count() == 0

@@ -51,6 +51,11 @@ def test_each_stage_takes_effect(spark, scratch):
     assert all(r["text"] == (texts[i] or "") and r["ids"] for i, r in result.items())
 
 
+def test_without_labels_no_document_is_toxic(spark, scratch):
+    write(spark, scratch, [(i, made_up_text(i), "web") for i in range(100)], [], [])
+    assert corpus_pipeline.drop_toxic(spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch).count() == 100
+
+
 @pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR names no model")
 def test_no_documents(spark, scratch):
     write(spark, scratch, [], [], [])
