@@ -8,7 +8,8 @@ checkpoint folder, in the order of the documents, and answers two questions:
   item? Every such phrase is searched by its two rarest words. Their postings,
   shifted back by the word's offset in the item, must meet at the same place;
   only there are the item's other words looked up.
-* proximity: where do two words stand within a given distance?
+* proximity: in which documents do the two rarest words of an item stand close
+  to each other? This also finds items whose words were changed or reordered.
 
 Only benchmark words get postings, because no other word can be part of a
 match. All steps are DataFrame functions.
@@ -71,18 +72,22 @@ def build_index(docs: DataFrame, words: DataFrame, id_col: str = "doc_id", text_
     return PositionalIndex(terms, materialize(postings, "index-postings"))
 
 
-def phrase_matches(index: PositionalIndex, words: DataFrame, phrase_words: int) -> DataFrame:
-    """(doc, item, start, stop): the longest runs of an item's words that a document repeats.
-
-    A run has at least ``phrase_words`` words, or all of a shorter item, and
-    covers the document's words from ``start`` up to ``stop``.
-    """
+def item_terms(index: PositionalIndex, words: DataFrame) -> DataFrame:
+    """(item, at, term, length, n) of the words of items, with how often the corpus has each word."""
     frequency = index.postings.groupBy("term").agg(F.count("*").alias("n"))
     frequency = frequency.withColumnRenamed("term", "_term")
     placed = words.join(_small(index.terms), "word").select("item", "at", "term", "length")
     placed = placed.join(frequency, F.col("term") == F.col("_term"), "left")
-    placed = materialize(placed.select("item", "at", "term", "length", F.coalesce("n", F.lit(0)).alias("n")), "item-terms")
+    return materialize(placed.select("item", "at", "term", "length", F.coalesce("n", F.lit(0)).alias("n")), "item-terms")
+
+
+def phrase_matches(index: PositionalIndex, placed: DataFrame, phrase_words: int) -> DataFrame:
+    """(doc, item, start, stop): the longest runs of an item's words that a document repeats.
 
+    A run has at least ``phrase_words`` words, or all of a shorter item, and
+    covers the document's words from ``start`` up to ``stop``. ``placed`` comes
+    from :func:`item_terms`.
+    """
     last_start = F.greatest(F.col("length") - phrase_words, F.lit(0))
     starts = F.sequence(F.greatest(F.col("at") - phrase_words + 1, F.lit(0)), F.least("at", last_start))
     phrase = Window.partitionBy("item", "start").orderBy("n", "term", "at")
@@ -104,7 +109,7 @@ def phrase_matches(index: PositionalIndex, words: DataFrame, phrase_words: int)
         F.col("doc").alias("_doc"), F.col("term").alias("_term"), (F.col("shift") + F.col("at")).alias("_pos"), "item", "at", "shift", "length"
     )
     same_place = (F.col("doc") == F.col("_doc")) & (F.col("pos") == F.col("_pos")) & (F.col("term") == F.col("_term"))
-    found = index.postings.join(expected.hint("shuffle_hash"), same_place).select("doc", "item", "shift", "at", "length").distinct()
+    found = index.postings.join(expected, same_place).select("doc", "item", "shift", "at", "length").distinct()
     run = F.col("at") - F.row_number().over(Window.partitionBy("doc", "item", "shift").orderBy("at"))
     return (
         found.withColumn("run", run)
@@ -133,6 +138,24 @@ def proximity_matches(index: PositionalIndex, pairs: DataFrame, distance: int) -
     return near.select("doc", "first", "second", "at_first", "at_second").distinct()
 
 
+def near_items(index: PositionalIndex, placed: DataFrame, distance: int) -> DataFrame:
+    """(doc, item) where the two rarest different words of an item stand at most ``distance`` words apart.
+
+    Of equally rare words the one that comes first in the item counts as rarer,
+    and words that no document has are passed over; items with fewer than two
+    others match nowhere. Each place is compared with the one before it only,
+    which is enough: between two different words that are near there is a pair
+    of neighbours that are nearer.
+    """
+    rarest = Window.partitionBy("item").orderBy("n", "first")
+    words = placed.where("n > 0").groupBy("item", "term", "n").agg(F.min("at").alias("first"))
+    words = words.withColumn("rank", F.row_number().over(rarest)).where("rank <= 2")
+    along = Window.partitionBy("doc", "item").orderBy("pos")
+    places = index.postings.join(_small(words.select("item", "term")), "term")
+    places = places.withColumns({"before": F.lag("term").over(along), "apart": F.col("pos") - F.lag("pos").over(along)})
+    return places.where((F.col("before") != F.col("term")) & (F.col("apart") <= distance)).select("doc", "item").distinct()
+
+
 def contamination(
     docs: DataFrame,
     items: DataFrame,
@@ -141,8 +164,9 @@ def contamination(
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
+    distance: int | None = None,
 ) -> DataFrame:
-    """(doc, n_words, n_hit, item_ids) of every document.
+    """(doc, n_words, n_hit, item_ids) of every document, and ``n_near`` if a ``distance`` is given.
 
     ``n_hit`` counts the document's words inside any repeated phrase of
     ``phrase_words`` words (or a whole shorter item), ``item_ids`` names the
@@ -150,10 +174,13 @@ def contamination(
     texts have no words; items without words or without an id are named
     nowhere, though the latter's words still count as hit. Document ids are
     expected to differ.
+    ``n_near`` counts the items whose two rarest words stand at most
+    ``distance`` words apart in the document.
     """
     words = item_words(items, item_id_col, item_text_col)
     index = build_index(docs, words, id_col, text_col)
-    matches = materialize(phrase_matches(index, words, phrase_words), "phrase-matches")
+    placed = item_terms(index, words)
+    matches = materialize(phrase_matches(index, placed, phrase_words), "phrase-matches")
     before = F.max("stop").over(Window.partitionBy("doc").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1))
     covered = F.greatest(F.col("stop") - F.greatest("start", F.coalesce(before, F.lit(0))), F.lit(0))
     hits = matches.select("doc", "start", "stop").distinct().withColumn("covered", covered)
@@ -161,7 +188,7 @@ def contamination(
     ids = words.select("item", F.col("item_id").cast("string").alias("item_id")).distinct()
     named = matches.select("doc", "item").distinct().join(_small(ids), "item")
     named = named.groupBy(F.col("doc").alias("_named")).agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
-    return (
+    found = (
         index.lengths()
         .join(hits, F.col("doc") == F.col("_hit"), "left")
         .join(named, F.col("doc") == F.col("_named"), "left")
@@ -170,3 +197,7 @@ def contamination(
             F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
         )
     )
+    if distance is None:
+        return found
+    near = near_items(index, placed, distance).groupBy(F.col("doc").alias("_near")).agg(F.count("*").alias("n_near"))
+    return found.join(near, F.col("doc") == F.col("_near"), "left").drop("_near").withColumn("n_near", F.coalesce("n_near", F.lit(0)))

@@ -7,7 +7,8 @@ both copies are the vector's own cell and its closest neighbour of the other
 kind, and the vector is filed under both. Vectors that share a cell in any
 table are compared by exact cosine.
 
-A large cell is cut into blocks and every pair of blocks becomes a group of its
+Equal vectors are one row with a number of copies before any of this, so a
+vector that a million rows share is compared once. A large cell is cut into blocks and every pair of blocks becomes a group of its
 own, so no task holds more than two blocks. A group returns, for each vector,
 how many links it has and one link towards its part of the graph, never the
 pairs themselves. A pair that meets in several cells is counted in the first.
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neurocohort.llm.components import connected_components
+from neurocohort.llm.components import connected_components, join_heavy
 from neurocohort.session import materialize
 
 BLOCK = 1024  # vectors of one cell compared with each other in one group
@@ -81,8 +82,9 @@ def _file_vectors(tables: int, scale: float, seed: int):
                         pa.array([width.as_py()] * len(at), pa.int32()),
                         pa.array(vectors.tolist(), pa.list_(pa.float64())),
                         pa.array(filed.tolist(), pa.list_(pa.int64())),
+                        batch.column(3).take(pa.array(at)),
                     ],
-                    ["id", "label", "width", "vector", "cells"],
+                    ["id", "label", "width", "vector", "cells", "copies"],
                 )
 
     return run
@@ -104,7 +106,7 @@ def _compare(threshold: float):
         for batch in batches:
             for slot, same, members in zip(*(batch.column(i) for i in range(3))):
                 rows = members.values
-                ids = rows.field("id").to_numpy(zero_copy_only=False)
+                ids, copies = (rows.field(name).to_numpy(zero_copy_only=False) for name in ("id", "copies"))
                 n = len(ids)
                 vectors = rows.field("vector").flatten().to_numpy(zero_copy_only=False).reshape(n, -1)
                 filed = rows.field("cells").flatten().to_numpy(zero_copy_only=False).reshape(n, -1)
@@ -116,7 +118,7 @@ def _compare(threshold: float):
                 count = np.zeros(n, np.int64)
                 for i in np.flatnonzero(linked.any(axis=1)):
                     others = np.flatnonzero(linked[i])
-                    count[i] = ((filed[others] == filed[i]).argmax(axis=1) == slot.as_py()).sum()
+                    count[i] = copies[others][(filed[others] == filed[i]).argmax(axis=1) == slot.as_py()].sum()
                 low = _smallest_reachable(linked)
                 told = (count > 0) | (low != np.arange(n))
                 yield pa.RecordBatch.from_arrays(
@@ -136,22 +138,28 @@ def near_duplicate_vectors(
     scale: float = 1.0,
     seed: int = 0,
 ) -> DataFrame:
-    """(id, links, component) of every row.
+    """(id, links, component) of every row; repeated rows each get their own.
 
     Rows are compared only if their labels are equal and not null. ``links``
     counts the others with a cosine of at least ``threshold``, in double
     precision; ``component`` is the smallest id reachable by links, the row's
     own if it has none. Vectors that are null, empty, zero or hold a null or a
     non-finite number link with nothing, nor do vectors of different lengths.
-    Ids are expected to be unique. With the default tables, a pair at exactly
+    Equal vectors link with each other. With the default tables, a pair at exactly
     0.98 meets in some cell with a probability above 0.999.
     """
     given = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
+    finite = F.forall("vector", lambda c: F.coalesce(F.abs(c.cast("double")) < float("inf"), F.lit(False)))
+    usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists("vector", lambda c: c != 0), F.lit(False))
+    given = given.withColumn("usable", usable)
+    same = F.struct(F.xxhash64("label", "vector").alias("one"), F.xxhash64(F.lit(1), "label", "vector").alias("two"))
+    classes = given.where("usable").groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    classes = materialize(classes.select("id", "vector", "label", "copies", same.alias("same")), "equal-vectors")
     label_type = given.schema["label"].dataType.simpleString()
     filed = materialize(
-        given.where("label is not null").mapInArrow(
+        classes.where("id is not null").select("id", "vector", "label", "copies").mapInArrow(
             _file_vectors(tables, scale, seed),
-            f"id long, label {label_type}, width int, vector array<double>, cells array<long>",
+            f"id long, label {label_type}, width int, vector array<double>, cells array<long>, copies long",
         ),
         "lattice-cells",
     )
@@ -163,7 +171,7 @@ def near_duplicate_vectors(
     placed = places.join(shared, same_cell).select(
         F.col("id").alias("_id"), *[F.col(c) for c in cell[2:]], "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")
     )
-    member = F.struct("id", "block", "vector", "cells")
+    member = F.struct("id", "block", "vector", "cells", "copies")
     groups = (
         filed.join(placed, F.col("id") == F.col("_id"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -175,9 +183,14 @@ def near_duplicate_vectors(
     found = materialize(groups.mapInArrow(_compare(threshold), "id long, towards long, links long"), "vector-links")
     links = found.groupBy("id").agg(F.sum("links").alias("links")).withColumnRenamed("id", "_linked")
     components = connected_components(found, "id", "towards")
-    return (
-        given.select("id")
-        .join(links, F.col("id") == F.col("_linked"), "left")
+    judged = (
+        classes.join(links, F.col("id") == F.col("_linked"), "left")
         .join(components, F.col("id") == F.col("node"), "left")
-        .select("id", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component", "id").alias("component"))
+        .select("same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component"), F.col("copies").alias("n"))
+    )
+    kept = given.where("usable").select("id", same.alias("same"))
+    return (
+        join_heavy(kept, judged, "same", kept.count())
+        .select("id", "links", "component")
+        .unionByName(given.where("not usable").select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("component")))
     )

@@ -35,6 +35,7 @@ URL_RULES = [
     ("block", "net", "/fr/"),
 ]
 PHRASE_WORDS = 10
+NEAR_WORDS = 10
 SHINGLE_WORDS = 3
 REPEAT_WORDS = 13
 SIMHASH_BITS = 3
@@ -83,11 +84,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in passages of benchmark items, and which items."""
-    found = decontaminate.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), PHRASE_WORDS)
+    """How many words of each document lie in passages of benchmark items, which items, and how many items come near."""
+    found = decontaminate.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), PHRASE_WORDS, distance=NEAR_WORDS)
     return found.select(
         F.col("doc").alias("doc_id"), "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_near",
     )
 
 

@@ -11,9 +11,10 @@ equal, and one third of the third is equal. Those bits together make a bucket
 key, long enough that unrelated fingerprints rarely meet; the budgets of the
 whole chain are then checked before the full distance.
 
-Equal fingerprints are merged before any bucket is built. Inside a bucket the
-links kept are a spanning forest, not all pairs, so a bucket of n fingerprints
-yields fewer than n links and loses no connection.
+Equal fingerprints are merged before any bucket is built. A large bucket is cut
+into blocks, and every pair of blocks becomes a group of its own. Inside a group
+the links kept are a spanning forest, not all pairs, so n fingerprints yield
+fewer than n links and lose no connection.
 """
 
 from __future__ import annotations
@@ -26,11 +27,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neurocohort.llm.components import connected_components
+from neurocohort.llm.components import connected_components, join_heavy
 from neurocohort.session import materialize
 
 SEED = 42
 BLOCK = 1 << 16  # shingles whose bits are counted at once
+BUCKET = 1 << 13  # fingerprints of a bucket in one block
+MANY = 1_000_000
 
 
 def fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -153,7 +156,7 @@ def _bucket_links(max_bits: int):
 
 
 def near_duplicate_groups(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3, bucket: int = BUCKET
 ) -> DataFrame:
     """(id, fingerprint, component) of every row; component is the smallest id reachable by links.
 
@@ -162,21 +165,29 @@ def near_duplicate_groups(
     empty table gives an empty result; other columns of ``docs`` are not read.
     """
     prints = materialize(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    classes = prints.groupBy("fingerprint").agg(F.min("id").alias("id"))
+    classes = prints.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     keys = F.array(*[
         F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m - (1 << 64) * (m >> 63))).alias("bits"))
         for i, m in enumerate(bucket_masks(max_bits))
     ])
+    placed = classes.select(F.explode(keys).alias("key"), F.struct("fingerprint", "id").alias("member"))
+    large = placed.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > bucket)
+    large = materialize(large.select(F.col("key").alias("_key"), F.ceil(F.col("size") / bucket).cast("int").alias("blocks")), "large-buckets")
+    if large.isEmpty():
+        blocks = placed.withColumns({"one": F.lit(0), "two": F.lit(0)})
+    else:
+        block = F.pmod(F.xxhash64("member"), "blocks").cast("int")
+        other = F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))
+        large = F.broadcast(large) if large.count() <= MANY else large  # so many large buckets are no hot keys
+        blocks = placed.join(large, F.col("key") == F.col("_key"), "left").select("key", "member", F.coalesce(block, F.lit(0)).alias("block"), other.alias("other"))
+        blocks = blocks.select("key", "member", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
     buckets = (
-        classes.select(F.explode(keys).alias("key"), F.struct("fingerprint", "id").alias("member"))
-        .groupBy("key.mask", "key.bits")
+        blocks.groupBy("key.mask", "key.bits", "one", "two")
         .agg(F.collect_list("member").alias("members"))
         .where(F.size("members") > 1)
         .select("members")
     )
     links = buckets.mapInArrow(_bucket_links(max_bits), "a long, b long")
     groups = connected_components(links, "a", "b")
-    known = classes.join(groups, classes["id"] == groups["node"], "left").select(
-        F.col("fingerprint").alias("_print"), F.coalesce("component", "id").alias("component")
-    )
-    return prints.join(known, F.col("fingerprint") == F.col("_print")).select("id", "fingerprint", "component")
+    known = classes.join(groups, classes["id"] == groups["node"], "left").select("fingerprint", F.coalesce("component", "id").alias("component"), "n")
+    return join_heavy(prints, known, "fingerprint", prints.count()).select("id", "fingerprint", "component")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from neurocohort.llm import decontaminate
 
@@ -52,6 +54,19 @@ def test_matches_plain_search(spark, tables):
     assert sum(hit > 0 for _, hit, _ in expected.values()) > 10
 
 
+def test_items_near_by_their_rarest_words(spark, tables):
+    docs, items = tables
+    given = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").withColumn("n_near", F.lit("x"))
+    found = decontaminate.contamination(given, spark.createDataFrame(items, "item_id long, text string"), 10, distance=4)
+    frequency = Counter(word for text in docs for word in words(text))
+    pairs = [sorted({w for w in words(item) if frequency[w]}, key=lambda w: (frequency[w], words(item).index(w)))[:2] for _, item in items]
+    places = lambda text, word: [at for at, w in enumerate(words(text)) if w == word]
+    near = lambda text, pair: len(pair) == 2 and any(abs(a - b) <= 4 for a in places(text, pair[0]) for b in places(text, pair[1]))
+    expected = {i: sum(near(text, pair) for pair in pairs) for i, text in enumerate(docs)}
+    assert {r["doc"]: r["n_near"] for r in found.collect()} == expected
+    assert len(set(expected.values())) > 2
+
+
 def test_empty_tables(spark, tables):
     docs = spark.createDataFrame(list(enumerate(tables[0])), "doc_id long, text string")
     no_items = spark.createDataFrame([], "item_id long, text string")

@@ -32,7 +32,8 @@ def plain_fingerprint(text: str | None) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
-def test_groups_match_all_pairs(spark):
+@pytest.mark.parametrize("bucket", [simhash.BUCKET, 3])
+def test_groups_match_all_pairs(spark, bucket):
     rng = random.Random(3)
     words = ["Alpha", "beta", "gamma", "ÉTÉ", "delta", "eps\x1fx", "zeta"]
     texts = [None, "", " \t\n", "one", "ONE", "one two", "one\x0btwo"]
@@ -44,7 +45,7 @@ def test_groups_match_all_pairs(spark):
             texts.append(" ".join(copy))
         texts.append(texts[-1])
     rows = [(i, t, "x", 0) for i, t in enumerate(texts)]
-    found = {r["id"]: r for r in simhash.near_duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()}
+    found = {r["id"]: r for r in simhash.near_duplicate_groups(spark.createDataFrame(rows, DOCS), bucket=bucket).collect()}
     prints = [plain_fingerprint(t) for t in texts]
     assert [found[i]["fingerprint"] % (1 << 64) for i in range(len(texts))] == prints
     links = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
@@ -79,6 +80,19 @@ def test_components_of_a_long_chain_and_odd_links(spark):
     assert found == {**dict.fromkeys(range(41), 0), 60: 60, 70: 60, 80: 60}
 
 
+def test_a_large_star_is_joined_where_its_edges_are(spark):
+    links = spark.range(5000).select("id", F.lit(-1).cast("long").alias("hub")).unionByName(spark.range(9000, 9300).select("id", (F.col("id") - F.col("id") % 3).alias("hub")))
+    found = connected_components(links, "id", "hub").collect()
+    assert {r["node"]: r["component"] for r in found} == {**dict.fromkeys(range(-1, 5000), -1), **{i: i - i % 3 for i in range(9000, 9300)}}
+
+
+def test_many_equal_vectors_are_compared_once(spark):
+    copies = spark.range(100_000).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), F.lit(2.0)).alias("embedding"), F.lit(1).alias("label"))
+    near = spark.createDataFrame([(-5, [1.0, 2.01], 1), (-6, [1.0, 2.01], 1), (-7, [2.0, -1.0], 1), (-8, [1.0, 2.0], 2)], "vec_id long, embedding array<double>, label int")
+    found = lattice.near_duplicate_vectors(copies.unionByName(near))
+    assert {tuple(r) for r in found.groupBy("links", "component").count().collect()} == {(100_001, -6, 100_002), (0, -7, 1), (0, -8, 1)}
+
+
 def test_embeddings_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(lattice, "BLOCK", 16)  # so that the groups of copies span several blocks
     rng = np.random.default_rng(5)
