@@ -186,8 +186,21 @@ class CohortStore:
             self.apply(number, delivery)
         return self.current()
 
+    def _changed_buckets(self, table: DataFrame, stored: DataFrame, key: str) -> list[int]:
+        """The buckets in which ``table`` and ``stored`` differ, by the sums of their rows' hashes."""
+        row = F.xxhash64(*[F.col(c).isNull() for c in table.columns], *table.columns).cast("decimal(38,0)")
+        digests = [
+            {tuple(r) for r in rows.groupBy(_BUCKET).agg(F.count("*"), F.sum(row)).collect()}  # one row per bucket
+            for rows in (table.withColumn(_BUCKET, self._bucket(key)), stored)
+        ]
+        return sorted({bucket for bucket, *_ in digests[0] ^ digests[1]})
+
     def undelivered(self, extracts: Registry) -> Registry:
-        """The rows of ``extracts`` that no committed delivery holds, repeated rows counted."""
+        """The rows of ``extracts`` that no committed delivery holds, repeated rows counted.
+
+        Rows are compared one by one only in buckets that changed, so nothing is
+        shuffled if there are none.
+        """
         commits, c = self.commits(), self.config
         if not commits:
             return extracts
@@ -195,7 +208,13 @@ class CohortStore:
         given["par"] = selection.eligible_admissions(extracts.par, c.min_age, c.first_day)
         for name, table in given.items():
             stored = self._rows("admissions" if name == "par" else name, [a for _, a in commits])
-            given[name] = table.exceptAll(stored.select(*table.columns))
+            key = "LopNr" if name == "par" or name in _PATIENT_TABLES else "VtfId_LopNr"
+            changed = self._changed_buckets(table, stored, key)
+            if changed:
+                known = stored.where(F.col(_BUCKET).isin(changed)).select(*table.columns)
+                given[name] = table.where(self._bucket(key).isin(changed)).exceptAll(known)
+            else:
+                given[name] = table.where(F.lit(False))
         return Registry(**given)
 
     def catch_up(self, extracts: Registry) -> DataFrame:

@@ -76,3 +76,15 @@ def test_catching_up_takes_only_new_rows(spark, small, scratch):
     for _ in range(2):  # the second time there is nothing new
         assert rows(without_id(store.catch_up(reg))) == rows(without_id(CohortBuild(reg).cohort_summary()))
         assert [d for d, _ in store.commits()] == [0, 1]
+
+
+def test_only_changed_buckets_are_compared(spark, small, scratch):
+    reg = read_registry(spark, small)
+    store = CohortStore(spark, scratch)
+    store.apply(0, reg)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert all("Relation" not in plan(store.undelivered(reg).table(name)).replace("LocalRelation", "") for name in TABLE_NAMES)
+    death = reg.dors.limit(1).select(F.lit(-5).cast("long").alias("LopNr"), F.lit(None).cast("string").alias("Ulorsak"), "DODSDAT")
+    more = store.undelivered(replace(reg, dors=reg.dors.unionByName(death)))
+    assert [r.LopNr for r in more.dors.collect()] == [-5]
+    assert "Relation" not in plan(more.par).replace("LocalRelation", "")
