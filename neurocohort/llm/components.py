@@ -6,8 +6,9 @@ star around its smallest node in a number of steps that grows with the
 logarithm of its size. Each step is stored in the shared checkpoint folder, so
 a lost executor never replays earlier steps.
 
-The centre of a large star has very many edges. They never meet in one task:
-what is known about such nodes is sent to where their edges are.
+The centre of a large star has very many edges. Beyond a number that one task
+takes easily they never meet in one: what is known about such nodes is sent to
+where their edges are.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from neurocohort.session import materialize
 
+LIGHT = 1_000_000  # rows that one task joins easily, even if all have the same key
 HEAVY = 200  # a key with more than one in so many of all rows is joined by broadcast; there are fewer than that
 
 
@@ -29,6 +31,8 @@ def join_heavy(rows: DataFrame, known: DataFrame, key: str, total: int) -> DataF
     known = known.withColumnRenamed(key, "_key")
     heavy = known.where(F.col("n") * HEAVY > total)
     same = F.col(key) == F.col("_key")
+    if total <= LIGHT:
+        return rows.join(known, same).drop("_key", "n")
     light = rows.join(F.broadcast(heavy.select("_key")), same, "left_anti").join(known, same)
     return light.unionByName(rows.join(F.broadcast(heavy), same)).drop("_key", "n")
 

@@ -29,7 +29,10 @@ from pyspark.sql import functions as F
 SPACE = "▁"  # stands for a space in tokens
 LENGTH_BITS, LENGTH = 10, 1023  # an automaton match is a token id and, in the lowest bits, its length
 DOCUMENTS = 1000  # encoded at once
-REMEMBERED = 500_000  # words kept in each of two generations
+REMEMBERED = 1 << 26  # bytes of words and their ids kept in each of two generations
+ENTRY = 200  # bytes that a remembered word takes besides its text and ids
+LONGEST = 100  # characters of a word that is remembered
+PAIRS = 500_000  # pairs of tokens whose fit is remembered
 PROBES = ["a  b", "  x\ty ", "ä一\U0001f600", "1\n2", " "]
 
 
@@ -45,7 +48,7 @@ class _Fits(dict):
         self._rank, self._right, self._left = rank, right_edges, left_edges
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
-        if len(self) > 4 * REMEMBERED:
+        if len(self) > PAIRS:
             self.clear()
         fit = self[pair] = not any(
             max(a_made, b_made) < min(a_used, b_used) and (rank := self._rank.get(a + b)) is not None and rank < a_used and rank <= b_used
@@ -60,15 +63,18 @@ class _Recent(dict):
 
     def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
-        self._compute, self._older = compute, {}
+        self._compute, self._older, self._held = compute, {}, 0
 
     def __missing__(self, word: str) -> bytes:
         found = self._older.get(word)
         if found is None:
             found = self._compute(word)
-        if len(self) >= REMEMBERED:
-            self._older = dict(self)
+        if len(word) > LONGEST:
+            return found
+        if self._held > REMEMBERED:
+            self._older, self._held = dict(self), 0
             self.clear()
+        self._held += ENTRY + 2 * len(word) + len(found)
         self[word] = found
         return found
 

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from neurocohort.llm import lattice, simhash
+from neurocohort.llm import components, lattice, simhash
 from neurocohort.llm.components import connected_components
 
 DOCS = "doc_id long, text string, id string, component long"  # the last two clash with names in results
@@ -80,13 +80,15 @@ def test_components_of_a_long_chain_and_odd_links(spark):
     assert found == {**dict.fromkeys(range(41), 0), 60: 60, 70: 60, 80: 60}
 
 
-def test_a_large_star_is_joined_where_its_edges_are(spark):
+def test_a_large_star_is_joined_where_its_edges_are(spark, monkeypatch):
+    monkeypatch.setattr(components, "LIGHT", 0)
     links = spark.range(5000).select("id", F.lit(-1).cast("long").alias("hub")).unionByName(spark.range(9000, 9300).select("id", (F.col("id") - F.col("id") % 3).alias("hub")))
     found = connected_components(links, "id", "hub").collect()
     assert {r["node"]: r["component"] for r in found} == {**dict.fromkeys(range(-1, 5000), -1), **{i: i - i % 3 for i in range(9000, 9300)}}
 
 
-def test_many_equal_vectors_are_compared_once(spark):
+def test_many_equal_vectors_are_compared_once(spark, monkeypatch):
+    monkeypatch.setattr(components, "LIGHT", 1000)
     copies = spark.range(100_000).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), F.lit(2.0)).alias("embedding"), F.lit(1).alias("label"))
     near = spark.createDataFrame([(-5, [1.0, 2.01], 1), (-6, [1.0, 2.01], 1), (-7, [2.0, -1.0], 1), (-8, [1.0, 2.0], 2)], "vec_id long, embedding array<double>, label int")
     found = lattice.near_duplicate_vectors(copies.unionByName(near))
