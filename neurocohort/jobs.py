@@ -8,16 +8,20 @@ folder and return the stored table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neurocohort.operators import features, linkage, outcomes, phenotypes
-from neurocohort.plans import care_flow, follow_up, model, publication, quality, reports
+from neurocohort.plans import care_flow, centres, follow_up, model, patient_history, publication, quality, release, reports
 from neurocohort.plans.study import CohortBuild, StudyConfig
 from neurocohort.session import materialize, stable_folder
 from neurocohort.sources.loader import load_registry
 from neurocohort.sources.registry import TABLE_NAMES, read_registry, table_path
 
+_LOG = logging.getLogger(__name__)
+
 
 def build(spark: SparkSession, location: str, config: StudyConfig | None = None) -> CohortBuild:
     """A lazy cohort build over the extracts under ``location``."""
@@ -538,6 +542,43 @@ def icu_ward_matched_mortality(spark: SparkSession, location: str) -> DataFrame:
     return follow_up.icu_ward_matched_mortality(build_without_ids(spark, location))
 
 
+def prognostic_factors(spark: SparkSession, location: str) -> DataFrame:
+    """How age, sex, severity and ventilation change the risk of death over the whole follow-up."""
+    return follow_up.prognostic_factors(build_without_ids(spark, location))
+
+
+# Centres and units --------------------------------------------------------
+def tertiary_center_comparison(spark: SparkSession, location: str) -> DataFrame:
+    """30-day mortality of neurological intensive-care patients at each tertiary centre, adjusted for diagnosis and age."""
+    return centres.tertiary_center_comparison(read_registry(spark, location))
+
+
+def referral_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    """Cohort patients transferred from another hospital beside those admitted directly."""
+    return centres.referral_outcomes(build_without_ids(spark, location))
+
+
+def unit_mortality_chart(spark: SparkSession, location: str) -> DataFrame:
+    """Each ICU's severity-adjusted mortality stay by stay, with alarms."""
+    return centres.unit_mortality_chart(read_registry(spark, location))
+
+
+# Patient histories --------------------------------------------------------
+def patient_event_log(spark: SparkSession, location: str) -> DataFrame:
+    """One dated, ordered history per patient from all registers, stored so that one patient's can be read alone."""
+    return patient_history.patient_event_log(read_registry(spark, location))
+
+
+def register_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    """Patients whose records contradict each other, for correction before a study uses them."""
+    return patient_history.register_conflicts(read_registry(spark, location))
+
+
+def disease_trajectories(spark: SparkSession, location: str) -> DataFrame:
+    """Which diagnoses follow which, and how much more often than by chance."""
+    return patient_history.disease_trajectories(read_registry(spark, location).par)
+
+
 # Publishing ---------------------------------------------------------------
 def publish_study_tables(spark: SparkSession, location: str) -> DataFrame:
     """Build every lasting table of the study and publish them together, where later sessions find them.
@@ -551,3 +592,11 @@ def publish_study_tables(spark: SparkSession, location: str) -> DataFrame:
 def publication_folder(spark: SparkSession, location: str) -> str:
     """Where :func:`publish_study_tables` publishes the study of the extracts under ``location``."""
     return stable_folder(spark, "published", location)
+
+
+def anonymous_cohort_release(spark: SparkSession, location: str) -> DataFrame:
+    """The cohort without identities, in values that at least five patients share; patients per level are logged."""
+    released, report = release.anonymous_release(build_without_ids(spark, location))
+    for level, patients in report.orderBy("level").collect():
+        _LOG.info("%s: %d patients", "withheld" if level is None else f"released at level {level}", patients)
+    return released

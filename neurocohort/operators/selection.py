@@ -68,8 +68,7 @@ def site_admissions(admissions: DataFrame, sites: Sequence[str]) -> DataFrame:
     return admissions.where(F.col("SJUKHUS").isin(list(sites)))
 
 
-def unit_stays(stays: DataFrame, units: Sequence[str]) -> DataFrame:
-    """ICU stays at the study units; unit names compare exactly (case and spaces matter)."""
-    return stays.where(F.col("AvdNamn").isin(list(units))).select(
-        "VtfId_LopNr", "LopNr", "InskrTidPunkt", "UtskrTidPunkt", "AvdNamn"
-    )
+def unit_stays(stays: DataFrame, units: Sequence[str] | None) -> DataFrame:
+    """ICU stays at the study units, or at every unit if ``units`` is None; names compare exactly (case and spaces matter)."""
+    chosen = stays if units is None else stays.where(F.col("AvdNamn").isin(list(units)))
+    return chosen.select("VtfId_LopNr", "LopNr", "InskrTidPunkt", "UtskrTidPunkt", "AvdNamn")

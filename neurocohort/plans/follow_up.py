@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neurocohort.operators import outcomes
+from neurocohort.plans import model
 from neurocohort.plans.reference_sql import (
     ADMISSION_IDS_SQL, ADMISSION_OUTCOMES_SQL, CLASSIFY_ADMISSIONS_SQL, COHORT_SUMMARY_SQL, DEATH_DATES_SQL,
 )
@@ -84,15 +85,19 @@ def days_at_home(build: CohortBuild, days: int = 90) -> DataFrame:
     )
 
 
+def _followed_days(build: CohortBuild) -> Column:
+    """Days from a cohort patient's hospital admission to death, or to the last death in the death records."""
+    last_death = outcomes.death_dates(build.reg.dors).agg(F.max(F.unix_date("death_date"))).scalar()
+    return F.greatest(F.lit(0), F.coalesce("days_alive", last_death - F.col("par_adm_date"))).cast("int")
+
+
 def group_survival_curves(build: CohortBuild) -> DataFrame:
     """Kaplan-Meier survival per diagnosis group, in days from hospital admission.
 
     Survivors are followed until the last death in the death records. Patients
     are counted per group and day first, so the running sums go over days.
     """
-    last_death = outcomes.death_dates(build.reg.dors).agg(F.max(F.unix_date("death_date"))).scalar()
-    time = F.greatest(F.lit(0), F.coalesce("days_alive", last_death - F.col("par_adm_date"))).cast("int")
-    per_day = build.cohort([]).groupBy("DX_GROUP", time.alias("day")).agg(F.count("*").alias("patients"), F.count("days_alive").alias("deaths"))
+    per_day = build.cohort([]).groupBy("DX_GROUP", _followed_days(build).alias("day")).agg(F.count("*").alias("patients"), F.count("days_alive").alias("deaths"))
     group = Window.partitionBy("DX_GROUP")
     at_risk = F.sum("patients").over(group.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0))
     steps = per_day.withColumn("at_risk", at_risk).where("deaths > 0")
@@ -144,3 +149,10 @@ def icu_ward_matched_mortality(build: CohortBuild) -> DataFrame:
     )
     share = [F.try_divide(total, F.col("matched")).alias(name) for total, name in ((F.col("deaths"), "treated_rate"), (F.col("expected"), "comparison_rate"))]
     return sums.select("DX_GROUP", "treated", "matched", "comparison", *share)
+
+
+def prognostic_factors(build: CohortBuild) -> DataFrame:
+    """How age, sex, severity and ventilation change the hazard of death over the whole follow-up, within diagnosis groups."""
+    cohort = build.cohort(["general_severity", "ventilation_flags"]).where("SAPS_total_score IS NOT NULL")
+    followed = cohort.withColumn("days", _followed_days(build)).withColumn("died", F.col("days_alive").isNotNull().cast("int"))
+    return model.proportional_hazards(followed, "days", "died", "DX_GROUP", ["age", "sex_female", "SAPS_total_score", "any_AMV"])

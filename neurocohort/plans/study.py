@@ -55,7 +55,7 @@ class StudyConfig:
     min_age: int = 18
     first_day: int = 14610  # 2010-01-01 in days since 1970-01-01
     study_sites: tuple[str, ...] = ("11001", "11003")
-    study_units: tuple[str, ...] = ("S-CIVA", "S-NIVA")
+    study_units: tuple[str, ...] | None = ("S-CIVA", "S-NIVA")  # None: every unit
     tertiary_centres: Mapping[str, str] = field(default_factory=lambda: dict(TERTIARY_CENTRES))
     days_before: int = 14
     days_after: int = 14
