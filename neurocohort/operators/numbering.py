@@ -34,6 +34,8 @@ from neurocohort.session import materialize
 _PART = "_nc_part"
 _POS = "_nc_pos"
 _TIE = "_nc_tie"
+_PIECE = "_nc_piece"
+_RECORDS_PER_TASK = 500_000  # so that a task sorts the rows of its records in memory
 _ROW_INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -134,6 +136,33 @@ def number_within(
     return numbered.select(*[positioned[c] for c in df.columns], rank.cast("long").alias(name))
 
 
+def number_by_day(
+    records: DataFrame, key: str, day: str, order: Sequence[Column], name: str, expand: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Expand ``records`` and add ``name``: 1..n inside each group of ``key``, by ``day`` and then ``order``.
+
+    ``expand`` turns records of one key and day into rows of that key and day,
+    whatever the other records are, and keeps all columns it does not know.
+    It runs after the only exchange of all records, which leaves them in the order of ``key``
+    and ``day``. A key with more than one record in a thousand is numbered day
+    by day, and each of its days starts from the rows of its earlier days;
+    any other key is numbered as a whole.
+    """
+    frequent = [k for k in records.freqItems([key], 0.001).first()[0] or [] if k is not None]  # at most 1000
+    large = F.col(key).isNull() | F.col(key).isin(frequent)
+    partitions = max(_partition_count(records, None), records.count() // _RECORDS_PER_TASK + 1)
+    pieces = records.withColumn(_PIECE, F.when(large, F.col(day)))
+    rows = expand(pieces.repartitionByRange(partitions, key, _PIECE))
+    in_piece = F.row_number().over(Window.partitionBy(key, _PIECE).orderBy(day, *order))
+    days = expand(pieces.where(large)).groupBy(key, _PIECE).agg(F.count(F.lit(1)).alias("_nc_rows"))
+    earlier = Window.partitionBy(key).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select(F.col(key).alias("_nc_key"), F.col(_PIECE).alias("_nc_day"), F.sum("_nc_rows").over(earlier).alias("_nc_before"))
+    numbered = rows.withColumn(name, in_piece.cast("long"))
+    joined = numbered.join(F.broadcast(before), F.col(key).eqNullSafe(F.col("_nc_key")) & (F.col(_PIECE) == F.col("_nc_day")), "left")
+    total = F.col(name) + F.coalesce("_nc_before", F.lit(0))
+    return joined.select(*[c for c in rows.columns if c != _PIECE], total.alias(name))
+
+
 def first_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] | None = None
 ) -> DataFrame:

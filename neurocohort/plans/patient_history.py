@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neurocohort.functions.codes import ascii_upper
 from neurocohort.functions.dates import SECONDS_PER_DAY, parse_yyyymmdd
 from neurocohort.operators import outcomes
-from neurocohort.operators.numbering import number_within
+from neurocohort.operators.numbering import number_by_day
 from neurocohort.plans.reference_sql import DEATH_DATES_SQL
 from neurocohort.session import materialize
 from neurocohort.sources.registry import Registry
@@ -73,38 +75,47 @@ def _utc_day(seconds: str) -> Column:
 def patient_event_log(reg: Registry) -> DataFrame:
     """Every dated event of the registers, once, numbered in order within its patient.
 
-    Numbers come from a range-partitioned sort, so no patient's history has
-    to fit in one task. Stored in the order of patients, each file and row
-    group covers a narrow range of them: a filter on ``LopNr`` reads only
-    those that hold the patient.
+    Register rows are brought into the order of patients before their codes
+    are listed, so the rows that move are as few and as short as in the
+    registers. The days of a patient with very many records are numbered
+    apart, so no patient's history has to fit in one task. Stored in the order
+    of patients, each file and row group covers a narrow range of them: a
+    filter on ``LopNr`` reads only those that hold the patient.
     """
+    text = F.lit(None).cast("string")
 
-    def events(rows: DataFrame, day: Column, codes: dict[str, Column]) -> DataFrame:
-        def listed(kind: str) -> Column:
-            return F.transform(codes[kind], lambda code: F.struct(F.lit(EVENT_KINDS.index(kind)).alias("kind"), code.alias("code")))
-
-        return rows.select("LopNr", day.cast("long").alias("day"), F.inline(F.concat(*map(listed, codes)))).where("day IS NOT NULL")
+    def records(rows: DataFrame, day: Column, kind: str | None = None, code: Column = text, diagnoses: Column = text, procedures: Column = text) -> DataFrame:
+        number = F.lit(EVENT_KINDS.index(kind) if kind else None).cast("int")
+        return rows.select(
+            "LopNr", day.cast("long").alias("day"), number.alias("kind"), code.alias("code"), diagnoses.alias("diagnoses"), procedures.alias("procedures")
+        ).where("day IS NOT NULL")
 
     stays = reg.sir_basdata
     starts = stays.select("VtfId_LopNr", "LopNr", "InskrTidPunkt")
-    causes = code_list(F.col("Ulorsak"))
-    unit, started = F.array("AvdNamn"), _utc_day("InskrTidPunkt")
+    unit, started = F.col("AvdNamn"), _utc_day("InskrTidPunkt")
+    deaths = reg.dors.select("LopNr", "DODSDAT", F.explode_outer(code_list(F.col("Ulorsak"))).alias("cause"))
     found = [
-        events(reg.par, F.col("INDATUM"), {"admission": F.array("SJUKHUS"), "diagnosis": code_list(F.col("Diagnos")), "procedure": code_list(F.col("Op"))}),
-        events(reg.sir_diagnoser.join(starts, "VtfId_LopNr"), started, {"diagnosis": code_list(F.col("ICD10"))}),
-        events(reg.sir_atgarder.join(starts, "VtfId_LopNr"), started, {"procedure": code_list(F.col("KvaKod"))}),
-        events(stays, started, {"icu_in": unit}),
-        events(stays, _utc_day("UtskrTidPunkt"), {"icu_out": unit}),
-        events(reg.dors, F.unix_date(parse_yyyymmdd(F.col("DODSDAT"))), {"death": F.when(F.size(causes) > 0, causes).otherwise(F.array(F.lit(None).cast("string")))}),
+        records(reg.par, F.col("INDATUM"), "admission", F.col("SJUKHUS"), F.col("Diagnos"), F.col("Op")),
+        records(reg.sir_diagnoser.join(starts, "VtfId_LopNr"), started, diagnoses=F.col("ICD10")),
+        records(reg.sir_atgarder.join(starts, "VtfId_LopNr"), started, procedures=F.col("KvaKod")),
+        records(stays, started, "icu_in", unit),
+        records(stays, _utc_day("UtskrTidPunkt"), "icu_out", unit),
+        records(deaths, F.unix_date(parse_yyyymmdd(F.col("DODSDAT"))), "death", F.col("cause")),
     ]
-    log = found[0]
-    for part in found[1:]:
-        log = log.unionByName(part)
-    order = [F.col("day"), F.col("kind"), F.col("code").asc_nulls_first()]
-    numbered = number_within(log.distinct(), ["LopNr"], order, "event_no")
+
+    def events(rows: DataFrame) -> DataFrame:
+        def listed(kind: str, codes: str) -> Column:
+            return F.transform(code_list(F.col(codes)), lambda code: F.struct(F.lit(EVENT_KINDS.index(kind)).alias("kind"), code.alias("code")))
+
+        own = F.filter(F.array(F.struct("kind", "code")), lambda event: event["kind"].isNotNull())
+        every = F.concat(own, listed("diagnosis", "diagnoses"), listed("procedure", "procedures"))
+        kept = [c for c in rows.columns if c not in ("kind", "code", "diagnoses", "procedures")]
+        return rows.select(*kept, F.inline(every)).distinct()
+
+    order = [F.col("kind"), F.col("code").asc_nulls_first()]
+    numbered = number_by_day(reduce(DataFrame.unionByName, found), "LopNr", "day", order, "event_no", events)
     kinds = F.array(*map(F.lit, EVENT_KINDS))
-    named = numbered.select("LopNr", "event_no", "day", kinds[F.col("kind")].alias("kind"), "code")
-    return materialize(named.repartitionByRange("LopNr", "event_no").sortWithinPartitions("LopNr", "event_no"), "patient_event_log")
+    return materialize(numbered.select("LopNr", "event_no", "day", kinds[F.col("kind")].alias("kind"), "code"), "patient_event_log")
 
 
 def _overlapping_stays(stays: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from neurocohort.operators.numbering import first_per_group, number_rows, number_within
+from neurocohort.operators.numbering import first_per_group, number_by_day, number_rows, number_within
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +71,15 @@ def test_identical_copies_are_spread_over_partitions(spark):
     assert sorted(r.n for r in numbered.collect()) == list(range(1, len(copies) + 1))
     want = df.withColumn("n", F.row_number().over(Window.orderBy(*order)).cast("long"))
     assert numbered.exceptAll(want).count() == 0 and want.exceptAll(numbered).count() == 0
+
+
+def test_rows_are_numbered_by_day_after_one_exchange_of_their_records(skewed):
+    def doubled(records):
+        return records.withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2))))
+
+    order = [F.col("b").asc_nulls_first(), F.col("id"), F.col("copy")]
+    got = number_by_day(skewed, "k", "a", order, "n", doubled)
+    want = doubled(skewed).withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("a", *order)).cast("long"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    before_broadcast = got._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+    assert before_broadcast.count("rangepartitioning") == 1 and "hashpartitioning" not in before_broadcast
