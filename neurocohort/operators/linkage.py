@@ -1,13 +1,12 @@
 """Linking ICU stays to hospital admissions and choosing one admission per stay.
 
 The link is a band join: same patient, and the admission day within
-``[-before, +after]`` days of the ICU admission day. It is written as an
-equi-join on ``(LopNr, day)``: each study-unit stay is expanded to the
-``before + after + 1`` days it may link to, and those days are matched to
-``INDATUM`` exactly. The work is proportional to the output, no residual
-range filter is evaluated, and a patient with very many admissions (such as
-a placeholder patient number) is spread over as many join keys as it has
-admission days instead of landing in one task.
+``[-before, +after]`` days of the ICU admission day. The calendar is cut into
+blocks as long as that window, so that each stay can only link to admissions
+in two of them, and stays and admissions meet in an equi-join on
+``(LopNr, block)``. A stay is therefore moved twice at most, however long the
+window is, and a patient with very many admissions (such as a placeholder
+patient number) is spread over many join keys instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -26,13 +25,21 @@ LINK_COLUMNS = (
     "INDATUM", "UTDATUM", "MVO", "SJUKHUS",
 )
 
-_CANDIDATE_DAY = "_nc_candidate_day"
+_CANDIDATE_DAYS = "_nc_candidate_days"
 
 
 def _with_candidate_days(stays: DataFrame, before: int, after: int) -> DataFrame:
-    icu_day = epoch_day(F.col("InskrTidPunkt"))
-    window = F.sequence((icu_day - before).cast("int"), (icu_day + after).cast("int"))
-    return stays.select("*", F.explode(window).alias(_CANDIDATE_DAY))
+    """Each stay once for every block of days that its window touches: one or two."""
+    icu_day, length = epoch_day(F.col("InskrTidPunkt")), before + after + 1
+    blocks = F.sequence(F.floor((icu_day - before) / length), F.floor((icu_day + after) / length))
+    return stays.select("*", F.explode(blocks).alias(_CANDIDATE_DAYS))
+
+
+def _in_window(stays: DataFrame, days: DataFrame, before: int, after: int) -> Column:
+    """Whether a stay of :func:`_with_candidate_days` links to a row of ``days``."""
+    icu_day, day = epoch_day(stays["InskrTidPunkt"]), days["INDATUM"]
+    block = F.floor(day / (before + after + 1))
+    return (stays["LopNr"] == days["LopNr"]) & (stays[_CANDIDATE_DAYS] == block) & (day - icu_day).between(-before, after)
 
 
 def link_stays_to_days(stays: DataFrame, days: DataFrame, before: int = 14, after: int = 14) -> DataFrame:
@@ -41,7 +48,7 @@ def link_stays_to_days(stays: DataFrame, days: DataFrame, before: int = 14, afte
     For counting links without forming every pair of a stay and an admission.
     """
     expanded = _with_candidate_days(stays.select("VtfId_LopNr", "LopNr", "InskrTidPunkt"), before, after)
-    return expanded.withColumnRenamed(_CANDIDATE_DAY, "INDATUM").join(days, ["LopNr", "INDATUM"])
+    return expanded.join(days, _in_window(expanded, days, before, after)).select(days["*"], "VtfId_LopNr", "InskrTidPunkt")
 
 
 def link_stays_to_admissions(
@@ -60,11 +67,7 @@ def link_stays_to_admissions(
     expanded = _with_candidate_days(stays, before, after)
     adm_columns = ["HADM_ID", "LopNr", "INDATUM", "UTDATUM", "MVO", "SJUKHUS", *carry]
     adm = admissions.select(*dict.fromkeys(adm_columns))
-    pairs = expanded.join(
-        adm,
-        (expanded["LopNr"] == adm["LopNr"]) & (expanded[_CANDIDATE_DAY] == adm["INDATUM"]),
-        "inner",
-    )
+    pairs = expanded.join(adm, _in_window(expanded, adm, before, after), "inner")
     ordered = [
         expanded["VtfId_LopNr"], adm["HADM_ID"], expanded["LopNr"], expanded["InskrTidPunkt"],
         expanded["UtskrTidPunkt"], expanded["AvdNamn"], adm["INDATUM"], adm["UTDATUM"],

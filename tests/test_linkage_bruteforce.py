@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
+from neurocohort.operators.linkage import _with_candidate_days
 from neurocohort.plans.study import CohortBuild
 from neurocohort.sources.registry import registry_from_frames
 from tests.helpers import frames
@@ -38,3 +41,9 @@ def test_links_equal_brute_force_pairs(spark):
     got = {(r.VtfId_LopNr, r.HADM_ID) for r in build.links().collect()}
     assert got == want
     assert len(want) > 50
+
+
+def test_a_stay_moves_at_most_twice_to_meet_its_admissions(spark):
+    stays = spark.range(100).select("id", (F.col("id") * 86400).alias("InskrTidPunkt"))
+    moved = _with_candidate_days(stays, 14, 14).groupBy("id").count()
+    assert moved.count() == 100 and moved.agg(F.max("count")).first()[0] == 2
