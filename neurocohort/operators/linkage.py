@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neurocohort.functions.dates import epoch_day
-from neurocohort.operators.numbering import first_per_group, number_within
-from neurocohort.operators.phenotypes import LINK_PRIORITY, OTHER, link_priority
+from neurocohort.operators.numbering import first_per_group
+from neurocohort.operators.phenotypes import OTHER, link_priority
+from neurocohort.session import materialize
 
 LINK_COLUMNS = (
     "VtfId_LopNr", "HADM_ID", "LopNr", "InskrTidPunkt", "UtskrTidPunkt", "AvdNamn",
@@ -81,36 +82,42 @@ TIME_FIRST = "time_first"
 PRIORITY_FIRST = "priority_first"
 
 
-def candidate_order(
-    ranking: str, tie_break: Sequence[Column], priority: Mapping[str, int] = LINK_PRIORITY
-) -> list[Column]:
-    """Sort key among one stay's classified candidates.
-
-    ``time_first``: earliest admission day, then diagnosis priority.
-    ``priority_first``: diagnosis priority, then earliest admission day.
-    ``tie_break`` settles the rest (the admission id, or the columns that define it).
-    """
-    prio = link_priority(F.col("DX_GROUP"), priority).asc()
-    day = F.col("INDATUM").asc_nulls_first()
-    head = [day, prio] if ranking == TIME_FIRST else [prio, day]
-    return head + list(tie_break)
-
-
 def classified_links(links: DataFrame) -> DataFrame:
     """Drop candidates whose admission belongs to no diagnosis group."""
     return links.where(F.col("DX_GROUP") != F.lit(OTHER))
 
 
-def rank_links(
-    links: DataFrame,
-    ranking: str = TIME_FIRST,
-    tie_break: Sequence[Column] | None = None,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Number each stay's classified candidates 1..n as ``DX_ORDER``."""
-    tie = tie_break if tie_break is not None else [F.col("HADM_ID").asc()]
-    return number_within(
-        classified_links(links), ["VtfId_LopNr"], candidate_order(ranking, tie), "DX_ORDER", num_partitions
+def rank_links(stays: DataFrame, admissions: DataFrame, ranking: str = TIME_FIRST, before: int = 14, after: int = 14) -> DataFrame:
+    """Link stays to classified ``admissions`` and number each stay's candidates 1..n as ``DX_ORDER``.
+
+    ``time_first``: earliest admission day, then diagnosis priority.
+    ``priority_first``: diagnosis priority, then earliest admission day.
+    The admission id settles the rest.
+
+    Admissions of one patient, day and priority follow one another in the
+    candidates of every stay that meets them. They are numbered once, and a
+    stay only adds up how many come before them. Pairs of a stay and an
+    admission appear in the result alone: none is sorted, moved or stored,
+    however many a patient with many stays and admissions has.
+    """
+    cell = ["LopNr", "INDATUM", "_nc_priority"]
+    keyed = classified_links(admissions).withColumn("_nc_priority", link_priority(F.col("DX_GROUP")))
+    place = F.row_number().over(Window.partitionBy(*cell).orderBy("HADM_ID")).cast("long")
+    placed = materialize(keyed.withColumn("_nc_place", place), "placed_admissions")
+    cells = placed.groupBy(*cell).agg(F.max("_nc_place").alias("_nc_size"))
+
+    expanded = _with_candidate_days(stays, before, after)
+    columns = ["VtfId_LopNr", "InskrTidPunkt", "UtskrTidPunkt", "AvdNamn"]
+    met = expanded.join(cells, _in_window(expanded, cells, before, after)).select(*columns, cells["*"])
+    order = [*(cell[1:] if ranking == TIME_FIRST else reversed(cell[1:])), "LopNr"]
+    # A stay that is recorded several times meets each admission as often.
+    repeated = Window.partitionBy("VtfId_LopNr", *order)
+    copies, copy = F.count("*").over(repeated), F.row_number().over(repeated.orderBy(*columns[1:]))
+    so_far = F.sum("_nc_size").over(Window.partitionBy("VtfId_LopNr").orderBy(*order))
+    met = met.select(*columns, *cell, copies.alias("_nc_copies"), (so_far - copies * F.col("_nc_size") + copy).alias("_nc_first"))
+    number = F.col("_nc_first") + F.col("_nc_copies") * (F.col("_nc_place") - 1)
+    return placed.join(met, cell).select(
+        *LINK_COLUMNS, F.col("Diagnos").alias("DIAGNOS"), F.col("Op").alias("OP"), "DX_GROUP", number.alias("DX_ORDER")
     )
 
 

@@ -197,10 +197,8 @@ class CohortBuild:
         )
 
     def ranked_links(self, ranking: str | None = None) -> DataFrame:
-        return linkage.rank_links(
-            self.links_with_diagnosis(), ranking or self.config.ranking,
-            num_partitions=self.config.num_partitions,
-        )
+        c = self.config
+        return linkage.rank_links(self.unit_stays, self.classified, ranking or c.ranking, c.days_before, c.days_after)
 
     def _classified_in_order(self) -> tuple[DataFrame, tuple[str, ...]]:
         """Classified admissions, and the columns that put those of one patient and day in the order of their ids."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from neurocohort.operators import linkage, outcomes
@@ -59,3 +60,26 @@ def test_the_join_to_deaths_splits_a_heavy_patient(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("ranking", [linkage.TIME_FIRST, linkage.PRIORITY_FIRST])
+def test_ranking_moves_no_pairs(spark, ranking):
+    # Made-up patients with many stays and admissions; two stays are recorded twice, one of them for two patients.
+    admissions = spark.range(600).select(
+        (F.col("id") % 2).alias("LopNr"), ((F.col("id") % 2) * 1000 + F.col("id")).alias("HADM_ID"), (F.lit(15000) + F.col("id") % 37).cast("int").alias("INDATUM"),
+        F.lit(15070).alias("UTDATUM"), F.lit("x").alias("MVO"), F.lit("11001").alias("SJUKHUS"), F.lit("S065").alias("Diagnos"), F.lit("").alias("Op"),
+        F.when(F.col("id") % 7 == 0, "OTHER").when(F.col("id") % 3 == 0, "TBI").otherwise("ASAH").alias("DX_GROUP"),
+    )
+    stays = spark.range(102).select(
+        (F.col("id") % 100).alias("VtfId_LopNr"), F.when(F.col("id") == 100, 1).otherwise(F.col("id") % 2).cast("long").alias("LopNr"),
+        ((F.lit(15000) + F.col("id") % 50) * 86400).alias("InskrTidPunkt"), F.lit(None).cast("long").alias("UtskrTidPunkt"), F.lit("S-CIVA").alias("AvdNamn"),
+    )
+    found = linkage.rank_links(stays, admissions, ranking)
+    links = linkage.classified_links(linkage.link_stays_to_admissions(stays, admissions, carry=["Diagnos", "Op", "DX_GROUP"]))
+    priority = F.when(F.col("DX_GROUP") == "TBI", 1).otherwise(2)
+    order = ["INDATUM", priority] if ranking == linkage.TIME_FIRST else [priority, "INDATUM"]
+    number = F.row_number().over(Window.partitionBy("VtfId_LopNr").orderBy(*order, "HADM_ID")).cast("long")
+    columns = ["VtfId_LopNr", "HADM_ID", "DX_GROUP", "DX_ORDER"]
+    assert rows(found.select(columns)) == rows(links.withColumn("DX_ORDER", number).select(columns))
+    # The join that forms the pairs is the last step.
+    assert "Join" in found._jdf.queryExecution().executedPlan().toString().split("+- ")[2]
