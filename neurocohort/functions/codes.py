@@ -9,8 +9,8 @@ NULL the way SQL does; callers keep a row only when a predicate is true.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,20 +24,19 @@ def ascii_upper(text: Column) -> Column:
     return F.translate(text, _ASCII_LOWER, _ASCII_UPPER)
 
 
-def _any(predicates: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, predicates)
+def _any_of(codes: Iterable[str]) -> str:
+    """A pattern for any of ``codes``: the text is read once, however many there are. ``(?i)`` folds ASCII letters only."""
+    return "(?i)(?:" + ("|".join(re.escape(code.upper()) for code in codes) or "(?!)") + ")"
 
 
 def starts_with_any(text: Column, codes: Iterable[str]) -> Column:
     """True when ``text`` begins with one of ``codes`` (ASCII case ignored)."""
-    folded = ascii_upper(text)
-    return _any([folded.startswith(code.upper()) for code in codes])
+    return text.rlike("^" + _any_of(codes))
 
 
 def contains_any(text: Column, codes: Iterable[str]) -> Column:
     """True when ``text`` contains one of ``codes`` anywhere (ASCII case ignored)."""
-    folded = ascii_upper(text)
-    return _any([folded.contains(code.upper()) for code in codes])
+    return text.rlike(_any_of(codes))
 
 
 def equals_any(text: Column, codes: Iterable[str]) -> Column:

@@ -88,3 +88,13 @@ def test_only_changed_buckets_are_compared(spark, small, scratch):
     more = store.undelivered(replace(reg, dors=reg.dors.unionByName(death)))
     assert [r.LopNr for r in more.dors.collect()] == [-5]
     assert "Relation" not in plan(more.par).replace("LocalRelation", "")
+
+
+def test_only_patients_with_a_study_unit_stay_are_rebuilt(spark, small, scratch):
+    reg = read_registry(spark, small)
+    store = CohortStore(spark, scratch)
+    store.apply(0, reg)
+    rebuilt = spark.read.parquet(f"{scratch}/attempts/{store.commits()[0][1]}/stays").select("LopNr").distinct()
+    at_units = reg.sir_basdata.where(F.col("AvdNamn").isin(list(StudyConfig().study_units))).select("LopNr").distinct()
+    assert rows(rebuilt) == rows(at_units)
+    assert rebuilt.count() < reg.sir_basdata.select("LopNr").distinct().count()
