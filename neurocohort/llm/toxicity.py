@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ WINDOW, STEP = 24, 12  # words in a window, and from one to the next unless said
 BUCKETS, WIDTH, HIDDEN = 1 << 14, 8, 8
 SEQUENCES = (3, 4, 5)  # lengths, in bytes, of the character sequences of a word
 CHUNK = 1024  # windows that go through the network together
+WORDS = 1 << 13  # different words whose characters are looked up together
+TEXTS, TEXT_BYTES = 1000, 1 << 22  # texts that are scored together, and their bytes unless one text alone has more
 
 _TO_WORDS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
 _POWERS = np.power(np.uint64(0x9E3779B97F4A7C15), np.arange(1 << 12, dtype=np.uint64))
@@ -53,10 +56,11 @@ class Vocabulary:
             first.append(first[-1] + len(starts))
         return np.concatenate(tables) if tables else np.zeros((0, WINDOW), np.int32), np.array(first[:-1], np.int64)
 
-    def inputs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The word bucket of each word; the buckets of all character sequences; where each word's begin among them."""
-        data = np.frombuffer(b"".join(b"<%b>" % word for word in self.words), np.uint8).astype(np.uint64) + np.uint64(1)
-        sizes = np.fromiter(map(len, self.words), np.int64, len(self.words)) + 2
+    def inputs(self, start: int = 0, end: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The word bucket of each word numbered so; the buckets of all character sequences; where each word's begin among them."""
+        words = self.words[start:end]
+        data = np.frombuffer(b"".join(b"<%b>" % word for word in words), np.uint8).astype(np.uint64) + np.uint64(1)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
         ends = np.cumsum(sizes)
         starts = ends - sizes
         place = np.arange(len(data)) - np.repeat(starts, sizes)
@@ -65,14 +69,14 @@ class Vocabulary:
         hashes, owners = [], []
         code = np.zeros(len(data), np.uint64)
         for n in range(1, max(SEQUENCES) + 1):
-            code[: len(data) - n + 1] += data[n - 1 :] * _POWERS[n]
+            code[: max(0, len(data) - n + 1)] += data[n - 1 :] * _POWERS[n]
             if n in SEQUENCES:
                 at = np.flatnonzero(left >= n)
                 hashes.append(code[at] * np.uint64(2 * n + 1))
                 owners.append(at)
         order = np.argsort(np.concatenate(owners), kind="stable")
-        owner = np.repeat(np.arange(len(self.words)), sizes)[np.concatenate(owners)[order]]
-        return _bucket(word), _bucket(np.concatenate(hashes)[order]), np.searchsorted(owner, np.arange(len(self.words) + 1))
+        owner = np.repeat(np.arange(len(words)), sizes)[np.concatenate(owners)[order]]
+        return _bucket(word), _bucket(np.concatenate(hashes)[order]), np.searchsorted(owner, np.arange(len(words) + 1))
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -145,7 +149,9 @@ class Network:
     def logits(self, texts: Vocabulary, step: int = STEP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The logits of all windows of all texts, the windows, and the index of each text's first."""
         windows, first = texts.windows(step)
-        gates = self.word_inputs(texts.inputs())[1]
+        gates = np.empty((len(texts.words), 6 * HIDDEN), np.float32)
+        for i in range(0, len(gates), WORDS):
+            gates[i : i + WORDS] = self.word_inputs(texts.inputs(i, i + WORDS))[1]
         parts = [self.read(gates, windows[i : i + CHUNK])[0] for i in range(0, len(windows), CHUNK)]
         return np.concatenate(parts) if parts else np.zeros(0, np.float32), windows, first
 
@@ -236,6 +242,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, learn: Column, id_col: s
     return found["_text"].to_pylist(), found["_toxic"].to_pylist()
 
 
+def _groups(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in order, in groups that are scored together."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        end = max(at + 1, min(at + TEXTS, int(np.searchsorted(ends, before + TEXT_BYTES, "right"))))
+        yield texts[at:end]
+        at = end
+
+
 def score_documents(docs: DataFrame, network: Network, id_col: str = "doc_id", text_col: str = "text", step: int = STEP) -> DataFrame:
     """(id, score) of every row: the probability of being toxic.
 
@@ -248,9 +265,7 @@ def score_documents(docs: DataFrame, network: Network, id_col: str = "doc_id", t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = []
-            for at in range(0, batch.num_rows, 1000):
-                scores.append(sent.value.score(batch.column(1)[at : at + 1000].to_pylist(), step))
+            scores = [sent.value.score(texts.to_pylist(), step) for texts in _groups(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([np.zeros(0), *scores]))], ["id", "score"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -65,6 +67,37 @@ def test_language_model_without_training_texts(spark):
     assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_toxicity_memory_is_bounded_for_many_different_words():
+    texts = [" ".join(f"word{i}number{j}" for j in range(100)).encode() for i in range(400)]
+    network = toxicity.Network.fresh(0)
+    tracemalloc.start()
+    try:
+        together = network.score(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 60e6
+    np.testing.assert_allclose(together, np.concatenate([network.score([text]) for text in texts]), rtol=1e-4)
+
+
+def test_toxicity_scores_do_not_depend_on_where_words_are_divided(monkeypatch):
+    texts = [b"a b cd", None, b"", b"efghij k"]
+    network = toxicity.Network.fresh(0)
+    together = network.score(texts)
+    monkeypatch.setattr(toxicity, "WORDS", 1)
+    np.testing.assert_allclose(network.score(texts), together, rtol=1e-4)
+
+
+def test_toxicity_scores_long_texts_in_small_groups():
+    long = b"a" * (toxicity.TEXT_BYTES // 2)
+    texts = [b"x", None, long, long, long + long + b"a", b"", *[b"y"] * (toxicity.TEXTS + 1)]
+    groups = [group.to_pylist() for group in toxicity._groups(pa.array(texts, pa.binary()))]
+    assert [text for group in groups for text in group] == texts
+    assert all(len(group) <= toxicity.TEXTS for group in groups)
+    assert all(len(group) == 1 or sum(len(text or b"") for text in group) <= toxicity.TEXT_BYTES for group in groups)
+    assert not list(toxicity._groups(pa.array([], pa.binary())))
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(6)
     # Made-up insults: one stem with changing endings, which only character sequences can recognise.

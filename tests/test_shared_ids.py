@@ -19,6 +19,7 @@ def sorted_tables(spark) -> set[str]:
 def test_jobs_sort_once_until_the_extract_changes(spark, small, scratch):
     extract = f"{scratch}/registry"
     shutil.copytree(small, extract)
+    Path(extract).chmod(0o755)  # the test tables may be read-only, and a copy keeps that
     before = sorted_tables(spark)
     first = {tuple(r) for r in jobs.admission_ids(spark, extract).collect()}
     jobs.site_admissions(spark, extract).count()
